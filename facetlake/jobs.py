@@ -22,13 +22,33 @@ from facetlake.operators.filters import (
     selected_items,
 )
 from facetlake.operators.model import CatalogModel
-from facetlake.sources.tables import catalog_records
+from facetlake.sources.tables import catalog_records, table_path
 from facetlake.spec import ALL, FilterState
 
+_MODELS: dict[tuple, CatalogModel] = {}
 
-def catalog_model(spark: SparkSession, data_dir: str) -> CatalogModel:
-    """The silver/gold model of the folder's bronze records (lazy)."""
-    return CatalogModel(catalog_records(spark, data_dir))
+
+def _listing_signature(spark: SparkSession, path: str) -> int:
+    """A hash of the table's file names, sizes and modification times (file contents unread)."""
+    from pyspark.sql import functions as F
+
+    listing = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
+    row = listing.agg(F.sum(F.xxhash64("path", "length", "modificationTime")).alias("h")).first()
+    return int(row["h"] or 0)
+
+
+def catalog_model(spark: SparkSession, data_dir: str, refresh: bool = False) -> CatalogModel:
+    """The silver/gold model of the folder's bronze records, materialised once per version.
+
+    The model is written under the checkpoint folder the first time a session asks for it,
+    and reused by every later job while the bronze files are unchanged, just as dashboard
+    queries read gold tables that a refresh wrote.  ``refresh`` forces a rebuild.
+    """
+    path = table_path(data_dir, "catalog_records")
+    key = (spark.sparkContext.applicationId, path, _listing_signature(spark, path))
+    if refresh or key not in _MODELS:
+        _MODELS[key] = CatalogModel(catalog_records(spark, data_dir)).materialize()
+    return _MODELS[key]
 
 
 def _state(year, genre, platform, maturity) -> FilterState:
@@ -208,3 +228,66 @@ def metric_scatter(spark: SparkSession, data_dir: str, year=ALL, genre=ALL, plat
 def top_items(spark: SparkSession, data_dir: str, year=ALL, genre=ALL, platform=ALL, maturity=ALL) -> DataFrame:
     m = catalog_model(spark, data_dir)
     return panels.top_items(_selected(m, year, genre, platform, maturity), m)
+
+
+# ---- batches over stored selections ---------------------------------------------------------
+
+
+def _selections(spark: SparkSession, data_dir: str):
+    from facetlake.sources.tables import dashboard_selections
+
+    return dashboard_selections(spark, data_dir)
+
+
+def kpis_by_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    from facetlake.operators import selections as S
+
+    return S.kpis_by_selection(catalog_model(spark, data_dir), _selections(spark, data_dir))
+
+
+def top_genres_by_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    from facetlake.operators import selections as S
+
+    return S.top_facet_by_selection(catalog_model(spark, data_dir), _selections(spark, data_dir), "genre")
+
+
+def top_platforms_by_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    from facetlake.operators import selections as S
+
+    return S.top_facet_by_selection(catalog_model(spark, data_dir), _selections(spark, data_dir), "platform")
+
+
+def top_stores_by_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    from facetlake.operators import selections as S
+
+    return S.top_facet_by_selection(catalog_model(spark, data_dir), _selections(spark, data_dir), "store")
+
+
+def items_per_year_by_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    from facetlake.operators import selections as S
+
+    return S.items_per_year_by_selection(catalog_model(spark, data_dir), _selections(spark, data_dir))
+
+
+def rating_histogram_by_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    from facetlake.operators import selections as S
+
+    return S.rating_histogram_by_selection(catalog_model(spark, data_dir), _selections(spark, data_dir))
+
+
+def facet_matrix_by_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    from facetlake.operators import selections as S
+
+    return S.facet_matrix_by_selection(catalog_model(spark, data_dir), _selections(spark, data_dir))
+
+
+def median_by_facet_pair_by_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    from facetlake.operators import selections as S
+
+    return S.median_by_facet_pair_by_selection(catalog_model(spark, data_dir), _selections(spark, data_dir))
+
+
+def top_items_by_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    from facetlake.operators import selections as S
+
+    return S.top_items_by_selection(catalog_model(spark, data_dir), _selections(spark, data_dir))

@@ -51,6 +51,19 @@ def _facet_kind(spec: CatalogSpec, facet: str) -> int:
     return 1 + [f.name for f in spec.facets].index(facet)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer tasks than the cluster has cores.
+
+    Parsing JSON is CPU-bound; a small bronze file can arrive as one or two splits and would
+    otherwise be parsed by one or two cores.  Large inputs already have enough splits and are
+    left as they are, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def build_facts(bronze: DataFrame, spec: CatalogSpec = CATALOG) -> DataFrame:
     """(kind, item_id, value, attrs): one row per surviving item and per distinct link.
 
@@ -58,42 +71,54 @@ def build_facts(bronze: DataFrame, spec: CatalogSpec = CATALOG) -> DataFrame:
     kind k rows are the distinct (item, value) links of the k-th facet (attrs null).
     The surviving copy is the newest by source update time, then by value, as in the flat
     deduplication.  Dates are parsed strictly over every eligible copy.
+
+    The cleaned attributes are computed in a plain projection (compiled, with shared
+    subexpressions) before the explode, which only tags raw names with their facet; names
+    are cleaned after the explode for the same reason.
     """
     fresh = F.col(spec.freshness) if spec.freshness in bronze.columns else F.lit(None).cast("string")
     needed = [spec.key, *spec.attributes, *spec.measures, spec.maturity_source]
     needed += [f.source_column for f in spec.facets]
-    base = bronze.select(*needed, fresh.alias("_fresh"))
+    base = spread(bronze.select(*needed, fresh.alias("_fresh")))
     parsed = with_list_names(base, spec).where(eligible(spec))
 
-    attrs = F.struct(
-        F.col("_fresh"),
-        blank_to_null("slug").alias("slug"),
-        blank_to_null("name").alias("name"),
-        parse_date_strict("released").alias("released"),
-        F.col("tba"),
-        maturity_clean(maturity_raw(spec), spec).alias("maturity"),
-        nan_to_null("rating").alias("rating"),
-        *[F.col(m) for m in spec.measures if m != "rating"],
-    )
-    # Field order must follow the flat deduplication's preference order.
+    cleaned = {
+        "_fresh": F.col("_fresh"),
+        "slug": blank_to_null("slug"),
+        "name": blank_to_null("name"),
+        "released": parse_date_strict("released"),
+        "tba": F.col("tba"),
+        "maturity": maturity_clean(maturity_raw(spec), spec),
+        "rating": nan_to_null("rating"),
+    }
+    for m in spec.measures:
+        cleaned.setdefault(m, F.col(m))
+    # Field order follows the flat deduplication's preference order.
     order = ["_fresh"] + [("maturity" if c == "esrb_name" else c) for c in PREFERENCE]
-    attrs = F.struct(*[attrs.getField(c).alias(c) for c in order])
-    null_attrs = F.lit(None).cast(parsed.select(attrs.alias("a")).schema["a"].dataType)
+    attrs = F.struct(*[cleaned[c].alias(c) for c in order])
+    rows = parsed.select(
+        F.col(spec.key).alias("item_id"), attrs.alias("attrs"), *[f.names_column for f in spec.facets]
+    )
 
-    def entry(kind, value, a):
-        return F.struct(F.lit(kind).alias("kind"), value.cast("string").alias("value"), a.alias("attrs"))
+    def tagged(kind):
+        return lambda n: F.struct(F.lit(kind).alias("kind"), n.alias("value"))
 
-    entries = [F.array(entry(ITEM_KIND, F.lit(None), attrs))]
-    def link_entry(kind, facet):
-        return lambda n: entry(kind, clean_facet_value(n, facet), null_attrs)
+    entries = [F.array(F.struct(F.lit(ITEM_KIND).alias("kind"), F.lit(None).cast("string").alias("value")))]
+    for k, f in enumerate(spec.facets, start=1):
+        entries.append(F.transform(F.col(f.names_column), tagged(k)))
+    exploded = rows.select("item_id", "attrs", F.explode(F.concat(*entries)).alias("e"))
 
+    value = F.lit(None).cast("string")
     for k, f in enumerate(spec.facets, start=1):
-        entries.append(F.transform(F.col(f.names_column), link_entry(k, f)))
-    exploded = parsed.select(
-        F.col(spec.key).alias("item_id"), F.explode(F.concat(*entries)).alias("e")
-    ).select("item_id", "e.kind", "e.value", "e.attrs")
-    exploded = exploded.where((F.col("kind") == ITEM_KIND) | F.col("value").isNotNull())
-    return exploded.groupBy("kind", "item_id", "value").agg(F.max("attrs").alias("attrs"))
+        value = F.when(F.col("e.kind") == k, clean_facet_value(F.col("e.value"), f)).otherwise(value)
+    out = exploded.select(
+        "item_id",
+        F.col("e.kind").alias("kind"),
+        value.alias("value"),
+        F.when(F.col("e.kind") == ITEM_KIND, F.col("attrs")).alias("attrs"),
+    )
+    out = out.where((F.col("kind") == ITEM_KIND) | F.col("value").isNotNull())
+    return out.groupBy("kind", "item_id", "value").agg(F.max("attrs").alias("attrs"))
 
 
 class CatalogModel:

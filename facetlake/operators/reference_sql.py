@@ -322,3 +322,103 @@ SELECT facet, value_name, game_count,
   CAST(row_number() OVER (PARTITION BY facet ORDER BY game_count DESC, value_name) AS INTEGER) AS value_rank
 FROM counts""",
 ).replace(")\n, counts AS", "),\ncounts AS")
+
+
+# ---- batches over stored selections -------------------------------------------------------
+
+
+def _selection_pairs(skip: str | None) -> str:
+    """(selection_id, item_id) by testing every selection against every item."""
+    conds = []
+    if skip != "year":
+        conds.append("i.year_text LIKE s.year_pick")
+    if skip != "maturity":
+        conds.append("i.maturity LIKE s.maturity_pick")
+    if skip != "genre":
+        conds.append(
+            "EXISTS (SELECT 1 FROM gold_item_genres g WHERE g.item_id = i.item_id AND g.genre_name LIKE s.genre_pick)"
+        )
+    if skip != "platform":
+        conds.append(
+            "EXISTS (SELECT 1 FROM gold_item_platforms p WHERE p.item_id = i.item_id "
+            "AND p.platform_name LIKE s.platform_pick)"
+        )
+    return f""",
+sel AS (
+  SELECT DISTINCT selection_id, year_pick, genre_pick, platform_pick, maturity_pick FROM dashboard_selections
+),
+pairs AS (
+  SELECT s.selection_id, i.* FROM sel s, items i WHERE {' AND '.join(conds)}
+)"""
+
+
+def _batch(skip: str | None, body: str) -> str:
+    return _with(GOLD_CTE + _selection_pairs(skip), body)
+
+
+KPIS_BY_SELECTION_SQL = _batch(
+    None,
+    f"""SELECT s.selection_id,
+  COUNT(DISTINCT g.item_id) AS total_games,
+  {_MEDIAN_RATING} AS median_rating,
+  ROUND(MEDIAN(CASE WHEN g.playtime > 0 THEN g.playtime END), 1) AS median_playtime_hrs,
+  COUNT(DISTINCT gg.genre_name) AS total_genres,
+  COUNT(DISTINCT gp.platform_name) AS total_platforms
+FROM sel s LEFT JOIN pairs g ON g.selection_id = s.selection_id
+LEFT JOIN gold_item_genres gg ON g.item_id = gg.item_id
+LEFT JOIN gold_item_platforms gp ON g.item_id = gp.item_id
+GROUP BY s.selection_id""",
+)
+
+
+def _top_facet_batch(facet: str, table: str, skip: str | None) -> str:
+    return _batch(
+        skip,
+        f"""SELECT selection_id, {facet}_name, game_count FROM (
+  SELECT p.selection_id, x.{facet}_name, COUNT(DISTINCT x.item_id) AS game_count,
+    row_number() OVER (PARTITION BY p.selection_id ORDER BY COUNT(DISTINCT x.item_id) DESC, x.{facet}_name) AS rn
+  FROM pairs p JOIN {table} x USING (item_id)
+  GROUP BY p.selection_id, x.{facet}_name) WHERE rn <= 10""",
+    )
+
+
+TOP_GENRES_BY_SELECTION_SQL = _top_facet_batch("genre", "gold_item_genres", "genre")
+TOP_PLATFORMS_BY_SELECTION_SQL = _top_facet_batch("platform", "gold_item_platforms", "platform")
+TOP_STORES_BY_SELECTION_SQL = _top_facet_batch("store", "gold_item_stores", None)
+ITEMS_PER_YEAR_BY_SELECTION_SQL = _batch(
+    "year",
+    """SELECT selection_id, CAST(year(released) AS INTEGER) AS release_year, COUNT(DISTINCT item_id) AS game_count
+FROM pairs WHERE released IS NOT NULL AND year(released) < 2029 GROUP BY ALL""",
+)
+RATING_HISTOGRAM_BY_SELECTION_SQL = _batch(
+    None,
+    """SELECT selection_id, CAST(floor((round(rating * 100) + 25) / 50) / 2 AS DECIMAL(3,1)) AS rating_bucket,
+  COUNT(DISTINCT item_id) AS game_count
+FROM pairs WHERE rating > 0 GROUP BY ALL""",
+)
+FACET_MATRIX_BY_SELECTION_SQL = _batch(
+    None,
+    f"""SELECT g.selection_id, gg.genre_name, gp.platform_name, COUNT(DISTINCT g.item_id) AS game_count
+FROM pairs g JOIN gold_item_genres gg ON g.item_id = gg.item_id
+JOIN gold_item_platforms gp ON g.item_id = gp.item_id
+WHERE TRUE {_axes(10, 8)}
+GROUP BY ALL""",
+)
+MEDIAN_BY_FACET_PAIR_BY_SELECTION_SQL = _batch(
+    None,
+    f"""SELECT g.selection_id, gg.genre_name, gp.platform_name, {_MEDIAN_RATING} AS median_rating
+FROM pairs g JOIN gold_item_genres gg ON g.item_id = gg.item_id
+JOIN gold_item_platforms gp ON g.item_id = gp.item_id
+WHERE TRUE {_axes(8, 5)}
+GROUP BY ALL
+HAVING MEDIAN(CASE WHEN g.rating > 0 THEN g.rating END) IS NOT NULL""",
+)
+TOP_ITEMS_BY_SELECTION_SQL = _batch(
+    None,
+    """SELECT selection_id, CAST(rn AS INTEGER) AS rank, game, year, esrb, rating, playtime_hrs, ratings_count,
+  reviews_count FROM (
+  SELECT selection_id, name AS game, CAST(year(released) AS INTEGER) AS year, maturity AS esrb,
+    round(rating * 100) / 100 AS rating, playtime AS playtime_hrs, ratings_count, reviews_count,
+    row_number() OVER (PARTITION BY selection_id ORDER BY rating DESC, ratings_count DESC, item_id) AS rn
+  FROM pairs WHERE rating > 0) WHERE rn <= 100""",
+)
