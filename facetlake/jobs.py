@@ -55,6 +55,137 @@ def _state(year, genre, platform, maturity) -> FilterState:
     return FilterState(year=year, genre=genre, platform=platform, maturity=maturity)
 
 
+# ---- bronze parsing and cleaning steps -----------------------------------------------------
+
+
+def _bronze(spark: SparkSession, data_dir: str):
+    return catalog_records(spark, data_dir)
+
+
+def drop_all_null_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names of the bronze columns that hold no value in any row."""
+    from facetlake.operators.clean import all_null_columns
+
+    names = all_null_columns(_bronze(spark, data_dir))
+    return spark.createDataFrame([(n,) for n in names], "column_name string")
+
+
+def drop_listed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    from facetlake.operators.clean import drop_listed_columns as drop
+    from facetlake.spec import CATALOG
+
+    return drop(_bronze(spark, data_dir), CATALOG.unused_columns)
+
+
+def json_list_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    from facetlake.operators.clean import with_list_names
+
+    return with_list_names(_bronze(spark, data_dir)).select("id", "genre_names", "platform_names", "store_names")
+
+
+def json_field(spark: SparkSession, data_dir: str) -> DataFrame:
+    from facetlake.operators.clean import maturity_raw
+
+    return _bronze(spark, data_dir).select("id", maturity_raw().alias("esrb_name"))
+
+
+def parse_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from facetlake.functions import parse_date_strict
+
+    b = _bronze(spark, data_dir)
+    return b.select("id", F.col("released").alias("released_text"), parse_date_strict("released").alias("released"))
+
+
+def blank_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    from facetlake.functions import blank_to_null as blank
+    from facetlake.operators.clean import maturity_raw
+
+    b = _bronze(spark, data_dir)
+    return b.select("id", blank("slug").alias("slug"), blank("name").alias("name"), blank(maturity_raw()).alias("esrb_name"))
+
+
+def nan_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    from facetlake.functions import nan_to_null as nan
+
+    return _bronze(spark, data_dir).select("id", nan("rating").alias("rating"))
+
+
+def remap_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from facetlake.functions import remap_exact
+    from facetlake.operators.clean import with_list_names
+    from facetlake.spec import CATALOG
+
+    aliases = CATALOG.facet("platform").aliases
+    b = with_list_names(_bronze(spark, data_dir)).where(F.col("platform_names").isNotNull())
+    return b.select("id", F.transform("platform_names", lambda n: remap_exact(n, aliases)).alias("platform_names"))
+
+
+def fill_default(spark: SparkSession, data_dir: str) -> DataFrame:
+    from facetlake.operators.clean import maturity_clean, maturity_raw
+
+    return _bronze(spark, data_dir).select("id", maturity_clean(maturity_raw()).alias("maturity"))
+
+
+def explode_facets(spark: SparkSession, data_dir: str) -> DataFrame:
+    from facetlake.operators.clean import explode_facets as explode, with_list_names
+
+    flat = explode(with_list_names(_bronze(spark, data_dir)))
+    return flat.select("id", "genre_name", "platform_name", "store_name")
+
+
+def clean_flat(spark: SparkSession, data_dir: str) -> DataFrame:
+    from facetlake.operators.clean import clean_flat as flat
+
+    return flat(_bronze(spark, data_dir))
+
+
+def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    from facetlake.operators.clean import FLAT_COLUMNS, dedup_by_key as dedup, flat_before_dedup
+
+    return dedup(flat_before_dedup(_bronze(spark, data_dir))).select(*FLAT_COLUMNS)
+
+
+def dedup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    from facetlake.operators.clean import dedup_audit as audit, flat_before_dedup
+
+    return audit(flat_before_dedup(_bronze(spark, data_dir)))
+
+
+# ---- data-quality audits --------------------------------------------------------------------
+
+
+def validate_bronze_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offending bronze values, written as a quarantine table and read back."""
+    from facetlake.operators.quality import validate_bronze_records as validate
+    from facetlake.session import scratch_path
+
+    target = scratch_path(spark, "quarantine")
+    validate(_bronze(spark, data_dir)).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def dropped_items_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    from facetlake.operators.quality import dropped_items_audit as audit
+
+    return audit(_bronze(spark, data_dir))
+
+
+def bronze_conflicting_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    from facetlake.operators.quality import bronze_conflicting_copies as conflicts
+
+    return conflicts(_bronze(spark, data_dir))
+
+
+def facet_links_keep_empty(spark: SparkSession, data_dir: str) -> DataFrame:
+    from facetlake.operators.quality import facet_links_keep_empty as links
+
+    return links(_bronze(spark, data_dir))
+
+
 # ---- silver ---------------------------------------------------------------------------------
 
 

@@ -422,3 +422,79 @@ TOP_ITEMS_BY_SELECTION_SQL = _batch(
     row_number() OVER (PARTITION BY selection_id ORDER BY rating DESC, ratings_count DESC, item_id) AS rn
   FROM pairs WHERE rating > 0) WHERE rn <= 100""",
 )
+
+
+# ---- bronze steps and audits --------------------------------------------------------------
+
+# The bronze record columns and their types, in table order.
+BRONZE_COLUMNS = (
+    ("id", "bigint"), ("slug", "string"), ("name", "string"), ("released", "string"), ("tba", "boolean"),
+    ("background_image", "string"), ("rating", "double"), ("rating_top", "bigint"), ("ratings", "string"),
+    ("ratings_count", "bigint"), ("reviews_text_count", "bigint"), ("added", "bigint"),
+    ("added_by_status", "string"), ("metacritic", "bigint"), ("playtime", "bigint"),
+    ("suggestions_count", "bigint"), ("updated", "string"), ("user_game", "string"), ("reviews_count", "bigint"),
+    ("saturated_color", "string"), ("dominant_color", "string"), ("platforms", "string"),
+    ("parent_platforms", "string"), ("genres", "string"), ("stores", "string"), ("clip", "string"),
+    ("tags", "string"), ("esrb_rating", "string"), ("short_screenshots", "string"),
+)
+
+DROP_ALL_NULL_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name FROM catalog_records HAVING count("
+    + (f"CASE WHEN NOT isnan({c}) THEN 1 END" if t == "double" else c)
+    + ") = 0"
+    for c, t in BRONZE_COLUMNS
+)
+DROP_LISTED_COLUMNS_SQL = """SELECT id, slug, name, released, tba, rating, ratings_count, reviews_text_count, added,
+  playtime, reviews_count, platforms, genres, stores, esrb_rating FROM catalog_records"""
+
+VALIDATE_BRONZE_RECORDS_SQL = """
+WITH checks AS (
+  SELECT id, 'released' AS field, released AS value FROM catalog_records
+  WHERE released IS NOT NULL AND NOT (regexp_full_match(released, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+    AND try_cast(released AS DATE) IS NOT NULL)
+  UNION ALL SELECT id, 'genres', genres FROM catalog_records
+  WHERE genres IS NOT NULL AND coalesce(json_type(try_cast(genres AS JSON)), '') <> 'ARRAY'
+  UNION ALL SELECT id, 'platforms', platforms FROM catalog_records
+  WHERE platforms IS NOT NULL AND coalesce(json_type(try_cast(platforms AS JSON)), '') <> 'ARRAY'
+  UNION ALL SELECT id, 'stores', stores FROM catalog_records
+  WHERE stores IS NOT NULL AND coalesce(json_type(try_cast(stores AS JSON)), '') <> 'ARRAY'
+  UNION ALL SELECT id, 'esrb_rating', esrb_rating FROM catalog_records
+  WHERE esrb_rating IS NOT NULL AND coalesce(json_type(try_cast(esrb_rating AS JSON)), '') <> 'OBJECT'
+)
+SELECT id, field, value, count(*) AS rows FROM checks GROUP BY ALL"""
+
+DROPPED_ITEMS_AUDIT_SQL = _with(
+    NAMED_RECORDS_CTE,
+    """, per_row AS (
+  SELECT id,
+    coalesce(len(genre_names), 0) = 0 AS g_bad,
+    coalesce(len(platform_names), 0) = 0 AS p_bad,
+    coalesce(len(store_names), 0) = 0 AS s_bad
+  FROM named
+)
+SELECT id AS item_id, count(*) AS copies,
+  concat_ws(',', CASE WHEN bool_or(g_bad) THEN 'genres' END, CASE WHEN bool_or(p_bad) THEN 'platforms' END,
+            CASE WHEN bool_or(s_bad) THEN 'stores' END) AS failing_lists
+FROM per_row GROUP BY id
+HAVING NOT bool_or(NOT g_bad AND NOT p_bad AND NOT s_bad)""",
+).replace(")\n, per_row AS", "),\nper_row AS")
+
+BRONZE_CONFLICTING_COPIES_SQL = """
+WITH versions AS (SELECT id, count(*) AS n FROM catalog_records GROUP BY ALL)
+SELECT id AS item_id, sum(n) AS copies, count(*) AS versions FROM versions GROUP BY id HAVING count(*) > 1"""
+BRONZE_CONFLICTING_COPIES_SQL = BRONZE_CONFLICTING_COPIES_SQL.replace(
+    "SELECT id, count(*) AS n FROM catalog_records GROUP BY ALL",
+    "SELECT " + ", ".join(c for c, _ in BRONZE_COLUMNS) + ", count(*) AS n FROM catalog_records GROUP BY ALL",
+)
+
+FACET_LINKS_KEEP_EMPTY_SQL = _with(
+    NAMED_RECORDS_CTE,
+    f"""SELECT DISTINCT 'genre' AS facet, n.id AS item_id, {_blank('g.g')} AS value_name
+FROM named n, unnest(n.genre_names) AS g(g) WHERE {_blank('g.g')} IS NOT NULL
+UNION
+SELECT DISTINCT 'platform', n.id, CASE WHEN p.p = 'PC' THEN 'Windows' ELSE {_blank('p.p')} END
+FROM named n, unnest(n.platform_names) AS p(p) WHERE {_blank('p.p')} IS NOT NULL
+UNION
+SELECT DISTINCT 'store', n.id, {_blank('s.s')}
+FROM named n, unnest(n.store_names) AS s(s) WHERE {_blank('s.s')} IS NOT NULL""",
+)
