@@ -55,6 +55,55 @@ def _state(year, genre, platform, maturity) -> FilterState:
     return FilterState(year=year, genre=genre, platform=platform, maturity=maturity)
 
 
+# ---- landing API pages ----------------------------------------------------------------------
+
+
+def _pages(spark: SparkSession, data_dir: str):
+    from facetlake.sources.pages import read_pages
+
+    return read_pages(spark, table_path(data_dir, "catalog_pages"))
+
+
+def paged_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    from facetlake.sources import pages as P
+
+    return P.paged_records(_pages(spark, data_dir))
+
+
+def land_pages_to_bronze(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Lands the pages as a bronze table (``target`` or a new folder) and returns it."""
+    from facetlake.session import scratch_path
+    from facetlake.sources import pages as P
+
+    target = target or scratch_path(spark, "bronze")
+    P.write_bronze(_pages(spark, data_dir), target)
+    return spark.read.parquet(target)
+
+
+def page_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    from facetlake.sources import pages as P
+
+    return P.page_run_audit(_pages(spark, data_dir))
+
+
+def serialize_nested(spark: SparkSession, data_dir: str) -> DataFrame:
+    from facetlake.sources import pages as P
+
+    return P.serialize_nested(P.paged_records(_pages(spark, data_dir)))
+
+
+def infer_record_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from facetlake.sources import pages as P
+
+    return P.infer_record_table(P.paged_records(_pages(spark, data_dir)))
+
+
+def parse_date_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
+    from facetlake.sources import pages as P
+
+    return P.parse_release_dates(P.paged_records(_pages(spark, data_dir)))
+
+
 # ---- bronze parsing and cleaning steps -----------------------------------------------------
 
 

@@ -498,3 +498,93 @@ UNION
 SELECT DISTINCT 'store', n.id, {_blank('s.s')}
 FROM named n, unnest(n.store_names) AS s(s) WHERE {_blank('s.s')} IS NOT NULL""",
 )
+
+
+# ---- landed pages -------------------------------------------------------------------------
+
+PAGES_CTE = """
+ok AS (SELECT DISTINCT run_id, page, attempt, body FROM catalog_pages WHERE http_status = 200),
+win AS (SELECT run_id, page, arg_max(body, attempt) AS body FROM ok GROUP BY run_id, page),
+parsed AS (
+  SELECT run_id, page,
+    CASE WHEN json_type(try_cast(body AS JSON), '$.results') = 'ARRAY'
+         THEN json_extract(try_cast(body AS JSON), '$.results[*]') END AS els
+  FROM win
+),
+bounds AS (SELECT run_id, max(page) AS max_page FROM catalog_pages GROUP BY run_id),
+stops AS (
+  SELECT b.run_id, CAST(min(s.p) AS INTEGER) AS stop_page
+  FROM bounds b, generate_series(1, b.max_page + 1) AS s(p)
+  WHERE NOT EXISTS (SELECT 1 FROM parsed x WHERE x.run_id = b.run_id AND x.page = s.p AND len(x.els) > 0)
+  GROUP BY b.run_id
+),
+counted AS (
+  SELECT x.run_id, x.page, x.els FROM parsed x JOIN stops s USING (run_id) WHERE x.page < s.stop_page
+),
+elements AS (
+  SELECT run_id, page, CAST(unnest(range(len(els))) AS INTEGER) AS position, unnest(els) AS record FROM counted
+)"""
+
+PAGED_RECORDS_SQL = _with(
+    PAGES_CTE,
+    "SELECT run_id, page, position, CAST(json_extract(record, '$.id') AS BIGINT) AS id, CAST(record AS VARCHAR) AS record FROM elements",
+)
+PAGE_RUN_AUDIT_SQL = _with(
+    PAGES_CTE,
+    """, attempts AS (
+  SELECT run_id, count(*) AS n_rows, count(DISTINCT (page, attempt)) AS n_distinct,
+    count(DISTINCT CASE WHEN http_status <> 200 THEN (page, attempt) END) AS failed
+  FROM catalog_pages GROUP BY run_id
+)
+SELECT s.run_id, s.stop_page, s.stop_page - 1 AS pages_counted,
+  (SELECT coalesce(sum(len(els)), 0) FROM counted c WHERE c.run_id = s.run_id) AS records,
+  a.failed AS failed_attempts, a.n_rows - a.n_distinct AS repeated_rows,
+  (SELECT count(DISTINCT page) FROM parsed x WHERE x.run_id = s.run_id AND x.page > s.stop_page AND len(x.els) > 0)
+    AS ignored_pages
+FROM stops s JOIN attempts a USING (run_id)""",
+).replace(")\n, attempts AS", "),\nattempts AS")
+
+_RECORD_COLUMNS = [
+    ("id", "BIGINT"), ("slug", "VARCHAR"), ("name", "VARCHAR"), ("released", "VARCHAR"), ("tba", "BOOLEAN"),
+    ("background_image", "VARCHAR"), ("rating", "DOUBLE"), ("rating_top", "BIGINT"), ("ratings", "JSON"),
+    ("ratings_count", "BIGINT"), ("reviews_text_count", "BIGINT"), ("added", "BIGINT"),
+    ("added_by_status", "JSON"), ("metacritic", "BIGINT"), ("playtime", "BIGINT"), ("suggestions_count", "BIGINT"),
+    ("updated", "VARCHAR"), ("user_game", "JSON"), ("reviews_count", "BIGINT"), ("saturated_color", "VARCHAR"),
+    ("dominant_color", "VARCHAR"), ("platforms", "JSON"), ("parent_platforms", "JSON"), ("genres", "JSON"),
+    ("stores", "JSON"), ("clip", "JSON"), ("tags", "JSON"), ("esrb_rating", "JSON"), ("short_screenshots", "JSON"),
+]
+
+
+def _record_value(col: str, kind: str) -> str:
+    if kind == "JSON":
+        return (
+            f"CASE WHEN json_type(record, '$.{col}') IN ('NULL') OR json_extract(record, '$.{col}') IS NULL THEN NULL "
+            f"ELSE CAST(json_extract(record, '$.{col}') AS VARCHAR) END AS {col}"
+        )
+    if kind == "VARCHAR":
+        return f"json_extract_string(record, '$.{col}') AS {col}"
+    return f"CAST(json_extract(record, '$.{col}') AS {kind}) AS {col}"
+
+
+LAND_PAGES_TO_BRONZE_SQL = _with(
+    PAGES_CTE, "SELECT " + ",\n  ".join(_record_value(c, k) for c, k in _RECORD_COLUMNS) + "\nFROM elements"
+)
+SERIALIZE_NESTED_SQL = _with(
+    PAGES_CTE,
+    "SELECT run_id, page, position, "
+    + ", ".join(
+        _record_value(c, "JSON")
+        for c in (
+            "genres", "platforms", "stores", "esrb_rating", "ratings", "tags", "parent_platforms",
+            "added_by_status", "short_screenshots",
+        )
+    )
+    + " FROM elements",
+)
+PARSE_DATE_LENIENT_SQL = _with(
+    PAGES_CTE,
+    """SELECT run_id, page, position, json_extract_string(record, '$.released') AS released_text,
+  CASE WHEN regexp_full_match(json_extract_string(record, '$.released'), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+       THEN try_cast(json_extract_string(record, '$.released') AS DATE) END AS released
+FROM elements""",
+)
