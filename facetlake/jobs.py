@@ -471,3 +471,75 @@ def top_items_by_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     from facetlake.operators import selections as S
 
     return S.top_items_by_selection(catalog_model(spark, data_dir), _selections(spark, data_dir))
+
+
+# ---- storage layers and the medallion refresh -----------------------------------------------
+
+
+def _lake(spark: SparkSession, base: str | None) -> str:
+    from facetlake.session import scratch_path
+
+    return base or scratch_path(spark, "lake")
+
+
+def layer_write(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Writes the bronze records into the bronze layer as ``bronze_records``."""
+    from facetlake.sources.lake import layer_write as write
+
+    return write(catalog_records(spark, data_dir), _lake(spark, base), "bronze", "bronze_records")
+
+
+def layer_read(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Writes the bronze records into a layer and reads them back."""
+    from facetlake.sources.lake import layer_read as read, layer_write as write
+
+    lake = _lake(spark, base)
+    write(catalog_records(spark, data_dir), lake, "bronze", "bronze_records")
+    return read(spark, lake, "bronze", "bronze_records")
+
+
+def bronze_to_silver(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    from facetlake.plans.medallion import bronze_to_silver as run
+
+    return run(catalog_records(spark, data_dir), _lake(spark, base))
+
+
+def silver_to_gold(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    from facetlake.plans.medallion import bronze_to_silver as silver, silver_to_gold as gold
+
+    lake = _lake(spark, base)
+    silver(catalog_records(spark, data_dir), lake)
+    return gold(spark, lake)
+
+
+def medallion_refresh(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    from facetlake.plans.medallion import medallion_refresh as run
+
+    return run(catalog_records(spark, data_dir), _lake(spark, base))
+
+
+def export_gold_tables(spark: SparkSession, data_dir: str, serving: str | None = None) -> DataFrame:
+    from facetlake.plans.medallion import medallion_refresh as run
+    from facetlake.session import scratch_path
+    from facetlake.sources.lake import export_tables
+
+    lake = _lake(spark, None)
+    run(catalog_records(spark, data_dir), lake).collect()
+    return export_tables(spark, lake, serving or scratch_path(spark, "serving"))
+
+
+def serving_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    from facetlake.plans.medallion import medallion_refresh as run
+    from facetlake.sources.lake import serving_views as register
+
+    lake = _lake(spark, None)
+    run(catalog_records(spark, data_dir), lake).collect()
+    return register(spark, lake)
+
+
+def silver_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from facetlake.plans.medallion import integrity_report, medallion_refresh as run
+
+    lake = _lake(spark, None)
+    run(catalog_records(spark, data_dir), lake).collect()
+    return integrity_report(spark, lake)

@@ -64,6 +64,24 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def with_missing_columns(bronze: DataFrame, spec: CatalogSpec = CATALOG) -> DataFrame:
+    """Adds, as nulls, the columns the model reads but the table lacks.
+
+    A column that was empty in every row may have been dropped before cleaning; the model
+    then treats it as null instead of failing.
+    """
+    types = {"tba": "boolean", "rating": "double"}
+    wanted = [spec.key, *spec.attributes, *spec.measures, spec.maturity_source, spec.freshness]
+    wanted += [f.source_column for f in spec.facets]
+    present = set(bronze.columns)
+    missing = {}
+    for c in wanted:
+        if c not in present:
+            t = types.get(c, "bigint" if c in spec.measures else "string")
+            missing[c] = F.lit(None).cast(t)
+    return bronze.withColumns(missing) if missing else bronze
+
+
 def build_facts(bronze: DataFrame, spec: CatalogSpec = CATALOG) -> DataFrame:
     """(kind, item_id, value, attrs): one row per surviving item and per distinct link.
 
@@ -76,10 +94,10 @@ def build_facts(bronze: DataFrame, spec: CatalogSpec = CATALOG) -> DataFrame:
     subexpressions) before the explode, which only tags raw names with their facet; names
     are cleaned after the explode for the same reason.
     """
-    fresh = F.col(spec.freshness) if spec.freshness in bronze.columns else F.lit(None).cast("string")
+    bronze = with_missing_columns(bronze, spec)
     needed = [spec.key, *spec.attributes, *spec.measures, spec.maturity_source]
     needed += [f.source_column for f in spec.facets]
-    base = spread(bronze.select(*needed, fresh.alias("_fresh")))
+    base = spread(bronze.select(*needed, F.col(spec.freshness).alias("_fresh")))
     parsed = with_list_names(base, spec).where(eligible(spec))
 
     cleaned = {
