@@ -543,3 +543,43 @@ def silver_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = _lake(spark, None)
     run(catalog_records(spark, data_dir), lake).collect()
     return integrity_report(spark, lake)
+
+
+# ---- streams --------------------------------------------------------------------------------
+
+
+def stream_pages_to_bronze(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Runs the landing stream over the folder's page table until it is drained.
+
+    Returns the bronze table the stream wrote.  The checkpoint lives beside it, so calling
+    again with the same ``root`` resumes instead of starting over.
+    """
+    from facetlake.session import scratch_path
+    from facetlake.streaming.pages_stream import bronze_table, start_pages_stream
+
+    root = root or scratch_path(spark, "pages-stream")
+    query = start_pages_stream(
+        spark, data_dir, f"{root}/bronze", f"{root}/checkpoint", files_per_trigger=1, path_glob="catalog_pages.parquet"
+    )
+    query.awaitTermination()
+    return bronze_table(spark, f"{root}/bronze")
+
+
+def stream_selection_kpis(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Answers the folder's stored selections as a stream; returns the results table."""
+    from facetlake.session import scratch_path
+    from facetlake.streaming.selections_stream import results_table, start_selection_stream
+
+    root = root or scratch_path(spark, "selections-stream")
+    model = catalog_model(spark, data_dir)
+    query = start_selection_stream(
+        spark,
+        data_dir,
+        model,
+        f"{root}/results",
+        f"{root}/checkpoint",
+        files_per_trigger=1,
+        path_glob="dashboard_selections.parquet",
+    )
+    query.awaitTermination()
+    return results_table(spark, f"{root}/results")

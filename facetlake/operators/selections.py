@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from facetlake.functions import escape_like, year_text
 from facetlake.operators import panels
 from facetlake.operators.model import CatalogModel
+from facetlake.session import stash
 from facetlake.spec import FILTERS
 
 PICK_COLUMNS = {f: f"{f}_pick" for f in FILTERS}
@@ -74,47 +75,56 @@ def _pick_matches(picks: DataFrame, vocabulary: DataFrame, key: str) -> DataFram
     return exact_hits.unionByName(wild_hits)
 
 
-def posting_lists(model: CatalogModel, states: DataFrame, filters: tuple[str, ...]) -> dict[str, DataFrame]:
-    """For each filter, (key, item_id) pairs: the items each distinct pick selects."""
-    out = {}
+def posting_lists(model: CatalogModel, states: DataFrame, filters: tuple[str, ...]) -> DataFrame:
+    """(filter, key, item_id): for each filter, the items each distinct pick selects."""
+    parts = []
     for f in filters:
         key = key_column(f)
         index = _vocabulary_index(model, f)
         vocabulary = index.select("value").distinct()
         picks = states.select(key).distinct()
         matches = _pick_matches(picks, vocabulary, key)
-        postings = matches.join(index, "value").select(key, "item_id")
+        postings = matches.join(index, "value").select(F.col(key).alias("key"), "item_id")
         if f not in ("year", "maturity"):
             postings = postings.distinct()
-        out[f] = postings
+        parts.append(postings.select(F.lit(f).alias("filter"), "key", "item_id"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
     return out
 
 
 def select_items_per_state(model: CatalogModel, states: DataFrame, filters: tuple[str, ...]) -> DataFrame:
-    """(state keys..., item_id) for every distinct state over ``filters`` and each item it selects."""
+    """(state keys..., item_id) for every distinct state over ``filters`` and each item it selects.
+
+    The posting lists and the result are written once under the checkpoint folder: both are
+    read several times, and a written table cuts the lineage for every later reference.
+    """
     keys = [key_column(f) for f in filters]
     states = states.select(*keys).distinct()
-    postings = posting_lists(model, states, filters)
-    sizes = {f: postings[f].groupBy(key_column(f)).agg(F.count(F.lit(1)).alias(f"_n_{f}")) for f in filters}
+    postings = stash(posting_lists(model, states, filters), "postings")
+    sizes = postings.groupBy("filter", "key").agg(F.count(F.lit(1)).alias("n"))
     sized = states
     for f in filters:
-        sized = sized.join(sizes[f], key_column(f), "left").withColumn(
-            f"_n_{f}", F.coalesce(F.col(f"_n_{f}"), F.lit(0))
-        )
+        size_f = sizes.where(F.col("filter") == f).select(F.col("key").alias(key_column(f)), F.col("n").alias(f"_n_{f}"))
+        sized = sized.join(size_f, key_column(f), "left").withColumn(f"_n_{f}", F.coalesce(F.col(f"_n_{f}"), F.lit(0)))
     smallest = F.least(*[F.col(f"_n_{f}") for f in filters])
     driver = F.lit(None).cast("string")
     for f in reversed(filters):
         driver = F.when(F.col(f"_n_{f}") == smallest, F.lit(f)).otherwise(driver)
-    sized = sized.where(smallest > 0).select(*keys, driver.alias("_driver"))
+    driven = sized.where(smallest > 0).select(*keys, driver.alias("_driver"))
+
+    def posting(f):
+        return postings.where(F.col("filter") == f).select(F.col("key").alias(key_column(f)), "item_id")
 
     candidates = None
     for f in filters:
-        part = sized.where(F.col("_driver") == f).join(postings[f], key_column(f)).select(*keys, "item_id")
+        part = driven.where(F.col("_driver") == f).join(posting(f), key_column(f)).select(*keys, "item_id")
         candidates = part if candidates is None else candidates.unionByName(part)
     selected = candidates
     for f in filters:
-        selected = selected.join(postings[f], [key_column(f), "item_id"], "left_semi")
-    return selected
+        selected = selected.join(posting(f), [key_column(f), "item_id"], "left_semi")
+    return stash(selected, "selected-items")
 
 
 def _attach(selections: DataFrame, per_state: DataFrame, filters: tuple[str, ...]) -> DataFrame:

@@ -39,3 +39,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the checkpoint root for one job's own tables."""
     return f"{checkpoint_root(spark)}/facetlake/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stash(df, label: str):
+    """Writes ``df`` as Parquet under the checkpoint folder and returns a DataFrame reading it.
+
+    Used where a job reads the same intermediate result many times: the plan then scans a
+    table instead of recomputing the lineage at every reference, and a lost executor only
+    costs a re-read.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
