@@ -583,3 +583,10 @@ def stream_selection_kpis(spark: SparkSession, data_dir: str, root: str | None =
     )
     query.awaitTermination()
     return results_table(spark, f"{root}/results")
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str, year=ALL, genre=ALL, platform=ALL, maturity=ALL) -> DataFrame:
+    """Every dashboard panel for one filter state, as (panel, position, row JSON)."""
+    from facetlake.plans.dashboard import dashboard_refresh as refresh
+
+    return refresh(catalog_model(spark, data_dir), _state(year, genre, platform, maturity))
