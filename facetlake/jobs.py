@@ -19,7 +19,7 @@ from facetlake.operators.filters import (
     filter_by_facet as _filter_by_facet,
     filter_by_year as _filter_by_year,
     restrict_to_top_values as _restrict_to_top_values,
-    selected_items,
+    selected_rows,
 )
 from facetlake.operators.model import CatalogModel
 from facetlake.sources.tables import catalog_records, table_path
@@ -337,77 +337,77 @@ def maturity_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.maturity_options(catalog_model(spark, data_dir))
 
 
-def _selected(model, year, genre, platform, maturity, skip=None):
-    return selected_items(model, _state(year, genre, platform, maturity), skip).select("item_id")
+def _rows(model, year, genre, platform, maturity, skip=None):
+    return selected_rows(model, _state(year, genre, platform, maturity), skip)
 
 
 def kpis(spark: SparkSession, data_dir: str, year=ALL, genre=ALL, platform=ALL, maturity=ALL) -> DataFrame:
     m = catalog_model(spark, data_dir)
-    return panels.kpis(_selected(m, year, genre, platform, maturity), m)
+    return panels.kpis(_rows(m, year, genre, platform, maturity))
 
 
 def kpis_unweighted(spark: SparkSession, data_dir: str, year=ALL, genre=ALL, platform=ALL, maturity=ALL) -> DataFrame:
     m = catalog_model(spark, data_dir)
-    return panels.kpis(_selected(m, year, genre, platform, maturity), m, weighted=False)
+    return panels.kpis(_rows(m, year, genre, platform, maturity), weighted=False)
 
 
 def approx_kpis(spark: SparkSession, data_dir: str, year=ALL, genre=ALL, platform=ALL, maturity=ALL) -> DataFrame:
     m = catalog_model(spark, data_dir)
-    return panels.approx_kpis(_selected(m, year, genre, platform, maturity), m)
+    return panels.approx_kpis(_rows(m, year, genre, platform, maturity))
 
 
 def top_genres(spark: SparkSession, data_dir: str, year=ALL, genre=ALL, platform=ALL, maturity=ALL) -> DataFrame:
     m = catalog_model(spark, data_dir)
-    return panels.top_facet(_selected(m, year, genre, platform, maturity, skip="genre"), m, "genre")
+    return panels.top_facet(_rows(m, year, genre, platform, maturity, skip="genre"), "genre")
 
 
 def top_platforms(spark: SparkSession, data_dir: str, year=ALL, genre=ALL, platform=ALL, maturity=ALL) -> DataFrame:
     m = catalog_model(spark, data_dir)
-    return panels.top_facet(_selected(m, year, genre, platform, maturity, skip="platform"), m, "platform")
+    return panels.top_facet(_rows(m, year, genre, platform, maturity, skip="platform"), "platform")
 
 
 def top_stores(spark: SparkSession, data_dir: str, year=ALL, genre=ALL, platform=ALL, maturity=ALL) -> DataFrame:
     m = catalog_model(spark, data_dir)
-    return panels.top_facet(_selected(m, year, genre, platform, maturity), m, "store")
+    return panels.top_facet(_rows(m, year, genre, platform, maturity), "store")
 
 
 def facet_matrix(spark: SparkSession, data_dir: str, year=ALL, genre=ALL, platform=ALL, maturity=ALL) -> DataFrame:
     m = catalog_model(spark, data_dir)
-    return panels.facet_matrix(_selected(m, year, genre, platform, maturity), m)
+    return panels.facet_matrix(_rows(m, year, genre, platform, maturity), m)
 
 
 def items_per_year(spark: SparkSession, data_dir: str, year=ALL, genre=ALL, platform=ALL, maturity=ALL) -> DataFrame:
     m = catalog_model(spark, data_dir)
-    return panels.items_per_year(_selected(m, year, genre, platform, maturity, skip="year"), m)
+    return panels.items_per_year(_rows(m, year, genre, platform, maturity, skip="year"))
 
 
 def rating_histogram(spark: SparkSession, data_dir: str, year=ALL, genre=ALL, platform=ALL, maturity=ALL) -> DataFrame:
     m = catalog_model(spark, data_dir)
-    return panels.rating_histogram(_selected(m, year, genre, platform, maturity), m)
+    return panels.rating_histogram(_rows(m, year, genre, platform, maturity))
 
 
 def median_by_facet_pair(
     spark: SparkSession, data_dir: str, year=ALL, genre=ALL, platform=ALL, maturity=ALL
 ) -> DataFrame:
     m = catalog_model(spark, data_dir)
-    return panels.median_by_facet_pair(_selected(m, year, genre, platform, maturity), m)
+    return panels.median_by_facet_pair(_rows(m, year, genre, platform, maturity), m)
 
 
 def approx_median_by_facet_pair(
     spark: SparkSession, data_dir: str, year=ALL, genre=ALL, platform=ALL, maturity=ALL
 ) -> DataFrame:
     m = catalog_model(spark, data_dir)
-    return panels.median_by_facet_pair(_selected(m, year, genre, platform, maturity), m, approximate=True)
+    return panels.median_by_facet_pair(_rows(m, year, genre, platform, maturity), m, approximate=True)
 
 
 def metric_scatter(spark: SparkSession, data_dir: str, year=ALL, genre=ALL, platform=ALL, maturity=ALL) -> DataFrame:
     m = catalog_model(spark, data_dir)
-    return panels.metric_scatter(_selected(m, year, genre, platform, maturity), m)
+    return panels.metric_scatter(_rows(m, year, genre, platform, maturity))
 
 
 def top_items(spark: SparkSession, data_dir: str, year=ALL, genre=ALL, platform=ALL, maturity=ALL) -> DataFrame:
     m = catalog_model(spark, data_dir)
-    return panels.top_items(_selected(m, year, genre, platform, maturity), m)
+    return panels.top_items(_rows(m, year, genre, platform, maturity))
 
 
 # ---- batches over stored selections ---------------------------------------------------------

@@ -36,6 +36,36 @@ def filter_by_year(model: CatalogModel, pattern: str | None = ALL) -> DataFrame:
     return model.items.where(like_pattern(year_text("released"), pattern)).select("item_id")
 
 
+def array_like(col: str, pattern: str | None):
+    """True when some element of the array column matches the dashboard pattern."""
+    c = F.col(col)
+    if pattern is None:
+        return F.lit(False)
+    if pattern and set(pattern) == {"%"}:
+        return F.size(c) > 0
+    if "%" not in pattern and "_" not in pattern:
+        return F.array_contains(c, F.lit(pattern))
+    escaped = pattern.replace("\\", "\\\\")
+    return F.exists(c, lambda v: v.like(escaped))
+
+
+def selected_rows(model: CatalogModel, state: FilterState, skip: str | None = None) -> DataFrame:
+    """Profile rows of the items passing every filter of ``state`` except ``skip``.
+
+    Each filter is a predicate on the item's own row: its year text, its maturity label, or
+    the existence of a matching value in its genre or platform array.
+    """
+    rows = model.profile
+    if skip != "year":
+        rows = rows.where(like_pattern("year_text", state.year))
+    if skip != "maturity":
+        rows = rows.where(like_pattern("maturity", state.maturity))
+    for facet in FACET_FILTERS:
+        if skip != facet:
+            rows = rows.where(array_like(f"{facet}s", state.pick(facet)))
+    return rows
+
+
 def selected_items(model: CatalogModel, state: FilterState, skip: str | None = None) -> DataFrame:
     """Rows of the item table passing every filter of ``state`` except ``skip``."""
     items = model.items
@@ -78,6 +108,12 @@ def facet_value_counts(model: CatalogModel, facets: tuple[str, ...] | None = Non
     return out.withColumn("value_rank", rank.cast("int"))
 
 
+def top_value_names(model: CatalogModel, facet: str, n: int) -> list[str]:
+    """The catalogue's top ``n`` values of ``facet`` as a list (at most ``n`` names)."""
+    col = model.spec.facet(facet).value_column
+    return [r[col] for r in top_values(model, facet, n).collect()]
+
+
 def top_values(model: CatalogModel, facet: str, n: int) -> DataFrame:
     """The ``n`` values of ``facet`` with the most items (ties by name), at most ``n`` rows."""
     col = model.spec.facet(facet).value_column

@@ -142,10 +142,17 @@ def build_facts(bronze: DataFrame, spec: CatalogSpec = CATALOG) -> DataFrame:
 class CatalogModel:
     """Lazily derived silver and gold tables of one bronze record table."""
 
-    def __init__(self, bronze: DataFrame | None, spec: CatalogSpec = CATALOG, facts: DataFrame | None = None):
+    def __init__(
+        self,
+        bronze: DataFrame | None,
+        spec: CatalogSpec = CATALOG,
+        facts: DataFrame | None = None,
+        profile: DataFrame | None = None,
+    ):
         self.spec = spec
         self.bronze = bronze
         self._facts = facts
+        self._profile = profile
 
     @property
     def spark(self):
@@ -157,11 +164,41 @@ class CatalogModel:
         return self._facts if self._facts is not None else build_facts(self.bronze, self.spec)
 
     def materialize(self, path: str | None = None) -> "CatalogModel":
-        """Writes the facts as Parquet partitioned by kind and returns a model reading them."""
-        target = path or scratch_path(self.spark, "catalog-facts")
-        self.facts.write.mode("overwrite").partitionBy("kind").parquet(target)
-        facts = self.spark.read.parquet(target)
-        return CatalogModel(self.bronze, self.spec, facts=facts)
+        """Writes the facts (partitioned by kind) and the item profile as Parquet.
+
+        Returns a model reading them, so that every later table is a pruned scan.
+        """
+        target = path or scratch_path(self.spark, "catalog-model")
+        self.facts.write.mode("overwrite").partitionBy("kind").parquet(f"{target}/facts")
+        facts = self.spark.read.parquet(f"{target}/facts")
+        written = CatalogModel(self.bronze, self.spec, facts=facts)
+        written.profile.write.mode("overwrite").parquet(f"{target}/profile")
+        profile = self.spark.read.parquet(f"{target}/profile")
+        return CatalogModel(self.bronze, self.spec, facts=facts, profile=profile)
+
+    @cached_property
+    def profile(self) -> DataFrame:
+        """One row per item: its gold attributes, year text and sorted facet value arrays.
+
+        Every dashboard panel reads this table alone: filters become row predicates over the
+        arrays and no panel needs to join the link tables again.  Arrays hold an item's
+        distinct values, so their size is bounded by the item's own lists.
+        """
+        if self._profile is not None:
+            return self._profile
+        f = self.facts
+        arrays = [
+            F.array_sort(F.collect_list(F.when(F.col("kind") == k, F.col("value")))).alias(fs.name + "s")
+            for k, fs in enumerate(self.spec.facets, start=1)
+        ]
+        per_item = f.groupBy("item_id").agg(F.max("attrs").alias("attrs"), *arrays)
+        per_item = per_item.where(F.col("attrs").isNotNull())
+        return per_item.select(
+            "item_id",
+            *[F.col(f"attrs.{c}").alias(c) for c in ITEM_COLUMNS[1:] if c not in ("slug", "tba", "reviews_text_count", "added")],
+            F.coalesce(F.year("attrs.released").cast("string"), F.lit("%")).alias("year_text"),
+            *[fs.name + "s" for fs in self.spec.facets],
+        )
 
     # ---- silver -------------------------------------------------------------------------
 

@@ -1,14 +1,19 @@
-"""The dashboard panels, computed from a set of selected items.
-
-Each panel takes ``selected``, a DataFrame of item ids that may carry extra *key* columns
-naming the filter state that selected them.  With no keys the panel answers one filter state;
-with keys it answers many states in one job, grouping by them.  The same code therefore
-serves a single dashboard refresh and a batch over thousands of stored selections.
-
-Medians are exact.  Ratings are taken in integer hundredths so that the median of an even
-count is an exact half hundredth and rounds half up; the KPI medians weight each item by its
-genre count times its platform count, which is what a median over the genre x platform
-fan-out gives, without building that fan-out.
+"""The dashboard panels, computed from the profile rows of the selected items.
+
+Each panel takes ``rows``: rows of the item profile (one per selected item, see
+``CatalogModel.profile``), optionally carrying *key* columns that name the filter state that
+selected them.  With no keys a panel answers one filter state; with keys it answers many
+states in one job, grouping by them.  The same code serves a single dashboard refresh and a
+batch over thousands of stored selections, and no panel joins the link tables again: genre,
+platform and store values come from the profile's arrays.
+
+Medians are exact and computed from histograms: the rows are reduced to one row per group
+and value with its total weight (a map-side combined aggregation), and a running sum over
+each group's distinct values finds the middle value or values.  A group never holds more rows
+than it has distinct values, however many items it covers.  Ratings are taken in integer
+hundredths, so the median of an even count is an exact half hundredth and rounds half up.
+The KPI medians weight each item by its genre count times its platform count, which is what a
+median over the genre x platform fan-out gives, without building the fan-out.
 """
 
 from __future__ import annotations
@@ -17,8 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from facetlake.functions import hundredths, round_half_up_from_hundredths
-from facetlake.operators.filters import top_values
-from facetlake.operators.model import CatalogModel
+from facetlake.operators.filters import top_value_names
 
 TREND_BEFORE_YEAR = 2029
 
@@ -26,9 +30,9 @@ TREND_BEFORE_YEAR = 2029
 def top_n(df: DataFrame, keys: list[str], order: list[Column], n: int, rank: str | None = None) -> DataFrame:
     """The first ``n`` rows of each key group in ``order``.
 
-    Without keys this is a plain ordered limit (a single top-k).  With keys it is a ranked
-    window filtered to ``n``; Spark limits each group map-side before the shuffle, so even a
-    group holding most rows sends at most ``n`` rows per partition.
+    Without keys this is an ordered limit (a single top-k).  With keys it is a ranked window
+    filtered to ``n``; Spark limits each group map-side before the shuffle, so even a group
+    holding most rows sends at most ``n`` rows per partition.
     """
     if not keys:
         out = df.orderBy(*order).limit(n)
@@ -42,60 +46,77 @@ def top_n(df: DataFrame, keys: list[str], order: list[Column], n: int, rank: str
     return out.drop("_rn")
 
 
-def _keyed(selected: DataFrame, keys: list[str]) -> DataFrame:
-    return selected.select(*keys, "item_id")
+def _ordered(df: DataFrame, keys: list[str], *order) -> DataFrame:
+    """Orders a single state's result; keyed results are left unordered (they are joined on)."""
+    return df if keys else df.orderBy(*order)
+
+
+def median_from_histogram(hist: DataFrame, groups: list[str], value: str, weight: str) -> DataFrame:
+    """Exact (interpolated) median per group from (groups..., value, weight) histogram rows.
+
+    With total weight W, the median is the mean of the values at 0-based positions
+    floor((W - 1) / 2) and floor(W / 2) of the expanded sorted sequence.
+    """
+    grp = Window.partitionBy(*groups)
+    run = grp.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    h = hist.withColumn("_cum", F.sum(weight).over(run)).withColumn("_tot", F.sum(weight).over(grp))
+    h = h.withColumn("_prev", F.col("_cum") - F.col(weight))
+    lo_k = F.floor((F.col("_tot") - 1) / 2)
+    hi_k = F.floor(F.col("_tot") / 2)
+
+    def covers(k):
+        return F.when((F.col("_prev") <= k) & (k < F.col("_cum")), F.col(value))
+
+    out = h.groupBy(*groups).agg(F.min(covers(lo_k)).alias("_lo"), F.min(covers(hi_k)).alias("_hi"))
+    return out.select(*groups, ((F.col("_lo") + F.col("_hi")) / F.lit(2.0)).alias("median"))
 
 
 # ---- headline figures ---------------------------------------------------------------------
 
+_ENTRY = "struct<kind:string,num:bigint,name:string,w:bigint>"
 
-def kpis(selected: DataFrame, model: CatalogModel, keys: list[str] = (), weighted: bool = True) -> DataFrame:
+
+def kpis(rows: DataFrame, keys: list[str] = (), weighted: bool = True) -> DataFrame:
     """Items, median rating and playtime, and distinct genres and platforms per filter state.
 
-    One aggregation over a union of item rows and link rows answers all five figures, so the
-    result needs no join of separate aggregates.
+    Every item row becomes a few histogram entries (itself, its rating, its playtime, its
+    genre and platform names), and one aggregation by (state, kind, value) reduces them.  All
+    five figures are read from that small result.
     """
     keys = list(keys)
-    sel = _keyed(selected, keys)
-    stats = model.items.select(
-        "item_id",
-        F.when(F.col("rating") > 0, hundredths("rating")).alias("r"),
-        F.when(F.col("playtime") > 0, F.col("playtime")).alias("pt"),
-    )
-    if weighted:
-        w = model.facet_counts("genre").join(model.facet_counts("platform"), "item_id")
-        stats = stats.join(w, "item_id", "left").withColumn(
-            "w", F.coalesce(F.col("genre_n") * F.col("platform_n"), F.lit(0)).cast("bigint")
-        ).drop("genre_n", "platform_n")
-    else:
-        stats = stats.withColumn("w", F.lit(1).cast("bigint"))
+    w = (F.size("genres") * F.size("platforms")).cast("bigint") if weighted else F.lit(1).cast("bigint")
+    empty = F.array().cast(f"array<{_ENTRY}>")
 
-    item_rows = sel.join(stats, "item_id").select(
-        *keys, F.lit(0).alias("kind"), "item_id", "r", "pt", "w", F.lit(None).cast("string").alias("v")
-    )
-    parts = [item_rows]
-    for kind, facet in ((1, "genre"), (2, "platform")):
-        col = model.spec.facet(facet).value_column
-        rows = sel.join(model.links(facet), "item_id").select(
-            *keys,
+    def entry(kind, num, name, weight):
+        return F.struct(
             F.lit(kind).alias("kind"),
-            F.lit(None).cast("bigint").alias("item_id"),
-            F.lit(None).cast("bigint").alias("r"),
-            F.lit(None).cast("bigint").alias("pt"),
-            F.lit(1).cast("bigint").alias("w"),
-            F.col(col).alias("v"),
+            num.cast("bigint").alias("num"),
+            name.cast("string").alias("name"),
+            weight.cast("bigint").alias("w"),
         )
-        parts.append(rows)
-    rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    is_item = F.col("kind") == 0
-    agg = rows.groupBy(*keys).agg(
-        F.count(F.when(is_item, F.lit(1))).cast("bigint").alias("total_games"),
-        F.percentile(F.when(is_item & (F.col("w") > 0), F.col("r")), F.lit(0.5), F.col("w")).alias("_mr"),
-        F.percentile(F.when(is_item & (F.col("w") > 0), F.col("pt")), F.lit(0.5), F.col("w")).alias("_mp"),
-        F.count_distinct(F.when(F.col("kind") == 1, F.col("v"))).cast("bigint").alias("total_genres"),
-        F.count_distinct(F.when(F.col("kind") == 2, F.col("v"))).cast("bigint").alias("total_platforms"),
+
+    none = F.lit(None)
+    entries = F.concat(
+        F.array(entry("n", none, none, F.lit(1))),
+        F.when(F.col("rating") > 0, F.array(entry("r", hundredths("rating"), none, w))).otherwise(empty),
+        F.when(F.col("playtime") > 0, F.array(entry("p", F.col("playtime"), none, w))).otherwise(empty),
+        F.transform("genres", lambda g: entry("g", none, g, F.lit(1))),
+        F.transform("platforms", lambda p: entry("q", none, p, F.lit(1))),
+    )
+    ex = rows.select(*keys, F.explode(entries).alias("e")).select(*keys, "e.*")
+    hist = ex.where(F.col("w") > 0).groupBy(*keys, "kind", "num", "name").agg(F.sum("w").alias("w"))
+    medians = median_from_histogram(hist.where(F.col("kind").isin("r", "p")), keys + ["kind"], "num", "w")
+    counts = hist.groupBy(*keys).agg(
+        F.coalesce(F.sum(F.when(F.col("kind") == "n", F.col("w"))), F.lit(0)).cast("bigint").alias("total_games"),
+        F.count(F.when(F.col("kind") == "g", F.lit(1))).cast("bigint").alias("total_genres"),
+        F.count(F.when(F.col("kind") == "q", F.lit(1))).cast("bigint").alias("total_platforms"),
     )
-    return agg.select(
+    med = medians.groupBy(*keys).agg(
+        F.max(F.when(F.col("kind") == "r", F.col("median"))).alias("_mr"),
+        F.max(F.when(F.col("kind") == "p", F.col("median"))).alias("_mp"),
+    )
+    out = counts.join(med, keys, "left") if keys else _single_row(counts, med)
+    return out.select(
         *keys,
         "total_games",
         round_half_up_from_hundredths("_mr").alias("median_rating"),
@@ -105,98 +126,101 @@ def kpis(selected: DataFrame, model: CatalogModel, keys: list[str] = (), weighte
     )
 
 
-def approx_kpis(selected: DataFrame, model: CatalogModel, accuracy: int = 10000) -> DataFrame:
+def _single_row(counts: DataFrame, med: DataFrame) -> DataFrame:
+    """Puts two one-row results side by side through one aggregation (no join)."""
+    a = counts.select("total_games", "total_genres", "total_platforms", F.lit(None).cast("double").alias("_mr"),
+                      F.lit(None).cast("double").alias("_mp"))
+    b = med.select(F.lit(None).cast("bigint").alias("total_games"), F.lit(None).cast("bigint").alias("total_genres"),
+                   F.lit(None).cast("bigint").alias("total_platforms"), "_mr", "_mp")
+    both = a.unionByName(b)
+    return both.agg(
+        F.coalesce(F.max("total_games"), F.lit(0)).cast("bigint").alias("total_games"),
+        F.coalesce(F.max("total_genres"), F.lit(0)).cast("bigint").alias("total_genres"),
+        F.coalesce(F.max("total_platforms"), F.lit(0)).cast("bigint").alias("total_platforms"),
+        F.max("_mr").alias("_mr"),
+        F.max("_mp").alias("_mp"),
+    )
+
+
+def approx_kpis(rows: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Headline figures with sketch-based medians and distinct counts for very large catalogues.
 
     Distinct counts use HyperLogLog++ (about 1% error).  The weighted medians repeat each
     item's value by its weight inside the scan and feed a streaming quantile summary that
     merges map-side, so the repeated rows are never shuffled.  The medians are values of
-    actual items.  One aggregation over item rows and link rows gives the single result row.
+    actual items.  One aggregation gives the single result row.
     """
-    sel = selected.select("item_id")
-    stats = model.items.select(
+    w = (F.size("genres") * F.size("platforms")).cast("int")
+    base = rows.select(
         "item_id",
         F.when(F.col("rating") > 0, F.col("rating")).alias("r"),
         F.when(F.col("playtime") > 0, F.col("playtime").cast("double")).alias("pt"),
+        "genres",
+        "platforms",
+        w.alias("w"),
     )
-    w = model.facet_counts("genre").join(model.facet_counts("platform"), "item_id")
-    stats = stats.join(w, "item_id").withColumn("w", (F.col("genre_n") * F.col("platform_n")).cast("int"))
-    item_rows = sel.join(stats, "item_id").select(
-        F.lit(0).alias("kind"),
-        "item_id",
-        "r",
-        "pt",
-        F.lit(None).cast("string").alias("v"),
-        F.explode(F.array_repeat(F.lit(1), F.col("w"))).alias("_"),
-    ).drop("_")
-    parts = [item_rows]
-    for kind, facet in ((1, "genre"), (2, "platform")):
-        col = model.spec.facet(facet).value_column
-        parts.append(
-            sel.join(model.links(facet), "item_id").select(
-                F.lit(kind).alias("kind"),
-                F.lit(None).cast("bigint").alias("item_id"),
-                F.lit(None).cast("double").alias("r"),
-                F.lit(None).cast("double").alias("pt"),
-                F.col(col).alias("v"),
-            )
-        )
-    rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    is_item = F.col("kind") == 0
-    return rows.agg(
+    names = F.concat(
+        F.transform("genres", lambda g: F.struct(F.lit(1).alias("k"), g.alias("v"))),
+        F.transform("platforms", lambda p: F.struct(F.lit(2).alias("k"), p.alias("v"))),
+        F.array_repeat(F.struct(F.lit(0).alias("k"), F.lit(None).cast("string").alias("v")), F.col("w")),
+    )
+    ex = base.select("item_id", "r", "pt", F.explode(names).alias("e"))
+    is_item = F.col("e.k") == 0
+    return ex.agg(
         F.approx_count_distinct(F.when(is_item, F.col("item_id")), 0.01).cast("bigint").alias("total_games"),
         F.percentile_approx(F.when(is_item, F.col("r")), 0.5, accuracy).alias("median_rating"),
         F.percentile_approx(F.when(is_item, F.col("pt")), 0.5, accuracy).alias("median_playtime_hrs"),
-        F.approx_count_distinct(F.when(F.col("kind") == 1, F.col("v")), 0.01).cast("bigint").alias("total_genres"),
-        F.approx_count_distinct(F.when(F.col("kind") == 2, F.col("v")), 0.01).cast("bigint").alias("total_platforms"),
+        F.approx_count_distinct(F.when(F.col("e.k") == 1, F.col("e.v")), 0.01).cast("bigint").alias("total_genres"),
+        F.approx_count_distinct(F.when(F.col("e.k") == 2, F.col("e.v")), 0.01).cast("bigint").alias("total_platforms"),
     )
 
 
 # ---- breakdowns ---------------------------------------------------------------------------
 
 
-def top_facet(selected: DataFrame, model: CatalogModel, facet: str, keys: list[str] = (), n: int = 10) -> DataFrame:
-    """The ``n`` values of ``facet`` linked to the most selected items (ties by name)."""
+def top_facet(rows: DataFrame, facet: str, keys: list[str] = (), n: int = 10) -> DataFrame:
+    """The ``n`` values of ``facet`` carried by the most selected items (ties by name)."""
     keys = list(keys)
-    col = model.spec.facet(facet).value_column
+    col = f"{facet}_name"
     counts = (
-        _keyed(selected, keys)
-        .join(model.links(facet), "item_id")
+        rows.select(*keys, F.explode(f"{facet}s").alias(col))
         .groupBy(*keys, col)
         .agg(F.count(F.lit(1)).cast("bigint").alias("game_count"))
     )
     out = top_n(counts, keys, [F.col("game_count").desc(), F.col(col).asc()], n)
-    return out.select(*keys, col, "game_count")
+    return _ordered(out.select(*keys, col, "game_count"), keys, F.col("game_count").desc(), F.col(col).asc())
 
 
-def _axis_pairs(model: CatalogModel, n_genres: int, n_platforms: int) -> DataFrame:
-    """(item_id, genre_name, platform_name) over the catalogue-wide top genres and platforms."""
-    g = model.links("genre").join(F.broadcast(top_values(model, "genre", n_genres)), "genre_name", "left_semi")
-    p = model.links("platform").join(
-        F.broadcast(top_values(model, "platform", n_platforms)), "platform_name", "left_semi"
-    )
-    return g.join(p, "item_id").select("item_id", "genre_name", "platform_name")
+def _axis_cells(rows: DataFrame, keys: list[str], genres: list[str], platforms: list[str], **extra) -> DataFrame:
+    """(keys..., genre_name, platform_name, extra...) for each selected item's axis cells."""
+    g = F.array_intersect("genres", F.array(*[F.lit(x) for x in genres]).cast("array<string>"))
+    p = F.array_intersect("platforms", F.array(*[F.lit(x) for x in platforms]).cast("array<string>"))
+    cols = [c.alias(name) for name, c in extra.items()]
+    step = rows.select(*keys, *cols, F.explode(g).alias("genre_name"), p.alias("_p"))
+    return step.select(*keys, *extra, "genre_name", F.explode("_p").alias("platform_name"))
 
 
-def facet_matrix(
-    selected: DataFrame, model: CatalogModel, keys: list[str] = (), n_genres: int = 10, n_platforms: int = 8
-) -> DataFrame:
-    """Selected items per (genre, platform) cell of the catalogue's top genres x platforms."""
+def facet_matrix(rows: DataFrame, model, keys: list[str] = (), n_genres: int = 10, n_platforms: int = 8) -> DataFrame:
+    """Selected items per (genre, platform) cell of the catalogue's top genres x platforms.
+
+    The axes are the catalogue-wide top values (at most ``n`` names each, so they are passed
+    to the executors as literals); a selected item counts in every axis cell it carries.
+    """
     keys = list(keys)
-    cells = (
-        _keyed(selected, keys)
-        .join(_axis_pairs(model, n_genres, n_platforms), "item_id")
-        .groupBy(*keys, "genre_name", "platform_name")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("game_count"))
-    )
-    return cells.select(*keys, "genre_name", "platform_name", "game_count").orderBy(
-        *keys, F.col("genre_name").asc(), F.col("game_count").desc(), F.col("platform_name").asc()
+    cells = _axis_cells(rows, keys, top_value_names(model, "genre", n_genres), top_value_names(model, "platform", n_platforms))
+    out = cells.groupBy(*keys, "genre_name", "platform_name").agg(F.count(F.lit(1)).cast("bigint").alias("game_count"))
+    return _ordered(
+        out.select(*keys, "genre_name", "platform_name", "game_count"),
+        keys,
+        F.col("genre_name").asc(),
+        F.col("game_count").desc(),
+        F.col("platform_name").asc(),
     )
 
 
 def median_by_facet_pair(
-    selected: DataFrame,
-    model: CatalogModel,
+    rows: DataFrame,
+    model,
     keys: list[str] = (),
     n_genres: int = 8,
     n_platforms: int = 5,
@@ -205,36 +229,29 @@ def median_by_facet_pair(
 ) -> DataFrame:
     """Median positive rating per (genre, platform) cell of the top genres x platforms."""
     keys = list(keys)
-    rated = model.items.where(F.col("rating") > 0).select("item_id", "rating")
-    rows = _keyed(selected, keys).join(rated, "item_id").join(_axis_pairs(model, n_genres, n_platforms), "item_id")
+    rated = rows.where(F.col("rating") > 0)
+    gs, ps = top_value_names(model, "genre", n_genres), top_value_names(model, "platform", n_platforms)
+    cell = ["genre_name", "platform_name"]
     if approximate:
-        med = F.percentile_approx("rating", 0.5, accuracy).alias("median_rating")
-        out = rows.groupBy(*keys, "genre_name", "platform_name").agg(med)
+        cells = _axis_cells(rated, keys, gs, ps, rating=F.col("rating"))
+        out = cells.groupBy(*keys, *cell).agg(F.percentile_approx("rating", 0.5, accuracy).alias("median_rating"))
     else:
-        m = F.percentile(hundredths("rating"), F.lit(0.5)).alias("_m")
-        out = rows.groupBy(*keys, "genre_name", "platform_name").agg(m).select(
-            *keys, "genre_name", "platform_name", round_half_up_from_hundredths("_m").alias("median_rating")
-        )
-    return out.where(F.col("median_rating").isNotNull()).orderBy(
-        *keys, F.col("genre_name").asc(), F.col("platform_name").asc()
-    )
+        cells = _axis_cells(rated, keys, gs, ps, h=hundredths("rating"))
+        hist = cells.groupBy(*keys, *cell, "h").agg(F.count(F.lit(1)).alias("w"))
+        med = median_from_histogram(hist, keys + cell, "h", "w")
+        out = med.select(*keys, *cell, round_half_up_from_hundredths("median").alias("median_rating"))
+    out = out.where(F.col("median_rating").isNotNull()).select(*keys, *cell, "median_rating")
+    return _ordered(out, keys, F.col("genre_name").asc(), F.col("platform_name").asc())
 
 
-def items_per_year(
-    selected: DataFrame, model: CatalogModel, keys: list[str] = (), before: int = TREND_BEFORE_YEAR
-) -> DataFrame:
+def items_per_year(rows: DataFrame, keys: list[str] = (), before: int = TREND_BEFORE_YEAR) -> DataFrame:
     """Selected dated items per release year, for years before ``before``."""
     keys = list(keys)
-    dated = model.items.where(F.col("released").isNotNull() & (F.year("released") < before)).select(
-        "item_id", F.year("released").alias("release_year")
-    )
-    out = (
-        _keyed(selected, keys)
-        .join(dated, "item_id")
-        .groupBy(*keys, "release_year")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("game_count"))
+    dated = rows.where(F.col("released").isNotNull() & (F.year("released") < before))
+    out = dated.groupBy(*keys, F.year("released").alias("release_year")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("game_count")
     )
-    return out.orderBy(*keys, "release_year")
+    return _ordered(out, keys, "release_year")
 
 
 def rating_bucket(col: str = "rating") -> Column:
@@ -243,44 +260,38 @@ def rating_bucket(col: str = "rating") -> Column:
     return (idx / F.lit(2.0)).cast("decimal(3,1)")
 
 
-def rating_histogram(selected: DataFrame, model: CatalogModel, keys: list[str] = ()) -> DataFrame:
+def rating_histogram(rows: DataFrame, keys: list[str] = ()) -> DataFrame:
     """Selected rated items per half-point rating bucket."""
     keys = list(keys)
-    rated = model.items.where(F.col("rating") > 0).select("item_id", rating_bucket().alias("rating_bucket"))
     out = (
-        _keyed(selected, keys)
-        .join(rated, "item_id")
-        .groupBy(*keys, "rating_bucket")
+        rows.where(F.col("rating") > 0)
+        .groupBy(*keys, rating_bucket().alias("rating_bucket"))
         .agg(F.count(F.lit(1)).cast("bigint").alias("game_count"))
     )
-    return out.orderBy(*keys, "rating_bucket")
+    return _ordered(out, keys, "rating_bucket")
 
 
-def metric_scatter(selected: DataFrame, model: CatalogModel, keys: list[str] = ()) -> DataFrame:
+def metric_scatter(rows: DataFrame, keys: list[str] = ()) -> DataFrame:
     """One point per selected item rated and played: rating, playtime and maturity."""
-    keys = list(keys)
-    pts = model.items.where((F.col("rating") > 0) & (F.col("playtime") > 0)).select(
-        "item_id",
+    pts = rows.where((F.col("rating") > 0) & (F.col("playtime") > 0))
+    return pts.select(
+        *keys,
         F.round("rating", 2).alias("rating"),
         F.col("playtime").alias("playtime_hrs"),
         F.col("maturity").alias("esrb"),
     )
-    return _keyed(selected, keys).join(pts, "item_id").select(*keys, "rating", "playtime_hrs", "esrb")
 
 
-def top_items(
-    selected: DataFrame, model: CatalogModel, keys: list[str] = (), n: int = 100, rank: str | None = None
-) -> DataFrame:
+def top_items(rows: DataFrame, keys: list[str] = (), n: int = 100, rank: str | None = None) -> DataFrame:
     """The ``n`` best-rated selected items: rating, then ratings count, both descending.
 
     Ties left after both go to the smaller item id.  With ``rank`` the 1-based position is
     returned in a column of that name.
     """
     keys = list(keys)
-    rated = model.items.where(F.col("rating") > 0)
-    rows = _keyed(selected, keys).join(rated, "item_id")
+    rated = rows.where(F.col("rating") > 0)
     order = [F.col("rating").desc(), F.col("ratings_count").desc(), F.col("item_id").asc()]
-    best = top_n(rows, keys, order, n, rank="_rank")
+    best = top_n(rated, keys, order, n, rank="_rank")
     out = best.select(
         *keys,
         "_rank",
@@ -291,24 +302,23 @@ def top_items(
         F.col("playtime").alias("playtime_hrs"),
         "ratings_count",
         "reviews_count",
-    ).orderBy(*keys, "_rank")
+    )
+    out = _ordered(out, keys, "_rank")
     return out.withColumnRenamed("_rank", rank) if rank else out.drop("_rank")
 
 
 # ---- dropdown options ---------------------------------------------------------------------
 
 
-def year_options(model: CatalogModel) -> DataFrame:
-    years = model.items.where(F.col("released").isNotNull()).select(
-        F.year("released").alias("y")
-    ).distinct()
+def year_options(model) -> DataFrame:
+    years = model.items.where(F.col("released").isNotNull()).select(F.year("released").alias("y")).distinct()
     return years.orderBy(F.col("y").desc()).select(F.col("y").cast("string").alias("release_year"))
 
 
-def facet_options(model: CatalogModel, facet: str) -> DataFrame:
+def facet_options(model, facet: str) -> DataFrame:
     col = model.spec.facet(facet).value_column
     return model.links(facet).select(col).distinct().orderBy(F.col(col).asc())
 
 
-def maturity_options(model: CatalogModel) -> DataFrame:
+def maturity_options(model) -> DataFrame:
     return model.items.select(F.col("maturity").alias("esrb_name")).distinct().orderBy("esrb_name")

@@ -2,18 +2,19 @@
 
 Thousands of submitted filter states cannot each run as a separate job, and pairing every
 selection with every item would grow as selections x items.  The batch instead works on
-*states*: selections with the same picks share one state, and each state only ever touches
-the items it selects.
-
-1. Picks are matched against each filter's vocabulary (release-year texts, maturity labels,
-   genre and platform names).  Exact picks are equi-joins; only the distinct wildcard picks
-   are tested with LIKE against the distinct vocabulary, which is small and bounded by the
-   catalogue's value sets, not by its rows.
-2. A *posting list* pairs each distinct pick with the items it matches (an item once, however
-   many of its values match).
-3. Each state enumerates items from its most selective filter's posting list and keeps those
-   found in the other filters' posting lists (semi-joins on pick and item).  The work is
-   proportional to the items each state selects, never to states x items.
+*states*: selections with the same picks share one state, and each state only touches the
+items it selects.
+
+1. Each distinct pick is matched against its filter's vocabulary (release-year texts,
+   maturity labels, genre and platform names).  Exact picks are equi-joins; only distinct
+   wildcard picks are tested with LIKE against the distinct vocabulary.  Both sides are
+   bounded by the catalogue's value sets, not by its rows.  A pick's matches are kept as one
+   array with an estimate of how many items they reach.
+2. Each state enumerates candidate items from its most selective filter: its matched values
+   are joined to the items carrying them (an equi-join on the value).
+3. The candidates are joined once to the item profile, and the other filters are checked on
+   the row itself: the item's year text and maturity must be in the pick's matched values, and
+   its genre and platform arrays must overlap them.  No further shuffle is needed.
 4. The keyed panels of ``facetlake.operators.panels`` aggregate per state, and the states are
    joined back to their selection ids.
 
@@ -25,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from facetlake.functions import escape_like, year_text
+from facetlake.functions import escape_like
 from facetlake.operators import panels
 from facetlake.operators.model import CatalogModel
 from facetlake.session import stash
@@ -33,6 +34,9 @@ from facetlake.spec import FILTERS
 
 PICK_COLUMNS = {f: f"{f}_pick" for f in FILTERS}
 NULL_PICK = "!"
+# The profile column each filter tests, and whether it holds an array of values.
+FILTER_COLUMNS = {"year": ("year_text", False), "maturity": ("maturity", False), "genre": ("genres", True),
+                  "platform": ("platforms", True)}
 
 
 def key_column(f: str) -> str:
@@ -54,103 +58,89 @@ def distinct_selections(selections: DataFrame) -> DataFrame:
     return sel.select("selection_id", *[_encode(F.col(PICK_COLUMNS[f])).alias(key_column(f)) for f in FILTERS])
 
 
-def _vocabulary_index(model: CatalogModel, f: str) -> DataFrame:
-    """(value, item_id) for one filter: the value each item offers to that filter."""
-    if f == "year":
-        return model.items.select(year_text("released").alias("value"), "item_id")
-    if f == "maturity":
-        return model.items.select(F.col("maturity").alias("value"), "item_id")
-    col = model.spec.facet(f).value_column
-    return model.links(f).select(F.col(col).alias("value"), "item_id")
+def _value_index(profile: DataFrame, f: str) -> DataFrame:
+    """(value, item_id): the values each item offers to filter ``f``."""
+    col, is_array = FILTER_COLUMNS[f]
+    value = F.explode(col) if is_array else F.col(col)
+    return profile.select(value.alias("value"), "item_id")
 
 
 def _pick_matches(picks: DataFrame, vocabulary: DataFrame, key: str) -> DataFrame:
-    """(key, value) for every distinct pick and every vocabulary value it matches."""
+    """(key, value, n) for every distinct pick and each vocabulary value it matches."""
     pick = _decode(F.col(key))
     wild = pick.contains("%") | pick.contains("_")
     exact = picks.where(pick.isNotNull() & ~wild).select(key, pick.alias("value"))
-    exact_hits = exact.join(vocabulary, "value").select(key, "value")
+    exact_hits = exact.join(vocabulary, "value").select(key, "value", "n")
     pattern = picks.where(pick.isNotNull() & wild).select(key, escape_like(pick).alias("_pattern"))
-    wild_hits = pattern.join(vocabulary, F.expr("value LIKE _pattern")).select(key, "value")
+    wild_hits = pattern.join(vocabulary, F.expr("value LIKE _pattern")).select(key, "value", "n")
     return exact_hits.unionByName(wild_hits)
 
 
-def posting_lists(model: CatalogModel, states: DataFrame, filters: tuple[str, ...]) -> DataFrame:
-    """(filter, key, item_id): for each filter, the items each distinct pick selects."""
-    parts = []
-    for f in filters:
-        key = key_column(f)
-        index = _vocabulary_index(model, f)
-        vocabulary = index.select("value").distinct()
-        picks = states.select(key).distinct()
-        matches = _pick_matches(picks, vocabulary, key)
-        postings = matches.join(index, "value").select(F.col(key).alias("key"), "item_id")
-        if f not in ("year", "maturity"):
-            postings = postings.distinct()
-        parts.append(postings.select(F.lit(f).alias("filter"), "key", "item_id"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def select_items_per_state(model: CatalogModel, states: DataFrame, filters: tuple[str, ...]) -> DataFrame:
-    """(state keys..., item_id) for every distinct state over ``filters`` and each item it selects.
-
-    The posting lists and the result are written once under the checkpoint folder: both are
-    read several times, and a written table cuts the lineage for every later reference.
+def select_rows_per_state(model: CatalogModel, states: DataFrame, filters: tuple[str, ...]) -> DataFrame:
+    """(state keys..., profile columns...) for every distinct state over ``filters``.
+
+    One row per state and selected item.  The result is written once under the checkpoint
+    folder, since every panel of the batch reads it.
     """
     keys = [key_column(f) for f in filters]
+    profile = model.profile
     states = states.select(*keys).distinct()
-    postings = stash(posting_lists(model, states, filters), "postings")
-    sizes = postings.groupBy("filter", "key").agg(F.count(F.lit(1)).alias("n"))
+    matches, matched = {}, {}
+    for f in filters:
+        index = _value_index(profile, f)
+        vocabulary = index.groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+        m = _pick_matches(states.select(key_column(f)).distinct(), vocabulary, key_column(f))
+        matches[f] = m
+        matched[f] = m.groupBy(key_column(f)).agg(
+            F.collect_set("value").alias(f"_vals_{f}"), F.sum("n").alias(f"_n_{f}")
+        )
     sized = states
     for f in filters:
-        size_f = sizes.where(F.col("filter") == f).select(F.col("key").alias(key_column(f)), F.col("n").alias(f"_n_{f}"))
-        sized = sized.join(size_f, key_column(f), "left").withColumn(f"_n_{f}", F.coalesce(F.col(f"_n_{f}"), F.lit(0)))
-    smallest = F.least(*[F.col(f"_n_{f}") for f in filters])
+        sized = sized.join(matched[f], key_column(f), "left")
+    sized = stash(sized.withColumns({f"_n_{f}": F.coalesce(F.col(f"_n_{f}"), F.lit(0)) for f in filters}), "states")
+
+    smallest = F.least(*[F.col(f"_n_{f}") for f in filters]) if len(filters) > 1 else F.col(f"_n_{filters[0]}")
     driver = F.lit(None).cast("string")
     for f in reversed(filters):
         driver = F.when(F.col(f"_n_{f}") == smallest, F.lit(f)).otherwise(driver)
-    driven = sized.where(smallest > 0).select(*keys, driver.alias("_driver"))
-
-    def posting(f):
-        return postings.where(F.col("filter") == f).select(F.col("key").alias(key_column(f)), "item_id")
+    driven = sized.where(smallest > 0).withColumn("_driver", driver)
 
     candidates = None
     for f in filters:
-        part = driven.where(F.col("_driver") == f).join(posting(f), key_column(f)).select(*keys, "item_id")
+        part = (
+            driven.where(F.col("_driver") == f)
+            .select(*keys, F.explode(f"_vals_{f}").alias("value"))
+            .join(_value_index(profile, f), "value")
+            .select(*keys, "item_id")
+        )
         candidates = part if candidates is None else candidates.unionByName(part)
-    selected = candidates
-    for f in filters:
-        selected = selected.join(posting(f), [key_column(f), "item_id"], "left_semi")
-    return stash(selected, "selected-items")
+    candidates = candidates.dropDuplicates([*keys, "item_id"])
 
-
-def _attach(selections: DataFrame, per_state: DataFrame, filters: tuple[str, ...]) -> DataFrame:
-    keys = [key_column(f) for f in filters]
-    return selections.select("selection_id", *keys).join(per_state, keys, "inner").drop(*keys)
-
-
-def _states(selections: DataFrame) -> DataFrame:
-    return distinct_selections(selections)
+    rows = candidates.join(profile, "item_id").join(sized.drop(*[f"_n_{f}" for f in filters]), keys)
+    for f in filters:
+        col, is_array = FILTER_COLUMNS[f]
+        vals = F.col(f"_vals_{f}")
+        test = F.arrays_overlap(F.col(col), vals) if is_array else F.array_contains(vals, F.col(col))
+        rows = rows.where(F.coalesce(test, F.lit(False)))
+    return stash(rows.drop(*[f"_vals_{f}" for f in filters]), "selected-rows")
 
 
-def _panel_batch(model, selections, skip, panel):
+def _batch(model, selections, skip, panel):
     filters = tuple(f for f in FILTERS if f != skip)
-    sel = _states(selections)
+    sel = distinct_selections(selections)
     keys = [key_column(f) for f in filters]
-    selected = select_items_per_state(model, sel, filters)
-    return _attach(sel, panel(selected, keys), filters)
+    rows = select_rows_per_state(model, sel, filters)
+    result = panel(rows, keys)
+    return sel.select("selection_id", *keys).join(result, keys, "inner").drop(*keys)
 
 
 def kpis_by_selection(model: CatalogModel, selections: DataFrame, weighted: bool = True) -> DataFrame:
     """Headline figures per selection; selections selecting nothing get zero counts."""
     filters = FILTERS
-    sel = _states(selections)
+    sel = distinct_selections(selections)
     keys = [key_column(f) for f in filters]
-    selected = select_items_per_state(model, sel, filters)
-    figures = panels.kpis(selected, model, keys, weighted=weighted)
+    rows = select_rows_per_state(model, sel, filters)
+    figures = panels.kpis(rows, keys, weighted=weighted)
     out = sel.select("selection_id", *keys).join(figures, keys, "left").drop(*keys)
     return out.select(
         "selection_id",
@@ -165,33 +155,33 @@ def kpis_by_selection(model: CatalogModel, selections: DataFrame, weighted: bool
 def top_facet_by_selection(model: CatalogModel, selections: DataFrame, facet: str, n: int = 10) -> DataFrame:
     """Top ``n`` values of ``facet`` per selection; the facet's own filter is skipped."""
     skip = facet if facet in FILTERS else None
-    col = model.spec.facet(facet).value_column
-    out = _panel_batch(model, selections, skip, lambda s, k: panels.top_facet(s, model, facet, k, n))
+    col = f"{facet}_name"
+    out = _batch(model, selections, skip, lambda r, k: panels.top_facet(r, facet, k, n))
     return out.select("selection_id", col, "game_count")
 
 
 def items_per_year_by_selection(model: CatalogModel, selections: DataFrame) -> DataFrame:
-    out = _panel_batch(model, selections, "year", lambda s, k: panels.items_per_year(s, model, k))
+    out = _batch(model, selections, "year", lambda r, k: panels.items_per_year(r, k))
     return out.select("selection_id", "release_year", "game_count")
 
 
 def rating_histogram_by_selection(model: CatalogModel, selections: DataFrame) -> DataFrame:
-    out = _panel_batch(model, selections, None, lambda s, k: panels.rating_histogram(s, model, k))
+    out = _batch(model, selections, None, lambda r, k: panels.rating_histogram(r, k))
     return out.select("selection_id", "rating_bucket", "game_count")
 
 
 def facet_matrix_by_selection(model: CatalogModel, selections: DataFrame) -> DataFrame:
-    out = _panel_batch(model, selections, None, lambda s, k: panels.facet_matrix(s, model, k))
+    out = _batch(model, selections, None, lambda r, k: panels.facet_matrix(r, model, k))
     return out.select("selection_id", "genre_name", "platform_name", "game_count")
 
 
 def median_by_facet_pair_by_selection(model: CatalogModel, selections: DataFrame) -> DataFrame:
-    out = _panel_batch(model, selections, None, lambda s, k: panels.median_by_facet_pair(s, model, k))
+    out = _batch(model, selections, None, lambda r, k: panels.median_by_facet_pair(r, model, k))
     return out.select("selection_id", "genre_name", "platform_name", "median_rating")
 
 
 def top_items_by_selection(model: CatalogModel, selections: DataFrame, n: int = 100) -> DataFrame:
-    out = _panel_batch(model, selections, None, lambda s, k: panels.top_items(s, model, k, n, rank="rank"))
+    out = _batch(model, selections, None, lambda r, k: panels.top_items(r, k, n, rank="rank"))
     return out.select(
         "selection_id", "rank", "game", "year", "esrb", "rating", "playtime_hrs", "ratings_count", "reviews_count"
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from facetlake.operators import panels
-from facetlake.operators.filters import selected_items
+from facetlake.operators.filters import selected_rows
 from facetlake.operators.model import CatalogModel
 from facetlake.spec import FilterState
 
@@ -35,25 +35,25 @@ PANELS = (
 
 
 def dashboard_panels(model: CatalogModel, state: FilterState = FilterState()) -> dict[str, DataFrame]:
-    def sel(skip=None):
-        return selected_items(model, state, skip).select("item_id")
+    def rows(skip=None):
+        return selected_rows(model, state, skip)
 
-    everything = sel()
+    everything = rows()
     return {
         "year_options": panels.year_options(model),
         "genre_options": panels.facet_options(model, "genre"),
         "platform_options": panels.facet_options(model, "platform"),
         "maturity_options": panels.maturity_options(model),
-        "kpis": panels.kpis(everything, model),
-        "top_genres": panels.top_facet(sel("genre"), model, "genre"),
-        "top_platforms": panels.top_facet(sel("platform"), model, "platform"),
+        "kpis": panels.kpis(everything),
+        "top_genres": panels.top_facet(rows("genre"), "genre"),
+        "top_platforms": panels.top_facet(rows("platform"), "platform"),
         "facet_matrix": panels.facet_matrix(everything, model),
-        "items_per_year": panels.items_per_year(sel("year"), model),
-        "rating_histogram": panels.rating_histogram(everything, model),
+        "items_per_year": panels.items_per_year(rows("year")),
+        "rating_histogram": panels.rating_histogram(everything),
         "median_by_facet_pair": panels.median_by_facet_pair(everything, model),
-        "metric_scatter": panels.metric_scatter(everything, model),
-        "top_stores": panels.top_facet(everything, model, "store"),
-        "top_items": panels.top_items(everything, model),
+        "metric_scatter": panels.metric_scatter(everything),
+        "top_stores": panels.top_facet(everything, "store"),
+        "top_items": panels.top_items(everything),
     }
 
 
