@@ -15,8 +15,9 @@ items it selects.
 3. The candidates are joined once to the item profile, and the other filters are checked on
    the row itself: the item's year text and maturity must be in the pick's matched values, and
    its genre and platform arrays must overlap them.  No further shuffle is needed.
-4. The keyed panels of ``facetlake.operators.panels`` aggregate per state, and the states are
-   joined back to their selection ids.
+4. Each state carries a compact id; the (state_id, item_id) pairs are written once, and the
+   keyed panels of ``facetlake.operators.panels`` aggregate them per state id before the
+   states are joined back to their selection ids.
 
 A null pick matches nothing; a skipped filter is not applied at all.
 """
@@ -76,28 +77,29 @@ def _pick_matches(picks: DataFrame, vocabulary: DataFrame, key: str) -> DataFram
     return exact_hits.unionByName(wild_hits)
 
 
-def select_rows_per_state(model: CatalogModel, states: DataFrame, filters: tuple[str, ...]) -> DataFrame:
-    """(state keys..., profile columns...) for every distinct state over ``filters``.
+def plan_states(model: CatalogModel, selections: DataFrame, filters: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
+    """(assignment, pairs) for the distinct filter states of ``selections`` over ``filters``.
 
-    One row per state and selected item.  The result is written once under the checkpoint
-    folder, since every panel of the batch reads it.
+    ``assignment`` maps each selection id to its state id; ``pairs`` holds one
+    (state_id, item_id) row per state and selected item.  The state table is written once,
+    which fixes its ids, and so are the pairs, since every panel of a batch reads them.
     """
     keys = [key_column(f) for f in filters]
     profile = model.profile
-    states = states.select(*keys).distinct()
-    matches, matched = {}, {}
+    sel = distinct_selections(selections)
+    states = sel.select(*keys).distinct()
+    matched = {}
     for f in filters:
         index = _value_index(profile, f)
         vocabulary = index.groupBy("value").agg(F.count(F.lit(1)).alias("n"))
         m = _pick_matches(states.select(key_column(f)).distinct(), vocabulary, key_column(f))
-        matches[f] = m
-        matched[f] = m.groupBy(key_column(f)).agg(
-            F.collect_set("value").alias(f"_vals_{f}"), F.sum("n").alias(f"_n_{f}")
-        )
+        matched[f] = m.groupBy(key_column(f)).agg(F.collect_set("value").alias(f"_vals_{f}"), F.sum("n").alias(f"_n_{f}"))
     sized = states
     for f in filters:
         sized = sized.join(matched[f], key_column(f), "left")
-    sized = stash(sized.withColumns({f"_n_{f}": F.coalesce(F.col(f"_n_{f}"), F.lit(0)) for f in filters}), "states")
+    sized = sized.withColumns({f"_n_{f}": F.coalesce(F.col(f"_n_{f}"), F.lit(0)) for f in filters})
+    sized = stash(sized.withColumn("state_id", F.monotonically_increasing_id()), "states")
+    assignment = sel.join(sized.select("state_id", *keys), keys).select("selection_id", "state_id")
 
     smallest = F.least(*[F.col(f"_n_{f}") for f in filters]) if len(filters) > 1 else F.col(f"_n_{filters[0]}")
     driver = F.lit(None).cast("string")
@@ -109,39 +111,45 @@ def select_rows_per_state(model: CatalogModel, states: DataFrame, filters: tuple
     for f in filters:
         part = (
             driven.where(F.col("_driver") == f)
-            .select(*keys, F.explode(f"_vals_{f}").alias("value"))
-            .join(_value_index(profile, f), "value")
-            .select(*keys, "item_id")
+            .select("state_id", F.lit(f).alias("_driver"), F.explode(f"_vals_{f}").alias("_value"))
+            .join(_value_index(profile, f).withColumnRenamed("value", "_value"), "_value")
+            .select("state_id", "item_id", "_driver", "_value")
         )
         candidates = part if candidates is None else candidates.unionByName(part)
-    candidates = candidates.dropDuplicates([*keys, "item_id"])
 
-    rows = candidates.join(profile, "item_id").join(sized.drop(*[f"_n_{f}" for f in filters]), keys)
+    tested = [FILTER_COLUMNS[f][0] for f in filters]
+    checks = sized.select("state_id", *[f"_vals_{f}" for f in filters])
+    rows = candidates.join(profile.select("item_id", *tested), "item_id").join(checks, "state_id")
+    once = F.lit(True)
     for f in filters:
         col, is_array = FILTER_COLUMNS[f]
         vals = F.col(f"_vals_{f}")
         test = F.arrays_overlap(F.col(col), vals) if is_array else F.array_contains(vals, F.col(col))
         rows = rows.where(F.coalesce(test, F.lit(False)))
-    return stash(rows.drop(*[f"_vals_{f}" for f in filters]), "selected-rows")
+        if is_array:
+            # An item reached through several matching values is kept once: through the smallest.
+            first = F.array_min(F.array_intersect(F.col(col), vals))
+            once = once & ((F.col("_driver") != f) | (F.col("_value") == first))
+    rows = rows.where(once)
+    pairs = stash(rows.select("state_id", "item_id"), "state-items")
+    return assignment, pairs
+
+
+STATE = ["state_id"]
 
 
 def _batch(model, selections, skip, panel):
     filters = tuple(f for f in FILTERS if f != skip)
-    sel = distinct_selections(selections)
-    keys = [key_column(f) for f in filters]
-    rows = select_rows_per_state(model, sel, filters)
-    result = panel(rows, keys)
-    return sel.select("selection_id", *keys).join(result, keys, "inner").drop(*keys)
+    assignment, pairs = plan_states(model, selections, filters)
+    result = panel(pairs.join(model.profile, "item_id"), STATE)
+    return assignment.join(result, STATE, "inner").drop(*STATE)
 
 
 def kpis_by_selection(model: CatalogModel, selections: DataFrame, weighted: bool = True) -> DataFrame:
     """Headline figures per selection; selections selecting nothing get zero counts."""
-    filters = FILTERS
-    sel = distinct_selections(selections)
-    keys = [key_column(f) for f in filters]
-    rows = select_rows_per_state(model, sel, filters)
-    figures = panels.kpis(rows, keys, weighted=weighted)
-    out = sel.select("selection_id", *keys).join(figures, keys, "left").drop(*keys)
+    assignment, pairs = plan_states(model, selections, FILTERS)
+    figures = panels.kpis(pairs.join(model.profile, "item_id"), STATE, weighted=weighted)
+    out = assignment.join(figures, STATE, "left").drop(*STATE)
     return out.select(
         "selection_id",
         F.coalesce(F.col("total_games"), F.lit(0)).cast("bigint").alias("total_games"),
