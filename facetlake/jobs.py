@@ -412,6 +412,8 @@ def top_items(spark: SparkSession, data_dir: str, year=ALL, genre=ALL, platform=
 
 # ---- batches over stored selections ---------------------------------------------------------
 
+_PLANS: dict[tuple, tuple] = {}
+
 
 def _selections(spark: SparkSession, data_dir: str):
     from facetlake.sources.tables import dashboard_selections
@@ -419,58 +421,92 @@ def _selections(spark: SparkSession, data_dir: str):
     return dashboard_selections(spark, data_dir)
 
 
+def _batch_inputs(spark: SparkSession, data_dir: str, skip: str | None = None):
+    """The model, the selections and their state plan, the plan shared per table version.
+
+    Every panel of a batch over the same selections and filters reads the same
+    (state, item) pairs, so they are computed once per version of both tables.
+    """
+    from facetlake.operators import selections as S
+    from facetlake.spec import FILTERS
+
+    model = catalog_model(spark, data_dir)
+    sel = _selections(spark, data_dir)
+    filters = tuple(f for f in FILTERS if f != skip)
+    path = table_path(data_dir, "dashboard_selections")
+    key = (
+        spark.sparkContext.applicationId,
+        _listing_signature(spark, table_path(data_dir, "catalog_records")),
+        path,
+        _listing_signature(spark, path),
+        filters,
+    )
+    if key not in _PLANS:
+        _PLANS[key] = S.plan_states(model, sel, filters)
+    return model, sel, _PLANS[key]
+
+
 def kpis_by_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     from facetlake.operators import selections as S
 
-    return S.kpis_by_selection(catalog_model(spark, data_dir), _selections(spark, data_dir))
+    model, sel, plan = _batch_inputs(spark, data_dir)
+    return S.kpis_by_selection(model, sel, plan=plan)
 
 
 def top_genres_by_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     from facetlake.operators import selections as S
 
-    return S.top_facet_by_selection(catalog_model(spark, data_dir), _selections(spark, data_dir), "genre")
+    model, sel, plan = _batch_inputs(spark, data_dir, skip="genre")
+    return S.top_facet_by_selection(model, sel, "genre", plan=plan)
 
 
 def top_platforms_by_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     from facetlake.operators import selections as S
 
-    return S.top_facet_by_selection(catalog_model(spark, data_dir), _selections(spark, data_dir), "platform")
+    model, sel, plan = _batch_inputs(spark, data_dir, skip="platform")
+    return S.top_facet_by_selection(model, sel, "platform", plan=plan)
 
 
 def top_stores_by_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     from facetlake.operators import selections as S
 
-    return S.top_facet_by_selection(catalog_model(spark, data_dir), _selections(spark, data_dir), "store")
+    model, sel, plan = _batch_inputs(spark, data_dir)
+    return S.top_facet_by_selection(model, sel, "store", plan=plan)
 
 
 def items_per_year_by_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     from facetlake.operators import selections as S
 
-    return S.items_per_year_by_selection(catalog_model(spark, data_dir), _selections(spark, data_dir))
+    model, sel, plan = _batch_inputs(spark, data_dir, skip="year")
+    return S.items_per_year_by_selection(model, sel, plan=plan)
 
 
 def rating_histogram_by_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     from facetlake.operators import selections as S
 
-    return S.rating_histogram_by_selection(catalog_model(spark, data_dir), _selections(spark, data_dir))
+    model, sel, plan = _batch_inputs(spark, data_dir)
+    return S.rating_histogram_by_selection(model, sel, plan=plan)
 
 
 def facet_matrix_by_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     from facetlake.operators import selections as S
 
-    return S.facet_matrix_by_selection(catalog_model(spark, data_dir), _selections(spark, data_dir))
+    model, sel, plan = _batch_inputs(spark, data_dir)
+    return S.facet_matrix_by_selection(model, sel, plan=plan)
 
 
 def median_by_facet_pair_by_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     from facetlake.operators import selections as S
 
-    return S.median_by_facet_pair_by_selection(catalog_model(spark, data_dir), _selections(spark, data_dir))
+    model, sel, plan = _batch_inputs(spark, data_dir)
+    return S.median_by_facet_pair_by_selection(model, sel, plan=plan)
 
 
 def top_items_by_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     from facetlake.operators import selections as S
 
-    return S.top_items_by_selection(catalog_model(spark, data_dir), _selections(spark, data_dir))
+    model, sel, plan = _batch_inputs(spark, data_dir)
+    return S.top_items_by_selection(model, sel, plan=plan)
 
 
 # ---- storage layers and the medallion refresh -----------------------------------------------

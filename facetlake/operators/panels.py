@@ -73,38 +73,30 @@ def median_from_histogram(hist: DataFrame, groups: list[str], value: str, weight
 
 # ---- headline figures ---------------------------------------------------------------------
 
-_ENTRY = "struct<kind:string,num:bigint,name:string,w:bigint>"
-
-
 def kpis(rows: DataFrame, keys: list[str] = (), weighted: bool = True) -> DataFrame:
     """Items, median rating and playtime, and distinct genres and platforms per filter state.
 
-    Every item row becomes a few histogram entries (itself, its rating, its playtime, its
-    genre and platform names), and one aggregation by (state, kind, value) reduces them.  All
-    five figures are read from that small result.
+    The item rows are turned into histogram entries (one per item, per positive rating, per
+    positive playtime, and one per genre and platform name) with plain projections and
+    explodes, and one aggregation by (state, kind, value) reduces them.  All five figures are
+    read from that small result.
     """
     keys = list(keys)
     w = (F.size("genres") * F.size("platforms")).cast("bigint") if weighted else F.lit(1).cast("bigint")
-    empty = F.array().cast(f"array<{_ENTRY}>")
-
-    def entry(kind, num, name, weight):
-        return F.struct(
-            F.lit(kind).alias("kind"),
-            num.cast("bigint").alias("num"),
-            name.cast("string").alias("name"),
-            weight.cast("bigint").alias("w"),
-        )
-
-    none = F.lit(None)
-    entries = F.concat(
-        F.array(entry("n", none, none, F.lit(1))),
-        F.when(F.col("rating") > 0, F.array(entry("r", hundredths("rating"), none, w))).otherwise(empty),
-        F.when(F.col("playtime") > 0, F.array(entry("p", F.col("playtime"), none, w))).otherwise(empty),
-        F.transform("genres", lambda g: entry("g", none, g, F.lit(1))),
-        F.transform("platforms", lambda p: entry("q", none, p, F.lit(1))),
+    none_num, none_name = F.lit(None).cast("bigint"), F.lit(None).cast("string")
+    one = F.lit(1).cast("bigint")
+
+    def part(df, kind, num, name, weight):
+        return df.select(*keys, F.lit(kind).alias("kind"), num.alias("num"), name.alias("name"), weight.alias("w"))
+
+    entries = (
+        part(rows, "n", none_num, none_name, one)
+        .unionByName(part(rows.where(F.col("rating") > 0), "r", hundredths("rating"), none_name, w))
+        .unionByName(part(rows.where(F.col("playtime") > 0), "p", F.col("playtime").cast("bigint"), none_name, w))
+        .unionByName(part(rows, "g", none_num, F.explode("genres"), one))
+        .unionByName(part(rows, "q", none_num, F.explode("platforms"), one))
     )
-    ex = rows.select(*keys, F.explode(entries).alias("e")).select(*keys, "e.*")
-    hist = ex.where(F.col("w") > 0).groupBy(*keys, "kind", "num", "name").agg(F.sum("w").alias("w"))
+    hist = entries.where(F.col("w") > 0).groupBy(*keys, "kind", "num", "name").agg(F.sum("w").alias("w"))
     medians = median_from_histogram(hist.where(F.col("kind").isin("r", "p")), keys + ["kind"], "num", "w")
     counts = hist.groupBy(*keys).agg(
         F.coalesce(F.sum(F.when(F.col("kind") == "n", F.col("w"))), F.lit(0)).cast("bigint").alias("total_games"),

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from facetlake.functions import escape_like
 from facetlake.operators import panels
-from facetlake.operators.model import CatalogModel
+from facetlake.operators.model import CatalogModel, spread
 from facetlake.session import stash
 from facetlake.spec import FILTERS
 
@@ -85,7 +85,9 @@ def plan_states(model: CatalogModel, selections: DataFrame, filters: tuple[str,
     which fixes its ids, and so are the pairs, since every panel of a batch reads them.
     """
     keys = [key_column(f) for f in filters]
-    profile = model.profile
+    # Each profile row fans out to every state that selects it; spread a small profile over
+    # all cores so that the fan-out is not left to one or two tasks.
+    profile = spread(model.profile)
     sel = distinct_selections(selections)
     states = sel.select(*keys).distinct()
     matched = {}
@@ -138,16 +140,19 @@ def plan_states(model: CatalogModel, selections: DataFrame, filters: tuple[str,
 STATE = ["state_id"]
 
 
-def _batch(model, selections, skip, panel):
+def _batch(model, selections, skip, panel, plan=None):
     filters = tuple(f for f in FILTERS if f != skip)
-    assignment, pairs = plan_states(model, selections, filters)
+    assignment, pairs = plan or plan_states(model, selections, filters)
     result = panel(pairs.join(model.profile, "item_id"), STATE)
     return assignment.join(result, STATE, "inner").drop(*STATE)
 
 
-def kpis_by_selection(model: CatalogModel, selections: DataFrame, weighted: bool = True) -> DataFrame:
-    """Headline figures per selection; selections selecting nothing get zero counts."""
-    assignment, pairs = plan_states(model, selections, FILTERS)
+def kpis_by_selection(model: CatalogModel, selections: DataFrame, weighted: bool = True, plan=None) -> DataFrame:
+    """Headline figures per selection; selections selecting nothing get zero counts.
+
+    ``plan`` may pass a ``plan_states`` result over all four filters computed earlier.
+    """
+    assignment, pairs = plan or plan_states(model, selections, FILTERS)
     figures = panels.kpis(pairs.join(model.profile, "item_id"), STATE, weighted=weighted)
     out = assignment.join(figures, STATE, "left").drop(*STATE)
     return out.select(
@@ -160,36 +165,38 @@ def kpis_by_selection(model: CatalogModel, selections: DataFrame, weighted: bool
     )
 
 
-def top_facet_by_selection(model: CatalogModel, selections: DataFrame, facet: str, n: int = 10) -> DataFrame:
+def top_facet_by_selection(
+    model: CatalogModel, selections: DataFrame, facet: str, n: int = 10, plan=None
+) -> DataFrame:
     """Top ``n`` values of ``facet`` per selection; the facet's own filter is skipped."""
     skip = facet if facet in FILTERS else None
     col = f"{facet}_name"
-    out = _batch(model, selections, skip, lambda r, k: panels.top_facet(r, facet, k, n))
+    out = _batch(model, selections, skip, lambda r, k: panels.top_facet(r, facet, k, n), plan)
     return out.select("selection_id", col, "game_count")
 
 
-def items_per_year_by_selection(model: CatalogModel, selections: DataFrame) -> DataFrame:
-    out = _batch(model, selections, "year", lambda r, k: panels.items_per_year(r, k))
+def items_per_year_by_selection(model: CatalogModel, selections: DataFrame, plan=None) -> DataFrame:
+    out = _batch(model, selections, "year", lambda r, k: panels.items_per_year(r, k), plan)
     return out.select("selection_id", "release_year", "game_count")
 
 
-def rating_histogram_by_selection(model: CatalogModel, selections: DataFrame) -> DataFrame:
-    out = _batch(model, selections, None, lambda r, k: panels.rating_histogram(r, k))
+def rating_histogram_by_selection(model: CatalogModel, selections: DataFrame, plan=None) -> DataFrame:
+    out = _batch(model, selections, None, lambda r, k: panels.rating_histogram(r, k), plan)
     return out.select("selection_id", "rating_bucket", "game_count")
 
 
-def facet_matrix_by_selection(model: CatalogModel, selections: DataFrame) -> DataFrame:
-    out = _batch(model, selections, None, lambda r, k: panels.facet_matrix(r, model, k))
+def facet_matrix_by_selection(model: CatalogModel, selections: DataFrame, plan=None) -> DataFrame:
+    out = _batch(model, selections, None, lambda r, k: panels.facet_matrix(r, model, k), plan)
     return out.select("selection_id", "genre_name", "platform_name", "game_count")
 
 
-def median_by_facet_pair_by_selection(model: CatalogModel, selections: DataFrame) -> DataFrame:
-    out = _batch(model, selections, None, lambda r, k: panels.median_by_facet_pair(r, model, k))
+def median_by_facet_pair_by_selection(model: CatalogModel, selections: DataFrame, plan=None) -> DataFrame:
+    out = _batch(model, selections, None, lambda r, k: panels.median_by_facet_pair(r, model, k), plan)
     return out.select("selection_id", "genre_name", "platform_name", "median_rating")
 
 
-def top_items_by_selection(model: CatalogModel, selections: DataFrame, n: int = 100) -> DataFrame:
-    out = _batch(model, selections, None, lambda r, k: panels.top_items(r, k, n, rank="rank"))
+def top_items_by_selection(model: CatalogModel, selections: DataFrame, n: int = 100, plan=None) -> DataFrame:
+    out = _batch(model, selections, None, lambda r, k: panels.top_items(r, k, n, rank="rank"), plan)
     return out.select(
         "selection_id", "rank", "game", "year", "esrb", "rating", "playtime_hrs", "ratings_count", "reviews_count"
     )
