@@ -318,6 +318,12 @@ def facet_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _facet_value_counts(catalog_model(spark, data_dir))
 
 
+def item_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per item: gold attributes, release-year text and sorted genre, platform and
+    store arrays; the table every dashboard panel reads."""
+    return catalog_model(spark, data_dir).profile
+
+
 # ---- dashboard panels -----------------------------------------------------------------------
 
 
@@ -453,6 +459,14 @@ def kpis_by_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.kpis_by_selection(model, sel, plan=plan)
 
 
+def kpis_unweighted_by_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch headline figures where every selected item counts once in the medians."""
+    from facetlake.operators import selections as S
+
+    model, sel, plan = _batch_inputs(spark, data_dir)
+    return S.kpis_by_selection(model, sel, weighted=False, plan=plan)
+
+
 def top_genres_by_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     from facetlake.operators import selections as S
 

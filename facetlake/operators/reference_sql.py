@@ -588,3 +588,27 @@ PARSE_DATE_LENIENT_SQL = _with(
        THEN try_cast(json_extract_string(record, '$.released') AS DATE) END AS released
 FROM elements""",
 )
+
+
+KPIS_UNWEIGHTED_BY_SELECTION_SQL = _batch(
+    None,
+    f"""SELECT s.selection_id,
+  count(g.item_id) AS total_games,
+  {_MEDIAN_RATING} AS median_rating,
+  ROUND(MEDIAN(CASE WHEN g.playtime > 0 THEN g.playtime END), 1) AS median_playtime_hrs,
+  (SELECT COUNT(DISTINCT genre_name) FROM gold_item_genres x JOIN pairs p USING (item_id)
+    WHERE p.selection_id = s.selection_id) AS total_genres,
+  (SELECT COUNT(DISTINCT platform_name) FROM gold_item_platforms x JOIN pairs p USING (item_id)
+    WHERE p.selection_id = s.selection_id) AS total_platforms
+FROM sel s LEFT JOIN pairs g ON g.selection_id = s.selection_id
+GROUP BY s.selection_id""",
+)
+ITEM_PROFILE_SQL = _with(
+    GOLD_CTE,
+    """SELECT i.item_id, i.name, i.released, i.maturity, i.rating, i.ratings_count, i.playtime, i.reviews_count,
+  i.year_text,
+  coalesce((SELECT list_sort(list(genre_name)) FROM gold_item_genres g WHERE g.item_id = i.item_id), []) AS genres,
+  coalesce((SELECT list_sort(list(platform_name)) FROM gold_item_platforms g WHERE g.item_id = i.item_id), []) AS platforms,
+  coalesce((SELECT list_sort(list(store_name)) FROM gold_item_stores g WHERE g.item_id = i.item_id), []) AS stores
+FROM items i""",
+)

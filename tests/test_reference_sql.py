@@ -42,6 +42,7 @@ CASES = [
     ("metric_scatter", R.METRIC_SCATTER_SQL, False),
     ("top_items", R.TOP_ITEMS_SQL, True),
     ("facet_value_counts", R.FACET_VALUE_COUNTS_SQL, False),
+    ("item_profile", R.ITEM_PROFILE_SQL, False),
 ]
 
 

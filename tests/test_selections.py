@@ -18,6 +18,7 @@ CASES = [
     ("facet_matrix_by_selection", R.FACET_MATRIX_BY_SELECTION_SQL),
     ("median_by_facet_pair_by_selection", R.MEDIAN_BY_FACET_PAIR_BY_SELECTION_SQL),
     ("top_items_by_selection", R.TOP_ITEMS_BY_SELECTION_SQL),
+    ("kpis_unweighted_by_selection", R.KPIS_UNWEIGHTED_BY_SELECTION_SQL),
 ]
 
 
