@@ -9,7 +9,7 @@ into equalities that the Parquet scan can push down.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from facetlake.functions import like_pattern, year_text
@@ -91,7 +91,7 @@ def facet_value_counts(model: CatalogModel, facets: tuple[str, ...] | None = Non
     """Items per facet value over the whole catalogue, ranked within each facet.
 
     Rank 1 is the value with the most items; ties go to the smaller name in binary order.
-    The window is partitioned by facet and holds one row per distinct value.
+    Ranks are assigned by range partitions, so no task holds a whole facet's values.
     """
     names = facets or tuple(f.name for f in model.spec.facets)
     parts = []
@@ -102,10 +102,11 @@ def facet_value_counts(model: CatalogModel, facets: tuple[str, ...] | None = Non
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    rank = F.row_number().over(
-        Window.partitionBy("facet").orderBy(F.col("game_count").desc(), F.col("value_name").asc())
-    )
-    return out.withColumn("value_rank", rank.cast("int"))
+    from facetlake.operators.numbering import number_rows
+
+    order = [F.col("game_count").desc(), F.col("value_name").asc()]
+    ranked = number_rows(out, order, group=["facet"], name="value_rank", label="facet-ranks")
+    return ranked.select("facet", "value_name", "game_count", "value_rank")
 
 
 def top_value_names(model: CatalogModel, facet: str, n: int) -> list[str]:

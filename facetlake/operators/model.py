@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from facetlake.functions import blank_to_null, nan_to_null, parse_date_strict
@@ -217,13 +217,16 @@ class CatalogModel:
     def dim(self, facet: str) -> DataFrame:
         """Distinct names numbered 1..n in binary name order.
 
-        The names are first reduced to the distinct vocabulary in parallel; only that
-        vocabulary is ordered in a single task to number it densely.
+        The names are reduced to the distinct vocabulary in parallel and numbered by range
+        partitions (see ``facetlake.operators.numbering``), so no task holds the whole
+        vocabulary.
         """
+        from facetlake.operators.numbering import number_rows
+
         fs = self.spec.facet(facet)
         names = self.links(facet).select(fs.value_column).distinct()
-        rank = F.row_number().over(Window.orderBy(F.col(fs.value_column).asc()))
-        return names.select(rank.cast("int").alias(fs.key_column), fs.value_column)
+        numbered = number_rows(names, [F.col(fs.value_column).asc()], name=fs.key_column, label=f"dim-{facet}")
+        return numbered.select(fs.key_column, fs.value_column)
 
     def bridge(self, facet: str) -> DataFrame:
         """Distinct (item_id, <facet>_id) pairs."""

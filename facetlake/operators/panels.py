@@ -76,26 +76,34 @@ def median_from_histogram(hist: DataFrame, groups: list[str], value: str, weight
 def kpis(rows: DataFrame, keys: list[str] = (), weighted: bool = True) -> DataFrame:
     """Items, median rating and playtime, and distinct genres and platforms per filter state.
 
-    The item rows are turned into histogram entries (one per item, per positive rating, per
-    positive playtime, and one per genre and platform name) with plain projections and
-    explodes, and one aggregation by (state, kind, value) reduces them.  All five figures are
-    read from that small result.
+    Each item row is turned, in one scan, into histogram entries (one for the item, one per
+    positive rating and playtime, one per genre and platform name), and one aggregation by
+    (state, kind, value) reduces them.  All five figures are read from that small result.
     """
     keys = list(keys)
     w = (F.size("genres") * F.size("platforms")).cast("bigint") if weighted else F.lit(1).cast("bigint")
+    entry_type = "array<struct<kind:string,num:bigint,name:string,w:bigint>>"
     none_num, none_name = F.lit(None).cast("bigint"), F.lit(None).cast("string")
-    one = F.lit(1).cast("bigint")
 
-    def part(df, kind, num, name, weight):
-        return df.select(*keys, F.lit(kind).alias("kind"), num.alias("num"), name.alias("name"), weight.alias("w"))
-
-    entries = (
-        part(rows, "n", none_num, none_name, one)
-        .unionByName(part(rows.where(F.col("rating") > 0), "r", hundredths("rating"), none_name, w))
-        .unionByName(part(rows.where(F.col("playtime") > 0), "p", F.col("playtime").cast("bigint"), none_name, w))
-        .unionByName(part(rows, "g", none_num, F.explode("genres"), one))
-        .unionByName(part(rows, "q", none_num, F.explode("platforms"), one))
+    def one(kind, num, weight):
+        return F.arrays_zip(F.array(F.lit(kind)), F.array(num), F.array(none_name), F.array(weight)).cast(entry_type)
+
+    def names(kind, col):
+        n = F.size(col)
+        return F.arrays_zip(
+            F.array_repeat(F.lit(kind), n), F.array_repeat(none_num, n), F.col(col), F.array_repeat(F.lit(1).cast("bigint"), n)
+        ).cast(entry_type)
+
+    empty = F.array().cast(entry_type)
+    entries_col = F.concat(
+        one("n", none_num, F.lit(1).cast("bigint")),
+        F.when(F.col("rating") > 0, one("r", hundredths("rating"), w)).otherwise(empty),
+        F.when(F.col("playtime") > 0, one("p", F.col("playtime").cast("bigint"), w)).otherwise(empty),
+        names("g", "genres"),
+        names("q", "platforms"),
     )
+    # One scan: every item row becomes its histogram entries in a single explode.
+    entries = rows.select(*keys, F.explode(entries_col).alias("e")).select(*keys, "e.*")
     hist = entries.where(F.col("w") > 0).groupBy(*keys, "kind", "num", "name").agg(F.sum("w").alias("w"))
     medians = median_from_histogram(hist.where(F.col("kind").isin("r", "p")), keys + ["kind"], "num", "w")
     counts = hist.groupBy(*keys).agg(
