@@ -163,8 +163,8 @@ class CatalogModel:
     def facts(self) -> DataFrame:
         return self._facts if self._facts is not None else build_facts(self.bronze, self.spec)
 
-    def materialize(self, path: str | None = None) -> "CatalogModel":
-        """Writes the facts (partitioned by kind) and the item profile as Parquet.
+    def materialize(self, path: str | None = None, profile: bool = True) -> "CatalogModel":
+        """Writes the facts (partitioned by kind) and, unless told not to, the item profile.
 
         Returns a model reading them, so that every later table is a pruned scan.
         """
@@ -172,6 +172,8 @@ class CatalogModel:
         self.facts.write.mode("overwrite").partitionBy("kind").parquet(f"{target}/facts")
         facts = self.spark.read.parquet(f"{target}/facts")
         written = CatalogModel(self.bronze, self.spec, facts=facts)
+        if not profile:
+            return written
         written.profile.write.mode("overwrite").parquet(f"{target}/profile")
         profile = self.spark.read.parquet(f"{target}/profile")
         return CatalogModel(self.bronze, self.spec, facts=facts, profile=profile)

@@ -52,7 +52,7 @@ def bronze_to_silver(
     prepared = prepare_bronze(bronze, spec)
     if audit is not None:
         audit.update(dedup_audit(flat_before_dedup(prepared, spec)).first().asDict())
-    model = CatalogModel(prepared, spec).materialize(f"{base.rstrip('/')}/_work/catalog_facts")
+    model = CatalogModel(prepared, spec).materialize(f"{base.rstrip('/')}/_work/catalog_model", profile=False)
     tables = {
         "dim_items": model.dim_items,
         "dim_genre": model.dim("genre"),
