@@ -72,6 +72,7 @@ def test_stop_rules(spark):
     import datetime as dt
 
     t = dt.datetime(2026, 1, 1)
+    # Page bodies made up for the test, including an error page and a deliberately truncated body.
     rows = [
         # run 1: page 2 failed then succeeded, page 3 empty, page 4 full (ignored)
         (1, 1, 1, t, 200, _body(1, 2)),
