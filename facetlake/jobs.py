@@ -127,9 +127,10 @@ def drop_listed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_list_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    from facetlake.operators.clean import with_list_names
+    from facetlake.operators.clean import spread, with_list_names
 
-    return with_list_names(_bronze(spark, data_dir)).select("id", "genre_names", "platform_names", "store_names")
+    b = spread(_bronze(spark, data_dir).select("id", "genres", "platforms", "stores"))
+    return with_list_names(b).select("id", "genre_names", "platform_names", "store_names")
 
 
 def json_field(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,8 +169,11 @@ def remap_values(spark: SparkSession, data_dir: str) -> DataFrame:
     from facetlake.operators.clean import with_list_names
     from facetlake.spec import CATALOG
 
+    from facetlake.operators.clean import spread
+
     aliases = CATALOG.facet("platform").aliases
-    b = with_list_names(_bronze(spark, data_dir)).where(F.col("platform_names").isNotNull())
+    b = spread(_bronze(spark, data_dir).select("id", "genres", "platforms", "stores"))
+    b = with_list_names(b).where(F.col("platform_names").isNotNull())
     return b.select("id", F.transform("platform_names", lambda n: remap_exact(n, aliases)).alias("platform_names"))
 
 
@@ -180,9 +184,9 @@ def fill_default(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explode_facets(spark: SparkSession, data_dir: str) -> DataFrame:
-    from facetlake.operators.clean import explode_facets as explode, with_list_names
+    from facetlake.operators.clean import explode_facets as explode, spread, with_list_names
 
-    flat = explode(with_list_names(_bronze(spark, data_dir)))
+    flat = explode(with_list_names(spread(_bronze(spark, data_dir).select("id", "genres", "platforms", "stores"))))
     return flat.select("id", "genre_name", "platform_name", "store_name")
 
 

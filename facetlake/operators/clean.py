@@ -26,6 +26,19 @@ from facetlake.spec import CATALOG, CatalogSpec
 
 FLAT_KEY = ("id", "genre_name", "platform_name", "store_name")
 
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer tasks than the cluster has cores.
+
+    Parsing JSON is CPU-bound; a small bronze file can arrive as one or two splits and would
+    otherwise be parsed by one or two cores.  Large inputs already have enough splits and are
+    left as they are, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
 # Order in which the cleaned values of two copies of an item are compared, after the source
 # update time, to decide which copy survives.  The item tables use the same order.
 PREFERENCE = (
@@ -141,7 +154,7 @@ def flat_before_dedup(bronze: DataFrame, spec: CatalogSpec = CATALOG) -> DataFra
         df = bronze.withColumn("_fresh", F.col(spec.freshness))
     else:
         df = bronze.withColumn("_fresh", F.lit(None).cast("string"))
-    df = drop_listed_columns(df, spec.unused_columns)
+    df = spread(drop_listed_columns(df, spec.unused_columns))
     df = explode_facets(with_list_names(df, spec), spec)
     df = df.withColumn("esrb_name", maturity_raw(spec)).drop(
         *[f.source_column for f in spec.facets], spec.maturity_source

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from facetlake.functions import blank_to_null, nan_to_null, parse_date_strict
 from facetlake.operators.clean import (
     PREFERENCE,
+    spread,
     clean_facet_value,
     eligible,
     maturity_clean,
@@ -51,19 +52,6 @@ def _facet_kind(spec: CatalogSpec, facet: str) -> int:
     return 1 + [f.name for f in spec.facets].index(facet)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer tasks than the cluster has cores.
-
-    Parsing JSON is CPU-bound; a small bronze file can arrive as one or two splits and would
-    otherwise be parsed by one or two cores.  Large inputs already have enough splits and are
-    left as they are, so this never adds a shuffle at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def with_missing_columns(bronze: DataFrame, spec: CatalogSpec = CATALOG) -> DataFrame:
     """Adds, as nulls, the columns the model reads but the table lacks.
 

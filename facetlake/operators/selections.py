@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 
 from facetlake.functions import escape_like
 from facetlake.operators import panels
-from facetlake.operators.model import CatalogModel, spread
+from facetlake.operators.clean import spread
+from facetlake.operators.model import CatalogModel
 from facetlake.session import stash
 from facetlake.spec import FILTERS
 
