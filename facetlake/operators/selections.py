@@ -67,14 +67,17 @@ def _value_index(profile: DataFrame, f: str) -> DataFrame:
     return profile.select(value.alias("value"), "item_id")
 
 
-def _pick_matches(picks: DataFrame, vocabulary: DataFrame, key: str) -> DataFrame:
-    """(key, value, n) for every distinct pick and each vocabulary value it matches."""
-    pick = _decode(F.col(key))
+def _pick_matches(picks: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """(filter, key, value, n) for every distinct pick and each vocabulary value it matches."""
+    pick = _decode(F.col("key"))
     wild = pick.contains("%") | pick.contains("_")
-    exact = picks.where(pick.isNotNull() & ~wild).select(key, pick.alias("value"))
-    exact_hits = exact.join(vocabulary, "value").select(key, "value", "n")
-    pattern = picks.where(pick.isNotNull() & wild).select(key, escape_like(pick).alias("_pattern"))
-    wild_hits = pattern.join(vocabulary, F.expr("value LIKE _pattern")).select(key, "value", "n")
+    exact = picks.where(pick.isNotNull() & ~wild).select("filter", "key", pick.alias("value"))
+    exact_hits = exact.join(vocabulary, ["filter", "value"]).select("filter", "key", "value", "n")
+    pattern = picks.where(pick.isNotNull() & wild).select(
+        F.col("filter").alias("_f"), "key", escape_like(pick).alias("_pattern")
+    )
+    cond = (F.col("_f") == F.col("filter")) & F.expr("value LIKE _pattern")
+    wild_hits = pattern.join(vocabulary, cond).select("filter", "key", "value", "n")
     return exact_hits.unionByName(wild_hits)
 
 
@@ -91,15 +94,25 @@ def plan_states(model: CatalogModel, selections: DataFrame, filters: tuple[str,
     profile = spread(model.profile)
     sel = distinct_selections(selections)
     states = sel.select(*keys).distinct()
-    matched = {}
+    # All filters at once: one vocabulary aggregation, one match step, one small table.
+    vocabulary = None
     for f in filters:
-        index = _value_index(profile, f)
-        vocabulary = index.groupBy("value").agg(F.count(F.lit(1)).alias("n"))
-        m = _pick_matches(states.select(key_column(f)).distinct(), vocabulary, key_column(f))
-        matched[f] = m.groupBy(key_column(f)).agg(F.collect_set("value").alias(f"_vals_{f}"), F.sum("n").alias(f"_n_{f}"))
+        part = _value_index(profile, f).select(F.lit(f).alias("filter"), "value")
+        vocabulary = part if vocabulary is None else vocabulary.unionByName(part)
+    vocabulary = vocabulary.groupBy("filter", "value").agg(F.count(F.lit(1)).alias("n"))
+    picks = states.select(
+        F.explode(F.array(*[F.struct(F.lit(f).alias("filter"), F.col(key_column(f)).alias("key")) for f in filters]))
+    ).select("col.*").distinct()
+    matches = _pick_matches(picks, vocabulary)
+    matched = stash(
+        matches.groupBy("filter", "key").agg(F.collect_set("value").alias("vals"), F.sum("n").alias("n")), "pick-matches"
+    )
     sized = states
     for f in filters:
-        sized = sized.join(matched[f], key_column(f), "left")
+        mf = matched.where(F.col("filter") == f).select(
+            F.col("key").alias(key_column(f)), F.col("vals").alias(f"_vals_{f}"), F.col("n").alias(f"_n_{f}")
+        )
+        sized = sized.join(mf, key_column(f), "left")
     sized = sized.withColumns({f"_n_{f}": F.coalesce(F.col(f"_n_{f}"), F.lit(0)) for f in filters})
     sized = stash(sized.withColumn("state_id", F.monotonically_increasing_id()), "states")
     assignment = sel.join(sized.select("state_id", *keys), keys).select("selection_id", "state_id")
