@@ -141,6 +141,7 @@ class CatalogModel:
         self.bronze = bronze
         self._facts = facts
         self._profile = profile
+        self._dims: dict[str, DataFrame] = {}
 
     @property
     def spark(self):
@@ -209,14 +210,16 @@ class CatalogModel:
 
         The names are reduced to the distinct vocabulary in parallel and numbered by range
         partitions (see ``facetlake.operators.numbering``), so no task holds the whole
-        vocabulary.
+        vocabulary.  The numbering is kept, so a dimension and its bridge always agree.
         """
         from facetlake.operators.numbering import number_rows
 
-        fs = self.spec.facet(facet)
-        names = self.links(facet).select(fs.value_column).distinct()
-        numbered = number_rows(names, [F.col(fs.value_column).asc()], name=fs.key_column, label=f"dim-{facet}")
-        return numbered.select(fs.key_column, fs.value_column)
+        if facet not in self._dims:
+            fs = self.spec.facet(facet)
+            names = self.links(facet).select(fs.value_column).distinct()
+            numbered = number_rows(names, [F.col(fs.value_column).asc()], name=fs.key_column, label=f"dim-{facet}")
+            self._dims[facet] = numbered.select(fs.key_column, fs.value_column)
+        return self._dims[facet]
 
     def bridge(self, facet: str) -> DataFrame:
         """Distinct (item_id, <facet>_id) pairs."""
