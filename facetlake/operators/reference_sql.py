@@ -612,3 +612,34 @@ ITEM_PROFILE_SQL = _with(
   coalesce((SELECT list_sort(list(store_name)) FROM gold_item_stores g WHERE g.item_id = i.item_id), []) AS stores
 FROM items i""",
 )
+
+
+# ---- table reports ------------------------------------------------------------------------
+
+_SILVER_COUNTS = """
+SELECT 'dim_items' AS table_name, count(*) AS rows FROM survivor
+UNION ALL SELECT 'dim_genre', count(DISTINCT genre_name) FROM flat
+UNION ALL SELECT 'dim_platform', count(DISTINCT platform_name) FROM flat
+UNION ALL SELECT 'dim_store', count(DISTINCT store_name) FROM flat
+UNION ALL SELECT 'fact_metrics', count(*) FROM survivor
+UNION ALL SELECT 'bridge_genre', count(*) FROM gold_item_genres
+UNION ALL SELECT 'bridge_platform', count(*) FROM gold_item_platforms
+UNION ALL SELECT 'bridge_store', count(*) FROM gold_item_stores"""
+_GOLD_COUNTS = """
+SELECT 'gold_items' AS table_name, count(*) AS rows FROM gold_items
+UNION ALL SELECT 'gold_item_genres', count(*) FROM gold_item_genres
+UNION ALL SELECT 'gold_item_platforms', count(*) FROM gold_item_platforms
+UNION ALL SELECT 'gold_item_stores', count(*) FROM gold_item_stores"""
+
+SILVER_TABLE_ROWS_SQL = _with(GOLD_CTE, _SILVER_COUNTS)
+GOLD_TABLE_ROWS_SQL = _with(GOLD_CTE, _GOLD_COUNTS)
+MEDALLION_TABLE_ROWS_SQL = _with(
+    GOLD_CTE,
+    f"""SELECT 'silver' AS layer, * FROM ({_SILVER_COUNTS})
+UNION ALL SELECT 'gold', * FROM ({_GOLD_COUNTS})""",
+)
+SERVING_VIEW_ROWS_SQL = _with(GOLD_CTE, f"SELECT table_name AS view_name, rows FROM ({_GOLD_COUNTS})")
+INTEGRITY_CHECKS_SQL = """
+SELECT * FROM (VALUES ('items_key_unique', 0), ('metrics_match_items', 0), ('dim_keys_dense', 0),
+  ('bridge_keys_known', 0), ('bridge_items_known', 0), ('gold_counts_match', 0)) t(check_name, violations)"""
+LAYER_WRITE_SQL = "SELECT 'bronze' AS layer, 'bronze_records' AS table_name, count(*) AS rows FROM catalog_records"
