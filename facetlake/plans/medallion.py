@@ -63,7 +63,7 @@ def bronze_to_silver(
         "bridge_platform": model.bridge("platform"),
         "bridge_store": model.bridge("store"),
     }
-    reports = [layer_write(tables[name], base, "silver", name) for name in SILVER_TABLES]
+    reports = [layer_write(tables[name], base, "silver", name, report_bytes=False) for name in SILVER_TABLES]
     return _union(reports).select("table_name", "rows")
 
 
@@ -87,7 +87,7 @@ def silver_to_gold(spark: SparkSession, base: str) -> DataFrame:
         tables[f"gold_item_{facet}s"] = silver[f"bridge_{facet}"].join(
             silver[f"dim_{facet}"], f"{facet}_id", "inner"
         ).select("item_id", f"{facet}_name")
-    reports = [layer_write(tables[name], base, "gold", name) for name in GOLD_TABLES]
+    reports = [layer_write(tables[name], base, "gold", name, report_bytes=False) for name in GOLD_TABLES]
     return _union(reports).select("table_name", "rows")
 
 

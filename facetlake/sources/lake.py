@@ -26,10 +26,18 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return int(row["n"] or 0)
 
 
-def layer_write(df: DataFrame, base: str, layer: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
+def layer_write(
+    df: DataFrame,
+    base: str,
+    layer: str,
+    name: str,
+    partition_by: list[str] | None = None,
+    report_bytes: bool = True,
+) -> DataFrame:
     """Replaces table ``name`` in ``layer``; returns one row of layer, table_name, rows, bytes.
 
-    An unknown layer is refused before anything is written.
+    An unknown layer is refused before anything is written.  The stored size needs a listing
+    of the written files; callers that only report rows skip it (bytes is then null).
     """
     target = layer_path(base, layer, name)
     obs = Observation(f"write-{layer}-{name}")
@@ -38,7 +46,7 @@ def layer_write(df: DataFrame, base: str, layer: str, name: str, partition_by: l
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
     rows = int(obs.get["rows"])
-    size = stored_bytes(df.sparkSession, target)
+    size = stored_bytes(df.sparkSession, target) if report_bytes else None
     return df.sparkSession.createDataFrame(
         [(layer, name, rows, size)], "layer string, table_name string, rows bigint, bytes bigint"
     )
