@@ -572,31 +572,43 @@ def medallion_refresh(spark: SparkSession, data_dir: str, base: str | None = Non
     return run(catalog_records(spark, data_dir), _lake(spark, base))
 
 
-def export_gold_tables(spark: SparkSession, data_dir: str, serving: str | None = None) -> DataFrame:
+_LAKES: dict[tuple, str] = {}
+
+
+def refreshed_lake(spark: SparkSession, data_dir: str) -> str:
+    """A lake holding a medallion refresh of the folder's bronze records, made once per version.
+
+    Exporting, serving and checking the gold tables all start from a refresh; they share one
+    while the bronze files are unchanged.
+    """
     from facetlake.plans.medallion import medallion_refresh as run
+
+    path = table_path(data_dir, "catalog_records")
+    key = (spark.sparkContext.applicationId, path, _listing_signature(spark, path))
+    if key not in _LAKES:
+        lake = _lake(spark, None)
+        run(catalog_records(spark, data_dir), lake).collect()
+        _LAKES[key] = lake
+    return _LAKES[key]
+
+
+def export_gold_tables(spark: SparkSession, data_dir: str, serving: str | None = None) -> DataFrame:
     from facetlake.session import scratch_path
     from facetlake.sources.lake import export_tables
 
-    lake = _lake(spark, None)
-    run(catalog_records(spark, data_dir), lake).collect()
-    return export_tables(spark, lake, serving or scratch_path(spark, "serving"))
+    return export_tables(spark, refreshed_lake(spark, data_dir), serving or scratch_path(spark, "serving"))
 
 
 def serving_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    from facetlake.plans.medallion import medallion_refresh as run
     from facetlake.sources.lake import serving_views as register
 
-    lake = _lake(spark, None)
-    run(catalog_records(spark, data_dir), lake).collect()
-    return register(spark, lake)
+    return register(spark, refreshed_lake(spark, data_dir))
 
 
 def silver_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    from facetlake.plans.medallion import integrity_report, medallion_refresh as run
+    from facetlake.plans.medallion import integrity_report
 
-    lake = _lake(spark, None)
-    run(catalog_records(spark, data_dir), lake).collect()
-    return integrity_report(spark, lake)
+    return integrity_report(spark, refreshed_lake(spark, data_dir))
 
 
 # ---- streams --------------------------------------------------------------------------------
