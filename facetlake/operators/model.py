@@ -142,6 +142,8 @@ class CatalogModel:
         self._facts = facts
         self._profile = profile
         self._dims: dict[str, DataFrame] = {}
+        # Written once by the selection batch (see facetlake.operators.selections).
+        self._filter_vocabulary: DataFrame | None = None
 
     @property
     def spark(self):

@@ -67,6 +67,22 @@ def _value_index(profile: DataFrame, f: str) -> DataFrame:
     return profile.select(value.alias("value"), "item_id")
 
 
+def filter_vocabulary(model: CatalogModel) -> DataFrame:
+    """(filter, value, n): every value each filter can match and how many items carry it.
+
+    It depends on the model alone, so it is written once per model and kept on it.
+    """
+    cached = model._filter_vocabulary
+    if cached is None:
+        vocabulary = None
+        for f in FILTERS:
+            part = _value_index(model.profile, f).select(F.lit(f).alias("filter"), "value")
+            vocabulary = part if vocabulary is None else vocabulary.unionByName(part)
+        cached = stash(vocabulary.groupBy("filter", "value").agg(F.count(F.lit(1)).alias("n")), "vocabulary")
+        model._filter_vocabulary = cached
+    return cached
+
+
 def _pick_matches(picks: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """(filter, key, value, n) for every distinct pick and each vocabulary value it matches."""
     pick = _decode(F.col("key"))
@@ -94,12 +110,8 @@ def plan_states(model: CatalogModel, selections: DataFrame, filters: tuple[str,
     profile = spread(model.profile)
     sel = distinct_selections(selections)
     states = sel.select(*keys).distinct()
-    # All filters at once: one vocabulary aggregation, one match step, one small table.
-    vocabulary = None
-    for f in filters:
-        part = _value_index(profile, f).select(F.lit(f).alias("filter"), "value")
-        vocabulary = part if vocabulary is None else vocabulary.unionByName(part)
-    vocabulary = vocabulary.groupBy("filter", "value").agg(F.count(F.lit(1)).alias("n"))
+    # All filters at once: one vocabulary, one match step, one small table.
+    vocabulary = filter_vocabulary(model).where(F.col("filter").isin(*filters))
     picks = states.select(
         F.explode(F.array(*[F.struct(F.lit(f).alias("filter"), F.col(key_column(f)).alias("key")) for f in filters]))
     ).select("col.*").distinct()
