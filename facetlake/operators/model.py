@@ -214,14 +214,20 @@ class CatalogModel:
         partitions (see ``facetlake.operators.numbering``), so no task holds the whole
         vocabulary.  The numbering is kept, so a dimension and its bridge always agree.
         """
+        fs = self.spec.facet(facet)
+        numbered = self._numbered_vocabularies().where(F.col("kind") == _facet_kind(self.spec, facet))
+        return numbered.select(F.col("id").alias(fs.key_column), F.col("value").alias(fs.value_column))
+
+    def _numbered_vocabularies(self) -> DataFrame:
+        """(kind, value, id) for every facet's distinct values, numbered per facet in one pass."""
         from facetlake.operators.numbering import number_rows
 
-        if facet not in self._dims:
-            fs = self.spec.facet(facet)
-            names = self.links(facet).select(fs.value_column).distinct()
-            numbered = number_rows(names, [F.col(fs.value_column).asc()], name=fs.key_column, label=f"dim-{facet}")
-            self._dims[facet] = numbered.select(fs.key_column, fs.value_column)
-        return self._dims[facet]
+        if "all" not in self._dims:
+            links = self.facts.where(F.col("kind") != ITEM_KIND).select("kind", "value").distinct()
+            self._dims["all"] = number_rows(
+                links, [F.col("value").asc()], group=["kind"], name="id", label="dimensions"
+            )
+        return self._dims["all"]
 
     def bridge(self, facet: str) -> DataFrame:
         """Distinct (item_id, <facet>_id) pairs."""
