@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from facetlake.llm.language import identify_language, learn_languages
 from facetlake.llm.repeated_passages import remove_repeated_passages
 from facetlake.llm.simhash import simhash_groups
+from facetlake.llm.token_counts import count_tokens
+from facetlake.llm.toxicity import learn_toxicity, score_toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,3 +28,31 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint over 3-word shingles and its group at 3 differing bits or fewer."""
     groups = simhash_groups(_table(spark, data_dir, "documents"), shingle_words=3, max_bits=3)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def token_counts(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Tokens of every document, and how much of it fits a context of 1,024 tokens."""
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counts = count_tokens(_table(spark, data_dir, "documents"), vocabulary, budget=1024)
+    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"), "fitting_chars")
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, learned from two thirds of the labelled ones."""
+    docs = _table(spark, data_dir, "documents")
+    learned = learn_languages(docs.where(_fold(3) != 1))
+    found = identify_language(docs, learned)
+    return found.select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score", "narrow")
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, learned from four fifths of the labelled ones."""
+    docs = _table(spark, data_dir, "documents")
+    labels = _table(spark, data_dir, "labels").select("doc_id", "toxic")
+    model = learn_toxicity(docs.select("doc_id", "text").join(labels.where(_fold(5) != 0), "doc_id"))
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
