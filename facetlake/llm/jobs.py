@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetlake.llm.language import identify_language, learn_languages
+from facetlake.llm.pivot_index import near_vectors
 from facetlake.llm.repeated_passages import remove_repeated_passages
 from facetlake.llm.simhash import simhash_groups
 from facetlake.llm.token_counts import count_tokens
@@ -56,3 +57,8 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = learn_toxicity(docs.select("doc_id", "text").join(labels.where(_fold(5) != 0), "doc_id"))
     scored = score_toxicity(docs, model)
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of embeddings at a cosine of 0.9 or more."""
+    return near_vectors(_table(spark, data_dir, "embeddings"), least_cosine=0.9)
