@@ -11,6 +11,7 @@ from facetlake.llm.chat import fold_events, format_chats, read_loss, read_turns
 from facetlake.llm.decontaminate import benchmark_leaks
 from facetlake.llm.language import identify_language, learn_languages
 from facetlake.llm.mixture import mix_sources
+from facetlake.llm.personal_data import KINDS, find_personal_data, fit_secrets
 from facetlake.llm.pivot_index import near_vectors
 from facetlake.llm.repeated_passages import remove_repeated_passages
 from facetlake.llm.simhash import simhash_groups
@@ -58,8 +59,9 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     labels = _table(spark, data_dir, "labels").select("doc_id", "toxic")
     model = learn_toxicity(docs.select("doc_id", "text").join(labels.where(_fold(5) != 0), "doc_id"))
-    scored = score_toxicity(docs, model)
-    return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    scored = score_toxicity(docs.select("doc_id", "text"), model)
+    predicted = (F.col("toxicity") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), F.col("toxicity").alias("score"), predicted)
 
 
 def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,3 +102,19 @@ def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("loss", 256).alias("loss_sha256"),
         "formatted_chars",
     )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and positions of the personal data in every document."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = find_personal_data(docs, fit_secrets(docs)).select("doc_id", "personal")
+    base = F.filter("personal", lambda s: s["kind"] < KINDS.index("secret"))
+
+    def listed(spans: Column) -> Column:
+        names = F.array(*map(F.lit, KINDS))
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("personal", lambda s: s["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, KINDS[:4]), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("personal")).alias("spans"))

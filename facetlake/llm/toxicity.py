@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from facetlake.llm.words import contains, mix
 
@@ -188,10 +189,12 @@ def learn_toxicity(labelled: DataFrame) -> ToxicWords | None:
 
 
 def score_toxicity(docs: DataFrame, model: ToxicWords | None) -> DataFrame:
-    """(doc_id, score) of every whole text: the probability that it is toxic.
+    """``docs`` with a column ``toxicity``: the probability that the whole ``text`` is toxic.
 
-    Texts that are null or have no words score 0, as do all texts without a model.
+    Texts that are null or have no words score 0, as do all texts without a model. A column that is called
+    ``toxicity`` already is replaced.
     """
+    docs = docs.drop("toxicity")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, float] = {}
@@ -205,6 +208,6 @@ def score_toxicity(docs: DataFrame, model: ToxicWords | None) -> DataFrame:
                 known.update(zip(new, model.scores(new).tolist(), strict=True))
                 worst[low : low + 256] = [max(map(known.__getitem__, bag), default=-np.inf) for bag in bags]
             scores = model.probability(worst) if model else np.zeros(batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(np.where(np.isinf(worst), 0.0, scores))], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.where(np.isinf(worst), 0.0, scores))], [*batch.schema.names, "toxicity"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, score double")
+    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField("toxicity", DoubleType())]))
