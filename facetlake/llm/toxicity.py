@@ -83,13 +83,10 @@ class ToxicWords:
     middle: float
 
     def scores(self, words: list[str]) -> np.ndarray:
-        return self.score_parts(len(words), *subsequences(words))
-
-    def score_parts(self, n: int, at: np.ndarray, keys: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Scores of ``n`` words from their subsequences."""
+        at, keys, weights = subsequences(words)
         known = np.flatnonzero(contains(self.keys, keys))
         found = self.weights[np.searchsorted(self.keys, keys[known])] if len(known) else np.zeros(0)
-        return np.bincount(at[known], weights[known] * found, n) + self.bias
+        return np.bincount(at[known], weights[known] * found, len(words)) + self.bias
 
     def probability(self, worst: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(np.clip(-self.slope * (worst - self.middle), -60, 60)))
@@ -140,7 +137,6 @@ def fit_toxic_words(texts: list[str], toxic: list[int]) -> ToxicWords | None:
     clean = sorted(seen, key=lambda w: (crc32(w.encode()), w))
     negatives = clean[:NEGATIVES]
     every = sorted({*typical, *seen})
-    parts = subsequences(every)
     for _ in range(ROUNDS):
         positives = [w for w, _ in guilty.most_common(NEGATIVES) if guilt.get(w, 0) > 0 and w not in seen]
         half = LANDMARKS // 2
@@ -158,7 +154,7 @@ def fit_toxic_words(texts: list[str], toxic: list[int]) -> ToxicWords | None:
         counts = np.array([np.sqrt(guilty[w]) for w in positives])
         w = _svm(x, y, np.concatenate([10 * counts / counts.mean(), np.full(len(negatives), 10.0)]))
         model = ToxicWords(keys, table @ (root @ w[:-1]), float(w[-1]), 1.0, 0.0)
-        scored = dict(zip(every, model.score_parts(len(every), *parts), strict=True))
+        scored = dict(zip(every, np.concatenate([model.scores(every[i : i + 20_000]) for i in range(0, len(every), 20_000)]), strict=True))
         guilty = Counter(max(bag, key=lambda w: (scored[w], w)) for bag, bad in zip(bags, labels, strict=True) if bad and bag)
         worst = sorted(seen, key=lambda w: (-scored[w], w))[: NEGATIVES // 8]
         negatives = list(dict.fromkeys([*negatives, *worst]))
