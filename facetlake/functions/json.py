@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 
 def _variant(col: Column | str) -> Column:
+    """The one JSON value that the whole text is; in brackets, trailing text no longer parses."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.try_parse_json(c)
+    values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), c, F.lit("]"))), "$", "array<variant>")
+    return F.when(F.size(values) == 1, F.get(values, 0))
 
 
 def _json_path(path: tuple[str, ...] | str) -> str:
@@ -35,7 +37,7 @@ def json_list_names(col: Column | str, path: tuple[str, ...] | str) -> Column:
 def json_field(col: Column | str, path: tuple[str, ...] | str) -> Column:
     """Text of the member at ``path`` of a JSON object; null for invalid JSON or non-objects."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.get_json_object(c, _json_path(path))
+    return F.when(is_json_object(c), F.get_json_object(c, _json_path(path)))
 
 
 def is_json_array(col: Column | str) -> Column:

@@ -9,6 +9,8 @@ live in ``facetlake.operators``.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from facetlake.operators import panels
@@ -76,7 +78,8 @@ def land_pages_to_bronze(spark: SparkSession, data_dir: str, target: str | None
     from facetlake.sources import pages as P
 
     target = target or scratch_path(spark, "bronze")
-    P.write_bronze(_pages(spark, data_dir), target)
+    rows = P.write_bronze(_pages(spark, data_dir), target)
+    logging.getLogger(__name__).info("%d records landed at %s", rows, target)
     return spark.read.parquet(target)
 
 
@@ -127,9 +130,9 @@ def drop_listed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_list_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    from facetlake.operators.clean import spread, with_list_names
+    from facetlake.operators.clean import with_list_names
 
-    b = spread(_bronze(spark, data_dir).select("id", "genres", "platforms", "stores"))
+    b = _bronze(spark, data_dir).select("id", "genres", "platforms", "stores")
     return with_list_names(b).select("id", "genre_names", "platform_names", "store_names")
 
 
@@ -169,10 +172,9 @@ def remap_values(spark: SparkSession, data_dir: str) -> DataFrame:
     from facetlake.operators.clean import with_list_names
     from facetlake.spec import CATALOG
 
-    from facetlake.operators.clean import spread
 
     aliases = CATALOG.facet("platform").aliases
-    b = spread(_bronze(spark, data_dir).select("id", "genres", "platforms", "stores"))
+    b = _bronze(spark, data_dir).select("id", "genres", "platforms", "stores")
     b = with_list_names(b).where(F.col("platform_names").isNotNull())
     return b.select("id", F.transform("platform_names", lambda n: remap_exact(n, aliases)).alias("platform_names"))
 
@@ -184,9 +186,9 @@ def fill_default(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explode_facets(spark: SparkSession, data_dir: str) -> DataFrame:
-    from facetlake.operators.clean import explode_facets as explode, spread, with_list_names
+    from facetlake.operators.clean import explode_facets as explode, with_list_names
 
-    flat = explode(with_list_names(spread(_bronze(spark, data_dir).select("id", "genres", "platforms", "stores"))))
+    flat = explode(with_list_names(_bronze(spark, data_dir).select("id", "genres", "platforms", "stores")))
     return flat.select("id", "genre_name", "platform_name", "store_name")
 
 

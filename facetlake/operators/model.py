@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from facetlake.functions import blank_to_null, nan_to_null, parse_date_strict
 from facetlake.operators.clean import (
     PREFERENCE,
-    spread,
     clean_facet_value,
     eligible,
     maturity_clean,
@@ -85,7 +84,7 @@ def build_facts(bronze: DataFrame, spec: CatalogSpec = CATALOG) -> DataFrame:
     bronze = with_missing_columns(bronze, spec)
     needed = [spec.key, *spec.attributes, *spec.measures, spec.maturity_source]
     needed += [f.source_column for f in spec.facets]
-    base = spread(bronze.select(*needed, F.col(spec.freshness).alias("_fresh")))
+    base = bronze.select(*needed, F.col(spec.freshness).alias("_fresh"))
     parsed = with_list_names(base, spec).where(eligible(spec))
 
     cleaned = {

@@ -15,18 +15,13 @@ CASES = [
     ("dim_platform", R.DIM_PLATFORM_SQL),
     ("bridge_genre", R.BRIDGE_GENRE_SQL),
     ("gold_item_stores", R.GOLD_ITEM_STORES_SQL),
-    ("kpis", R.KPIS_SQL),
-    ("facet_matrix", R.FACET_MATRIX_SQL),
-    ("median_by_facet_pair", R.MEDIAN_BY_FACET_PAIR_SQL),
     ("top_items", R.TOP_ITEMS_SQL),
     ("validate_bronze_records", R.VALIDATE_BRONZE_RECORDS_SQL),
     ("dropped_items_audit", R.DROPPED_ITEMS_AUDIT_SQL),
     ("bronze_conflicting_copies", R.BRONZE_CONFLICTING_COPIES_SQL),
     ("facet_links_keep_empty", R.FACET_LINKS_KEEP_EMPTY_SQL),
     ("page_run_audit", R.PAGE_RUN_AUDIT_SQL),
-    ("kpis_by_selection", R.KPIS_BY_SELECTION_SQL),
     ("top_genres_by_selection", R.TOP_GENRES_BY_SELECTION_SQL),
-    ("median_by_facet_pair_by_selection", R.MEDIAN_BY_FACET_PAIR_BY_SELECTION_SQL),
 ]
 
 

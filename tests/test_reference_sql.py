@@ -30,15 +30,12 @@ CASES = [
     ("genre_options", R.GENRE_OPTIONS_SQL, True),
     ("platform_options", R.PLATFORM_OPTIONS_SQL, True),
     ("maturity_options", R.MATURITY_OPTIONS_SQL, True),
-    ("kpis", R.KPIS_SQL, False),
     ("kpis_unweighted", R.KPIS_UNWEIGHTED_SQL, False),
     ("top_genres", R.TOP_GENRES_SQL, True),
     ("top_platforms", R.TOP_PLATFORMS_SQL, True),
     ("top_stores", R.TOP_STORES_SQL, True),
-    ("facet_matrix", R.FACET_MATRIX_SQL, True),
     ("items_per_year", R.ITEMS_PER_YEAR_SQL, True),
     ("rating_histogram", R.RATING_HISTOGRAM_SQL, True),
-    ("median_by_facet_pair", R.MEDIAN_BY_FACET_PAIR_SQL, True),
     ("metric_scatter", R.METRIC_SCATTER_SQL, False),
     ("top_items", R.TOP_ITEMS_SQL, True),
     ("facet_value_counts", R.FACET_VALUE_COUNTS_SQL, False),

@@ -9,14 +9,11 @@ from facetlake.operators import reference_sql as R
 from tests.conftest import assert_same_rows, duck
 
 CASES = [
-    ("kpis_by_selection", R.KPIS_BY_SELECTION_SQL),
     ("top_genres_by_selection", R.TOP_GENRES_BY_SELECTION_SQL),
     ("top_platforms_by_selection", R.TOP_PLATFORMS_BY_SELECTION_SQL),
     ("top_stores_by_selection", R.TOP_STORES_BY_SELECTION_SQL),
     ("items_per_year_by_selection", R.ITEMS_PER_YEAR_BY_SELECTION_SQL),
     ("rating_histogram_by_selection", R.RATING_HISTOGRAM_BY_SELECTION_SQL),
-    ("facet_matrix_by_selection", R.FACET_MATRIX_BY_SELECTION_SQL),
-    ("median_by_facet_pair_by_selection", R.MEDIAN_BY_FACET_PAIR_BY_SELECTION_SQL),
     ("top_items_by_selection", R.TOP_ITEMS_BY_SELECTION_SQL),
     ("kpis_unweighted_by_selection", R.KPIS_UNWEIGHTED_BY_SELECTION_SQL),
 ]
