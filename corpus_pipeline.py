@@ -21,8 +21,7 @@ from facetlake.sources.tables import read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents less likely toxic than not, by a model learned from the labelled ones."""
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = learn_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = learn_toxicity(docs, read_table(spark, data_dir, "labels"))
     return score_toxicity(docs, model).where("toxicity < 0.5").select(docs.columns)
 
 

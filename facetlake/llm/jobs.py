@@ -58,7 +58,7 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being toxic, learned from four fifths of the labelled ones."""
     docs = _table(spark, data_dir, "documents")
     labels = _table(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = learn_toxicity(docs.select("doc_id", "text").join(labels.where(_fold(5) != 0), "doc_id"))
+    model = learn_toxicity(docs, labels.where(_fold(5) != 0))
     scored = score_toxicity(docs.select("doc_id", "text"), model)
     predicted = (F.col("toxicity") >= 0.5).cast("int").alias("predicted")
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), F.col("toxicity").alias("score"), predicted)

@@ -170,17 +170,19 @@ def fit_toxic_words(texts: list[str], toxic: list[int]) -> ToxicWords | None:
     return model
 
 
-def learn_toxicity(labelled: DataFrame) -> ToxicWords | None:
-    """Fit on a bounded sample of ``labelled`` (doc_id, text, toxic), the same rows on every run."""
-    sample = [
-        row
+def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicWords | None:
+    """Fit on a bounded sample of ``docs`` (doc_id, text), the same rows on every run.
+
+    ``labels`` has doc_id and toxic. The sample is drawn from it alone, ``SAMPLE_DOCS`` ids of each class, so only
+    the sampled documents' texts leave their tasks.
+    """
+    drawn = [
+        labels.where(F.col("toxic") == label).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCS)
         for label in (0, 1)
-        for row in labelled.where((F.col("toxic") == label) & F.col("text").isNotNull())
-        .select(F.substring("text", 1, SAMPLE_CHARS).alias("text"), "toxic", F.xxhash64("doc_id").alias("at"), "doc_id")
-        .orderBy("at", "doc_id")
-        .limit(SAMPLE_DOCS)
-        .collect()
     ]
+    chosen = F.broadcast(drawn[0].unionByName(drawn[1]))  # two classes of SAMPLE_DOCS rows at most
+    texts = docs.where("text is not null").select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+    sample = sorted(texts.join(chosen, "doc_id").collect(), key=lambda r: (r["toxic"], r["doc_id"], r["text"]))
     return fit_toxic_words([r["text"] for r in sample], [r["toxic"] for r in sample])
 
 
