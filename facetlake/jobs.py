@@ -169,13 +169,13 @@ def remap_values(spark: SparkSession, data_dir: str) -> DataFrame:
     from pyspark.sql import functions as F
 
     from facetlake.functions import remap_exact
-    from facetlake.operators.clean import with_list_names
+    from facetlake.functions import json_list_names as list_names
     from facetlake.spec import CATALOG
 
-
-    aliases = CATALOG.facet("platform").aliases
-    b = _bronze(spark, data_dir).select("id", "genres", "platforms", "stores")
-    b = with_list_names(b).where(F.col("platform_names").isNotNull())
+    platform = CATALOG.facet("platform")
+    aliases = platform.aliases
+    b = _bronze(spark, data_dir).select("id", list_names(platform.source_column, platform.path).alias("platform_names"))
+    b = b.where(F.col("platform_names").isNotNull())
     return b.select("id", F.transform("platform_names", lambda n: remap_exact(n, aliases)).alias("platform_names"))
 
 
@@ -199,15 +199,15 @@ def clean_flat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    from facetlake.operators.clean import FLAT_COLUMNS, dedup_by_key as dedup, flat_before_dedup
+    from facetlake.operators.clean import dedup_by_key as dedup, facet_versions
 
-    return dedup(flat_before_dedup(_bronze(spark, data_dir))).select(*FLAT_COLUMNS)
+    return dedup(facet_versions(_bronze(spark, data_dir)))
 
 
 def dedup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    from facetlake.operators.clean import dedup_audit as audit, flat_before_dedup
+    from facetlake.operators.clean import dedup_audit as audit
 
-    return audit(flat_before_dedup(_bronze(spark, data_dir)))
+    return audit(_bronze(spark, data_dir))
 
 
 # ---- data-quality audits --------------------------------------------------------------------

@@ -9,7 +9,7 @@ and checked separately.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
@@ -121,38 +121,16 @@ def clean_facet_value(col: Column | str, facet) -> Column:
 
 def _clean_scalars(df: DataFrame, spec: CatalogSpec) -> DataFrame:
     """Cleans the item's own columns: text blanks, strict date, NaN ratings, maturity."""
-    exprs = {}
-    for c in ("slug", "name"):
-        if c in df.columns:
-            exprs[c] = blank_to_null(c)
-    exprs["released"] = parse_date_strict("released")
+    exprs = {c: blank_to_null(c) for c in ("slug", "name") if c in df.columns}
+    exprs["esrb_name"] = maturity_clean(maturity_raw(spec), spec)
+    if "released" in df.columns:
+        exprs["released"] = parse_date_strict("released")
     for f in df.schema.fields:
         if f.name in spec.measures and isinstance(f.dataType, (DoubleType, FloatType)):
             exprs[f.name] = nan_to_null(f.name)
     return df.withColumns(exprs)
 
 
-def flat_before_dedup(bronze: DataFrame, spec: CatalogSpec = CATALOG) -> DataFrame:
-    """Steps 1-8 of the flat cleaning: drop, explode, extract, parse, blanks, NaN, alias, default.
-
-    The source update time is carried along (not part of the output) so that deduplication can
-    keep the same copy the item tables keep.
-    """
-    if spec.freshness in bronze.columns:
-        df = bronze.withColumn("_fresh", F.col(spec.freshness))
-    else:
-        df = bronze.withColumn("_fresh", F.lit(None).cast("string"))
-    df = drop_listed_columns(df, spec.unused_columns)
-    df = explode_facets(with_list_names(df, spec), spec)
-    df = df.withColumn("esrb_name", maturity_raw(spec)).drop(
-        *[f.source_column for f in spec.facets], spec.maturity_source
-    )
-    df = _clean_scalars(df, spec)
-    exprs = {f.value_column: clean_facet_value(f.value_column, f) for f in spec.facets}
-    exprs["esrb_name"] = maturity_clean("esrb_name", spec)
-    return df.withColumns(exprs)
-
-
 FLAT_COLUMNS = (
     "id",
     "slug",
@@ -172,35 +150,72 @@ FLAT_COLUMNS = (
 )
 
 
-def dedup_by_key(flat: DataFrame, key: tuple[str, ...] = FLAT_KEY) -> DataFrame:
-    """One row per key (nulls equal).  All columns of a kept row come from one input row.
+def _value_set(facet) -> Column:
+    """The distinct cleaned values of a record's facet list, in order."""
+    return F.array_sort(F.array_distinct(F.transform(facet.names_column, lambda n: clean_facet_value(n, facet))))
 
-    The kept row is the newest copy (then the largest values), the same preference the item
-    tables use, so the item dimension's survivor always appears here.  ``max`` over a struct
-    is a plain declarative aggregate: it combines map-side, so a hot key is reduced before
-    the shuffle.
+
+def facet_versions(bronze: DataFrame, spec: CatalogSpec = CATALOG) -> DataFrame:
+    """One row per item and distinct combination of its three sets of cleaned facet values.
+
+    Copies of an item mostly carry the same lists, so they are folded here, before the lists are
+    multiplied out.  ``attrs`` holds the newest copy's cleaned attributes (then the largest
+    values), ``flat_rows`` the rows that all folded copies have in the flat relation, and
+    ``versions`` how many combinations the item has.
+    """
+    fresh = F.col(spec.freshness) if spec.freshness in bronze.columns else F.lit(None).cast("string")
+    df = _clean_scalars(with_list_names(bronze.withColumn("_fresh", fresh), spec).where(eligible(spec)), spec)
+    names = [f.names_column for f in spec.facets]
+    rows = F.lit(1).cast("bigint")
+    for n in names:
+        rows = rows * F.size(n)
+    sets = [_value_set(f).alias(f.names_column) for f in spec.facets]
+    attrs = F.struct("_fresh", *[c for c in PREFERENCE if c in df.columns])
+    folded = df.select(spec.key, attrs.alias("attrs"), rows.alias("flat_rows"), *sets)
+    folded = folded.groupBy(spec.key, *names).agg(F.max("attrs").alias("attrs"), F.sum("flat_rows").alias("flat_rows"))
+    return folded.withColumn("versions", F.count(F.lit(1)).over(Window.partitionBy(spec.key)))
+
+
+def dedup_by_key(versions: DataFrame, spec: CatalogSpec = CATALOG) -> DataFrame:
+    """The flat relation with one row per item, genre, platform and store (nulls equal).
+
+    ``versions`` is as from ``facet_versions``.  An item with one version has distinct rows as
+    soon as its sets are multiplied out; only the others are compared row by row, where the newest
+    copy wins as in the item tables.  All columns of a row come from one copy.
     """
-    rest = [c for c in flat.columns if c not in key and c != "_fresh"]
-    order = ["_fresh"] + [c for c in PREFERENCE if c in rest]
-    order += [c for c in rest if c not in order]
-    best = F.max(F.struct(*[F.col(c) for c in order])).alias("_best")
-    out = flat.groupBy(*key).agg(best)
-    return out.select(*key, *[F.col(f"_best.{c}").alias(c) for c in rest])
+    single = explode_facets(versions.where("versions = 1"), spec).select(*FLAT_KEY, "attrs")
+    several = explode_facets(versions.where("versions > 1"), spec).groupBy(*FLAT_KEY).agg(F.max("attrs").alias("attrs"))
+    flat = single.unionByName(several)
+    return flat.select(*[c if c in FLAT_KEY else F.col(f"attrs.{c}").alias(c) for c in FLAT_COLUMNS])
 
 
 def clean_flat(bronze: DataFrame, spec: CatalogSpec = CATALOG) -> DataFrame:
     """The whole flat cleaning, deduplicated, with the documented column order."""
-    flat = dedup_by_key(flat_before_dedup(bronze, spec))
-    return flat.select(*FLAT_COLUMNS)
+    return dedup_by_key(facet_versions(bronze, spec), spec)
 
 
-def dedup_audit(flat_before: DataFrame, key: tuple[str, ...] = FLAT_KEY) -> DataFrame:
+def dedup_audit(bronze: DataFrame, spec: CatalogSpec = CATALOG) -> DataFrame:
     """One row: flat rows before and after deduplication, and how many were removed.
 
-    A single aggregation over the per-key counts gives both numbers.
+    Rows before follow from the sizes of the lists, and so do the rows left of an item with one
+    version; only items with several are multiplied out to count what they have in common.
     """
-    per_key = flat_before.groupBy(*key).count()
+    versions = facet_versions(bronze, spec)
+    names = [f.names_column for f in spec.facets]
+    one = F.col("versions") == 1
+    cells = F.lit(1).cast("bigint")
+    for n in names:
+        cells = cells * F.size(n)
+    blank = F.array(F.lit(None).cast("string"))
+    flat = versions.select(
+        spec.key, "flat_rows", F.when(one, cells).otherwise(1).alias("cells"), *[F.when(one, blank).otherwise(F.col(n)).alias(n) for n in names]
+    )
+    first = F.lit(True)
+    for f in spec.facets:
+        flat = flat.select("*", F.posexplode(f.names_column).alias(f"{f.name}_at", f.value_column)).drop(f.names_column)
+        first = first & (F.col(f"{f.name}_at") == 0)
+    per_key = flat.groupBy(*FLAT_KEY).agg(F.max("cells").alias("cells"), F.sum(F.when(first, F.col("flat_rows"))).alias("flat_rows"))
     return per_key.agg(
-        F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("rows_before"),
-        F.count(F.lit(1)).cast("bigint").alias("rows_after"),
+        F.coalesce(F.sum("flat_rows"), F.lit(0)).cast("bigint").alias("rows_before"),
+        F.coalesce(F.sum("cells"), F.lit(0)).cast("bigint").alias("rows_after"),
     ).withColumn("removed", F.col("rows_before") - F.col("rows_after"))

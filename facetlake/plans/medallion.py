@@ -9,10 +9,12 @@ silver tables, as a separate job would.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facetlake.operators.clean import dedup_audit, drop_all_null_columns, drop_listed_columns, flat_before_dedup
+from facetlake.operators.clean import dedup_audit, drop_all_null_columns, drop_listed_columns
 from facetlake.operators.model import CatalogModel
 from facetlake.sources.lake import layer_read, layer_write
 from facetlake.spec import CATALOG, CatalogSpec
@@ -31,12 +33,12 @@ GOLD_TABLES = ("gold_items", "gold_item_genres", "gold_item_platforms", "gold_it
 
 
 def prepare_bronze(bronze: DataFrame, spec: CatalogSpec = CATALOG) -> DataFrame:
-    """Bronze without all-null columns; the unused columns are dropped by the model itself.
+    """Bronze without the unused columns (never scanned) and those that are null in every row.
 
     The source update time, although unused by the tables, is kept for choosing survivors.
     """
     keep = set(spec.unused_columns) - {spec.freshness}
-    return drop_listed_columns(drop_all_null_columns(bronze), sorted(keep))
+    return drop_all_null_columns(drop_listed_columns(bronze, sorted(keep)))
 
 
 def bronze_to_silver(
@@ -44,14 +46,14 @@ def bronze_to_silver(
 ) -> DataFrame:
     """Writes the eight silver tables under ``base``; one row per table with its row count.
 
-    When ``audit`` is a dict it receives the flat deduplication audit (rows before, after and
-    removed).  That count needs the genre x platform x store cross product, which the tables
-    themselves never build, so it is only computed on request.
+    The flat relation's deduplication audit (rows before, after and removed) is logged, and added to
+    ``audit`` if given.
     """
-    spark = bronze.sparkSession
-    prepared = prepare_bronze(bronze, spec)
+    found = dedup_audit(bronze, spec).first().asDict()
+    logging.getLogger(__name__).info("deduplication: %(rows_before)d rows, %(rows_after)d kept, %(removed)d removed", found)
     if audit is not None:
-        audit.update(dedup_audit(flat_before_dedup(prepared, spec)).first().asDict())
+        audit.update(found)
+    prepared = prepare_bronze(bronze, spec)
     model = CatalogModel(prepared, spec).materialize(f"{base.rstrip('/')}/_work/catalog_model", profile=False)
     tables = {
         "dim_items": model.dim_items,

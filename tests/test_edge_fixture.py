@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from facetlake.operators import panels
-from facetlake.operators.clean import clean_flat, dedup_audit, flat_before_dedup
+from facetlake.operators.clean import clean_flat, dedup_audit
 from facetlake.operators.filters import selected_rows
 from facetlake.operators.model import CatalogModel
 from facetlake.spec import FilterState
@@ -63,7 +63,7 @@ def model(bronze):
 
 
 def test_flat_relation_and_items(bronze, model):
-    audit = dedup_audit(flat_before_dedup(bronze)).first()
+    audit = dedup_audit(bronze).first()
     assert (audit["rows_before"], audit["rows_after"], audit["removed"]) == (15, 9, 6)
     assert clean_flat(bronze).count() == 9
     items = {r["item_id"]: r for r in model.dim_items.collect()}
