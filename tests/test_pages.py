@@ -103,3 +103,14 @@ def test_stop_rules(spark):
     assert ids == [1, 2, 3, 5, 7, 9, 10, 10]
     positions = P.paged_records(pages).where(F.col("run_id") == 4).orderBy("page", "position").collect()
     assert [(r["page"], r["position"], r["id"]) for r in positions] == [(1, 0, 9), (2, 0, 10), (2, 1, 10)]
+
+
+def test_nested_text_keeps_characters_as_themselves(spark):
+    import datetime as dt
+
+    # A page made up for the test.
+    body = json.dumps({"results": [{"id": 1, "genres": [{"name": "Rocket \U0001f680 é"}]}]}, ensure_ascii=False)
+    pages = _pages(spark, [(1, 1, 1, dt.datetime(2026, 1, 1), 200, body)])
+    for table in (P.land_pages_to_bronze(pages), P.serialize_nested(P.paged_records(pages))):
+        text = table.first()["genres"]
+        assert "Rocket \U0001f680 é" in text and json.loads(text) == [{"name": "Rocket \U0001f680 é"}]
