@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate
 
 import pyarrow as pa
@@ -116,6 +117,12 @@ class PrefixCounter(dict):
         return total, fits
 
 
+@lru_cache(maxsize=1)
+def _counter(vocabulary: str) -> PrefixCounter:
+    """The worker's counter, kept from task to task with what it remembers."""
+    return PrefixCounter(vocabulary)
+
+
 def count_tokens(docs: DataFrame, vocabulary: str, budget: int = 1024) -> DataFrame:
     """Sizes of every whole text under the vocabulary file (a path that all workers can open).
 
@@ -125,7 +132,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, budget: int = 1024) -> DataFr
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PrefixCounter(vocabulary)
+        counter = _counter(vocabulary)
         for batch in batches:
             sizes, tokens, fitting = [], [], []
             for value in batch["text"]:
