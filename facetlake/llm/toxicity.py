@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from facetlake.llm.words import contains, mix
@@ -170,11 +171,17 @@ def fit_toxic_words(texts: list[str], toxic: list[int]) -> ToxicWords | None:
     return model
 
 
+#: A fitted model as a row, in the order of its fields.
+_MODEL = pa.schema(
+    {"keys": pa.list_(pa.int64()), "weights": pa.list_(pa.float64()), "bias": pa.float64(), "slope": pa.float64(), "middle": pa.float64()}
+)
+
+
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicWords | None:
     """Fit on a bounded sample of ``docs`` (doc_id, text), the same rows on every run.
 
     ``labels`` has doc_id and toxic. The sample is drawn from it alone, ``SAMPLE_DOCS`` ids of each class, so only
-    the sampled documents' texts leave their tasks.
+    the sampled documents' texts leave their tasks. One task fits the model, and the driver gets its weights.
     """
     drawn = [
         labels.where(F.col("toxic") == label).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCS)
@@ -182,8 +189,19 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicWords | None:
     ]
     chosen = F.broadcast(drawn[0].unionByName(drawn[1]))  # two classes of SAMPLE_DOCS rows at most
     texts = docs.where("text is not null").select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
-    sample = sorted(texts.join(chosen, "doc_id").collect(), key=lambda r: (r["toxic"], r["doc_id"], r["text"]))
-    return fit_toxic_words([r["text"] for r in sample], [r["toxic"] for r in sample])
+
+    def fit(sample: pa.Table) -> pa.Table:
+        sample = sample.sort_by([("toxic", "ascending"), ("doc_id", "ascending"), ("text", "ascending")])
+        model = fit_toxic_words(sample["text"].to_pylist(), sample["toxic"].to_pylist())
+        found = [{**vars(model), "keys": model.keys.view(np.int64)}] if model else []
+        return pa.Table.from_pylist(found, _MODEL)
+
+    sample = texts.join(chosen, "doc_id").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
+    found = sample.groupBy().applyInArrow(fit, from_arrow_schema(_MODEL)).first()
+    if found is None:
+        return None
+    keys, weights, *rest = found
+    return ToxicWords(np.array(keys, np.int64).view(np.uint64), np.array(weights), *rest)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicWords | None) -> DataFrame:
