@@ -1,8 +1,9 @@
 """Near-duplicate vectors by a pivot-permutation index.
 
-Reference vectors (pivots) are drawn once. Each vector is described by its nearest pivots in order of
-distance, and stands in the inverted list of each of them. Vectors that share enough pivots are candidates
-and are then compared exactly. Lists are cut into tiles, and every pair of tiles is one piece of
+Reference vectors (pivots) are drawn once, far from each other, so that a crowded group does not own many of them
+and its members agree on their nearest. Each vector is described by its nearest pivots in order of
+distance, and stands in the inverted list of each of them. Vectors that share a pivot
+are compared exactly. Lists are cut into tiles, and every pair of tiles is one piece of
 work, so a crowded list is spread over many tasks; a pair of tiles returns link counts and a
 spanning forest, never all pairs.
 """
@@ -19,8 +20,10 @@ from pyspark.sql import functions as F
 from facetlake.llm.components import Forest, connected_components
 from facetlake.session import stash
 
-#: Most pivots, nearest ones kept of each vector, shared ones that make a candidate, and vectors in a tile.
-PIVOTS, NEAREST, SHARED, TILE = 512, 12, 2, 1024
+#: Most pivots, nearest ones kept of each vector, and vectors in a tile.
+PIVOTS, NEAREST, TILE = 512, 12, 1024
+#: Vectors looked at for each pivot, and the highest cosine between two pivots.
+LOOKED_AT, APART = 8, 0.6
 
 
 def unit_rows(vectors: pa.Array) -> np.ndarray:
@@ -30,6 +33,19 @@ def unit_rows(vectors: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def spread_pivots(rows: np.ndarray, most: int) -> np.ndarray:
+    """Up to ``most`` pivots, each the farthest from those before it; random directions once all ``rows`` are close to one."""
+    drawn = np.random.default_rng(0).normal(size=(LOOKED_AT * most, rows.shape[1]))
+    drawn /= np.linalg.norm(drawn, axis=1, keepdims=True)
+    pivots: list[np.ndarray] = []
+    for source in (rows, drawn):
+        closest = np.max(source @ np.array(pivots).T, axis=1) if pivots else np.full(len(source), -1.0)
+        while len(pivots) < most and closest.min() <= APART:
+            pivots.append(source[closest.argmin()])
+            closest = np.maximum(closest, source @ pivots[-1])
+    return np.array(pivots)
+
+
 def nearest_pivots(rows: np.ndarray, pivots: np.ndarray, nearest: int) -> np.ndarray:
     """The ``nearest`` pivots of each row, closest first."""
     close = rows @ pivots.T
@@ -58,16 +74,18 @@ def _describe(pivots: np.ndarray, nearest: int):
     return run
 
 
-def shared_pivots(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
-    """How many pivots each row of ``a`` has in common with each of ``b``."""
-    one_hot = [np.zeros((len(x), size), np.float32) for x in (a, b)]
+def share_earlier(a: np.ndarray, b: np.ndarray, pivot: int) -> np.ndarray:
+    """Whether each row of ``a`` has a pivot before ``pivot`` in common with each of ``b``."""
+    common = np.intersect1d(a[a < pivot], b[b < pivot])
+    one_hot = [np.zeros((len(x), len(common)), np.float32) for x in (a, b)]
     for hot, x in zip(one_hot, (a, b), strict=True):
-        np.put_along_axis(hot, x, 1, axis=1)
-    return one_hot[0] @ one_hot[1].T
+        row, column = np.nonzero(np.isin(x, common))
+        hot[row, np.searchsorted(common, x[row, column])] = 1
+    return one_hot[0] @ one_hot[1].T > 0
 
 
-def _link(size: int, shared: int, least: float):
-    """Exact links among the candidates of a pair of tiles of one pivot's list.
+def _link(least: float):
+    """Exact links in a pair of tiles of one pivot's list.
 
     A pair of vectors meets in the list of every pivot it shares, and is counted in the first.
     """
@@ -80,16 +98,9 @@ def _link(size: int, shared: int, least: float):
                 rows = [unit_rows(s.field("embedding")) for s in sides]
                 near = [s.field("pivots").flatten().to_numpy().reshape(len(s), -1) for s in sides]
                 same = batch["same"][row].as_py()
-                a, b = np.nonzero((shared_pivots(*near, size) >= shared) & (rows[0] @ rows[1].T >= least))
+                a, b = np.nonzero((rows[0] @ rows[1].T >= least) & ~share_earlier(*near, batch["pivot"][row].as_py()))
                 if same:
                     a, b = a[a < b], b[a < b]
-                first = np.empty(len(a), np.int64)
-                for at in range(0, len(a), 1 << 16):
-                    x, y = near[0][a[at : at + (1 << 16)]], near[1][b[at : at + (1 << 16)]]
-                    common = (x[:, :, None] == y[:, None, :]).any(axis=2)
-                    first[at : at + (1 << 16)] = np.where(common, x, size).min(axis=1)
-                own = first == batch["pivot"][row].as_py()
-                a, b = a[own], b[own]
                 n = len(ids[0])
                 links = np.bincount(a, copies[1][b], n + len(ids[1])) + np.bincount(b + n, copies[0][a], n + len(ids[1]))
                 forest = Forest(len(links))
@@ -116,11 +127,11 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.9, pivots: int = PI
     usable = _usable(rows.where("vec_id is not null"))
     classes = usable.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
     classes = stash(classes, "vector-classes")
-    sample = classes.select("embedding").orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).toArrow()
+    sample = classes.select("embedding").orderBy(F.xxhash64("vec_id"), "vec_id").limit(LOOKED_AT * pivots).toArrow()
     alone = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     if not sample.num_rows:
         return alone
-    chosen = unit_rows(sample["embedding"].combine_chunks())
+    chosen = spread_pivots(unit_rows(sample["embedding"].combine_chunks()), pivots)
     kind = dict(classes.dtypes)["embedding"]
     described = classes.mapInArrow(
         _describe(chosen, NEAREST), f"embedding {kind}, vec_id long, copies long, pivots array<int>"
@@ -138,8 +149,7 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.9, pivots: int = PI
     left = tiles.select("pivot", F.col("part").alias("from_part"), F.col("entries").alias("left"))
     pairs = left.join(tiles.withColumnRenamed("entries", "right"), "pivot").where("from_part <= part")
     pairs = pairs.select("pivot", (F.col("from_part") == F.col("part")).alias("same"), "left", "right")
-    shared = min(SHARED, len(chosen))
-    found = stash(pairs.mapInArrow(_link(len(chosen), shared, least_cosine), "vec_id long, links long, near long"), "vector-links")
+    found = stash(pairs.mapInArrow(_link(least_cosine), "vec_id long, links long, near long"), "vector-links")
     groups = connected_components(found.select(F.col("vec_id").alias("a"), F.col("near").alias("b")))
     named = (
         classes.join(found.groupBy("vec_id").agg(F.sum("links").alias("links")), "vec_id", "left")

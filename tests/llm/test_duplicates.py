@@ -92,6 +92,18 @@ def test_near_vectors(spark):
     assert all(kept == (group == a) for a, (_, group, kept) in got.items())
 
 
+def test_near_vectors_in_a_crowded_group(spark):
+    rng = np.random.default_rng(4)
+    rows = rng.normal(size=(6000, 64)) / 8
+    rows[:2000] = 0.25 * rows[:2000] + np.eye(64)[0]
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    got = near_vectors(spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>"))
+    found = np.array([r["n_links"] for r in got.orderBy("vec_id").collect()])
+    assert (found <= links).all() and links[:2000].min() > 1000
+    assert found.sum() >= 0.99 * links.sum()
+
+
 def test_long_chains_are_one_component(spark):
     edges = spark.range(60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(spark.sql("select 100L, 101L"))
     got = {r["node"]: r["component"] for r in connected_components(edges).collect()}
