@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,21 +56,23 @@ def nearest_pivots(rows: np.ndarray, pivots: np.ndarray, nearest: int) -> np.nda
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    """Vectors that can be compared: the commonest length, finite throughout, and not zero."""
-    sized = vectors.where("embedding is not null").groupBy(F.size("embedding").alias("n")).count()
-    first = sized.orderBy(F.desc("count"), "n").first()
-    size = first["n"] if first else 0
+    """Vectors that can be compared: finite throughout, and not zero."""
     whole = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return vectors.where((F.size("embedding") == size) & whole & F.exists("embedding", lambda x: x != 0))
+    return vectors.where(whole & F.exists("embedding", lambda x: x != 0))
 
 
-def _describe(pivots: np.ndarray, nearest: int):
+def _describe(pivots: dict[int, np.ndarray], nearest: int):
+    """Adds each vector's nearest pivots among those of its own length, numbered through all lengths."""
+    before = dict(zip(pivots, np.cumsum([0, *map(len, pivots.values())]), strict=False))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                found = nearest_pivots(unit_rows(batch["embedding"]), pivots, nearest).astype(np.int32)
+            sizes = pc.list_value_length(batch["embedding"])
+            for size in sizes.unique().to_pylist():
+                part = batch.filter(pc.equal(sizes, size))
+                found = (nearest_pivots(unit_rows(part["embedding"]), pivots[size], nearest) + before[size]).astype(np.int32)
                 lists = pa.FixedSizeListArray.from_arrays(pa.array(found.ravel()), found.shape[1]).cast(pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*batch.schema.names, "pivots"])
+                yield pa.RecordBatch.from_arrays([*part.columns, lists], [*part.schema.names, "pivots"])
 
     return run
 
@@ -120,27 +123,31 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.9, pivots: int = PI
 
     ``vectors`` has vec_id and embedding (an array of numbers). Returns vec_id, n_links (other vectors linked
     directly), component_id (smallest vec_id reachable through links, itself included) and kept (whether
-    that is itself), one row for each input row. Vectors that are null, zero, of another
-    length than most or not finite link with nothing. Links found are exact; the index may miss some.
+    that is itself), one row for each input row. Vectors are compared with those of their own length; null, zero
+    and not finite ones link with nothing. Links found are exact; the index may miss some.
     """
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding")
     usable = _usable(rows.where("vec_id is not null"))
     classes = usable.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
     classes = stash(classes, "vector-classes")
-    sample = classes.select("embedding").orderBy(F.xxhash64("vec_id"), "vec_id").limit(LOOKED_AT * pivots).toArrow()
+    sizes = sorted(r["size"] for r in classes.select(F.size("embedding").alias("size")).distinct().collect())
     alone = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    if not sample.num_rows:
+    if not sizes:
         return alone
-    chosen = spread_pivots(unit_rows(sample["embedding"].combine_chunks()), pivots)
+    chosen = {}
+    for size in sizes:
+        alike = classes.where(F.size("embedding") == size).orderBy(F.xxhash64("vec_id"), "vec_id")
+        sample = alike.select("embedding").limit(LOOKED_AT * pivots).toArrow()
+        chosen[size] = spread_pivots(unit_rows(sample["embedding"].combine_chunks()), pivots)
     kind = dict(classes.dtypes)["embedding"]
     described = classes.mapInArrow(
         _describe(chosen, NEAREST), f"embedding {kind}, vec_id long, copies long, pivots array<int>"
     )
     described = stash(described, "described-vectors")
     listed = described.select(F.explode("pivots").alias("pivot"), F.struct("vec_id", "copies", "embedding", "pivots").alias("entry"))
-    sizes = described.select(F.explode("pivots").alias("pivot")).groupBy("pivot").agg(F.ceil(F.count("*") / TILE).alias("parts"))
+    parts = described.select(F.explode("pivots").alias("pivot")).groupBy("pivot").agg(F.ceil(F.count("*") / TILE).alias("parts"))
     tiles = (
-        listed.join(F.broadcast(sizes), "pivot")  # one row for each pivot
+        listed.join(F.broadcast(parts), "pivot")  # one row for each pivot
         .withColumn("part", F.pmod(F.xxhash64("entry.vec_id"), "parts"))
         .groupBy("pivot", "part")
         .agg(F.collect_list("entry").alias("entries"))

@@ -104,6 +104,12 @@ def test_near_vectors_in_a_crowded_group(spark):
     assert found.sum() >= 0.99 * links.sum()
 
 
+def test_near_vectors_of_several_lengths(spark):
+    rows = [[1.0, 2.0, 3.0]] * 3 + [[1.0, 2.0]] * 2 + [[2.0, 4.1], [3.0, -1.0], [5.0]]
+    got = near_vectors(spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")).orderBy("vec_id").collect()
+    assert [(r["n_links"], r["component_id"]) for r in got] == [(2, 0)] * 3 + [(2, 3)] * 3 + [(0, 6), (0, 7)]
+
+
 def test_long_chains_are_one_component(spark):
     edges = spark.range(60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(spark.sql("select 100L, 101L"))
     got = {r["node"]: r["component"] for r in connected_components(edges).collect()}
