@@ -3,6 +3,7 @@
 Texts are turned into templates: numbers, names and units become typed placeholders. Windows of template
 words are joined by hash between documents and benchmark, and aligned matches are kept if what
 fills the placeholders is consistent: each value of the item stands for one value in the document.
+Beside them, windows of the plain lower-case words find literal passages, whatever the words are.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from facetlake.session import stash
 
 #: Template words in a window; shorter items are one window, and the shortest are too common to tell.
 WINDOW, SHORTEST = 8, 5
+#: Plain words of an item that make a literal passage.
+PASSAGE = 13
 #: Literal words that a window needs beside its placeholders.
 LITERAL = 4
 #: Benchmark windows looked up in one pass over the documents.
@@ -70,9 +74,22 @@ def _units() -> np.ndarray:
     return split_words(pa.array([UNITS.encode()])).hashes
 
 
-def _windows(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, word, whether a sentence or line may begin with it) of every word in lower case."""
+    try:
+        texts = texts.cast(pa.string())
+    except pa.ArrowInvalid:
+        texts = pa.array([x.decode("utf-8", "replace") for x in texts.to_pylist()], pa.string())
+    texts = pc.utf8_lower(texts)
+    words = split_words(texts.cast(pa.binary()), _separators)
+    first = np.diff(words.doc, prepend=-1) != 0
+    before = np.where(first, words.starts, np.concatenate(([0], words.ends[:-1]))[: len(first)])
+    return words.doc, words.hashes, first | (_within(_stop[words.data], before, words.starts) > 0)
+
+
+def _template_windows(found: tuple, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(row, position in the row, hash, values) of the windows with enough literal words."""
-    doc, word, value = templates(texts)
+    doc, word, value = found
     keys = window_hashes(word, length)
     literal = np.concatenate(([0], np.cumsum(value == 0)))
     good = whole_windows(doc, length) & (literal[length:] - literal[: len(literal) - length] >= LITERAL)[: len(keys)]
@@ -80,6 +97,18 @@ def _windows(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.n
     return doc[at], at - np.searchsorted(doc, doc[at]), keys[at], np.lib.stride_tricks.sliding_window_view(value, length)[at] if len(at) else value[:0].reshape(0, length)
 
 
+def _plain_windows(found: tuple, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The same of plain words, without values."""
+    doc, word, _ = found
+    good = whole_windows(doc, length)
+    at = np.flatnonzero(good)
+    return doc[at], at - np.searchsorted(doc, doc[at]), ~window_hashes(word, length)[at], np.zeros((len(at), 0), np.uint64)
+
+
+#: By whether windows are of plain words: how to read words and windows, and the shortest and usual length.
+_KINDS = {False: (templates, _template_windows, SHORTEST, WINDOW), True: (plain_words, _plain_windows, PASSAGE, PASSAGE)}
+
+
 def _batch(ids: pa.Array, rows, positions, keys, values, extra: dict) -> pa.RecordBatch:
     values = np.ascontiguousarray(values.astype(np.uint64)).view(np.int64)
     slots = pa.ListArray.from_arrays(np.arange(len(keys) + 1, dtype=np.int32) * values.shape[1], values.ravel())
@@ -89,24 +118,29 @@ def _batch(ids: pa.Array, rows, positions, keys, values, extra: dict) -> pa.Reco
 
 def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        doc, _, _ = templates(batch["text"])
-        words = np.bincount(doc, minlength=batch.num_rows)
-        for length in range(SHORTEST, WINDOW + 1):
-            chosen = np.flatnonzero(words == length if length < WINDOW else words >= length)
-            if len(chosen):
-                part = batch.take(pa.array(chosen))
-                rows, *rest = _windows(part["text"], length)
-                extra = {"length": np.full(len(rows), length, np.int32), "windows": np.bincount(rows, minlength=len(chosen))[rows]}
-                yield _batch(part["id"], rows, *rest, extra)
-
-
-def _look_up(keys: dict[int, np.ndarray]):
+        for plain, (read, windows, shortest, usual) in _KINDS.items():
+            words = np.bincount(read(batch["text"])[0], minlength=batch.num_rows)
+            for length in range(shortest, usual + 1):
+                chosen = np.flatnonzero(words == length if length < usual else words >= length)
+                if len(chosen):
+                    part = batch.take(pa.array(chosen))
+                    rows, *rest = windows(read(part["text"]), length)
+                    extra = {
+                        "plain": np.full(len(rows), plain),
+                        "length": np.full(len(rows), length, np.int32),
+                        "windows": np.bincount(rows, minlength=len(chosen))[rows],
+                    }
+                    yield _batch(part["id"], rows, *rest, extra)
+
+
+def _look_up(keys: dict[tuple[bool, int], np.ndarray]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low in range(0, batch.num_rows, 512):
                 part = batch.slice(low, 512)
-                for length, wanted in keys.items():
-                    rows, positions, found, values = _windows(part["text"], length)
+                words = {plain: _KINDS[plain][0](part["text"]) for plain in {plain for plain, _ in keys}}
+                for (plain, length), wanted in keys.items():
+                    rows, positions, found, values = _KINDS[plain][1](words[plain], length)
                     hit = contains(wanted, found)
                     if hit.any():
                         yield _batch(part["id"], rows[hit], positions[hit], found[hit], values[hit], {})
@@ -118,34 +152,44 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_coverage: float
     """Documents that contain a benchmark item or a re-parameterised copy of one.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. Returns doc_id, item_id and coverage, the share of
-    the item's windows found in one place of the document with consistent placeholders, for each pair
-    that reaches ``least_coverage``. Null and empty texts match nothing, nor do items under five words.
+    the item's windows found in the document with consistent placeholders, for each pair that reaches
+    ``least_coverage`` or has ``PASSAGE`` consecutive words in common. Null and empty texts match nothing,
+    nor do items under five words.
     """
 
     def texts(table: DataFrame, key: str) -> DataFrame:
         return table.select(F.col(key).cast("long").alias("id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
 
     schema = "id long, position long, key long, slots array<long>"
-    items = stash(texts(benchmark, "item_id").distinct().mapInArrow(_item_windows, f"{schema}, length int, windows long"), "item-windows")
+    items = stash(texts(benchmark, "item_id").distinct().mapInArrow(_item_windows, f"{schema}, plain boolean, length int, windows long"), "item-windows")
     found = None
     passes = -(-items.count() // PASS)
     for n in range(passes):
-        wanted = items.where(F.pmod("key", F.lit(passes)) == n).select("length", "key").distinct().toArrow()
-        lengths, keys = wanted["length"].to_numpy(), wanted["key"].to_numpy().view(np.uint64)
-        tables = {int(x): np.sort(keys[lengths == x]) for x in np.unique(lengths)}
+        wanted = items.where(F.pmod("key", F.lit(passes)) == n).select("plain", "length", "key").distinct().toArrow()
+        kinds, lengths, keys = wanted["plain"].to_numpy(), wanted["length"].to_numpy(), wanted["key"].to_numpy().view(np.uint64)
+        tables = {(k, int(x)): np.sort(keys[(kinds == k) & (lengths == x)]) for k in _KINDS for x in np.unique(lengths[kinds == k])}
         part = texts(docs, "doc_id").mapInArrow(_look_up(tables), schema)
         found = part if found is None else found.unionByName(part)
     if found is None:
         return docs.sparkSession.createDataFrame([], "doc_id long, item_id long, coverage double")
-    item = items.select(F.col("id").alias("item_id"), F.col("position").alias("start"), "key", F.col("slots").alias("own"), "windows")
+    item = items.select(F.col("id").alias("item_id"), F.col("position").alias("start"), "key", F.col("slots").alias("own"), "windows", "plain")
     pairs = F.filter(F.arrays_zip("own", "slots"), lambda x: x["own"] != 0)
+    consistent = F.size("values") == F.size(F.array_distinct(F.transform("values", lambda x: x["own"])))
     placed = (
         found.join(item, "key")
-        .groupBy(F.col("id").alias("doc_id"), "item_id", (F.col("position") - F.col("start")).alias("place"))
+        .groupBy(F.col("id").alias("doc_id"), "item_id", "plain", "windows", (F.col("position") - F.col("start")).alias("place"))
         .agg(
-            (F.count("*") / F.first("windows")).alias("coverage"),
+            F.collect_set("start").alias("starts"),
             F.array_distinct(F.flatten(F.collect_set(pairs))).alias("values"),  # as many as the item has placeholders
         )
+        .where(consistent)
     )
-    consistent = F.size("values") == F.size(F.array_distinct(F.transform("values", lambda x: x["own"])))
-    return placed.where(consistent).groupBy("doc_id", "item_id").agg(F.max("coverage").alias("coverage")).where(F.col("coverage") >= least_coverage)
+    # An inserted or dropped word moves the rest of a copy to another place; places that agree count together.
+    pair = placed.groupBy("doc_id", "item_id", "plain", "windows").agg(
+        F.max(F.size("starts")).alias("most"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("starts")))).alias("all"),
+        F.array_distinct(F.flatten(F.collect_set("values"))).alias("values"),
+    )
+    share = F.when(consistent, F.col("all")).otherwise(F.col("most")) / F.col("windows")
+    leaks = pair.withColumn("coverage", share).where(F.col("plain") | (F.col("coverage") >= least_coverage))
+    return leaks.groupBy("doc_id", "item_id").agg(F.max("coverage").alias("coverage"))
