@@ -21,7 +21,7 @@ from facetlake.session import stash
 
 #: Template words in a window; shorter items are one window, and the shortest are too common to tell.
 WINDOW, SHORTEST = 8, 5
-#: Plain words of an item that make a literal passage.
+#: Plain words of an item that make a literal passage; shorter items count as a whole.
 PASSAGE = 13
 #: Literal words that a window needs beside its placeholders.
 LITERAL = 4
@@ -42,6 +42,8 @@ _lower = (_byte >= 97) & (_byte <= 122)
 _separators = (_byte < 128) & ~(_digit | _upper | _lower)
 _fold = np.where(_upper, _byte + 32, _byte).astype(np.uint8)
 _stop = np.isin(_byte, [*b".!?:;\n\"()"])
+#: Letters of scripts that put no blanks between words; each is a word.
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 _NUMBER, _UNIT, _NAME = (np.uint64(x) for x in (1, 2, 3))
 
 
@@ -81,6 +83,9 @@ def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     except pa.ArrowInvalid:
         texts = pa.array([x.decode("utf-8", "replace") for x in texts.to_pylist()], pa.string())
     texts = pc.utf8_lower(texts)
+    if not pc.all(pc.string_is_ascii(texts)).as_py():
+        texts = pc.replace_substring_regex(texts, r"[^\x00-\x7F\p{L}\p{M}\p{N}]", "\n")
+        texts = pc.replace_substring_regex(texts, _UNSPACED, r" \1 ")
     words = split_words(texts.cast(pa.binary()), _separators)
     first = np.diff(words.doc, prepend=-1) != 0
     before = np.where(first, words.starts, np.concatenate(([0], words.ends[:-1]))[: len(first)])
@@ -98,15 +103,17 @@ def _template_windows(found: tuple, length: int) -> tuple[np.ndarray, np.ndarray
 
 
 def _plain_windows(found: tuple, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The same of plain words, without values."""
-    doc, word, _ = found
+    """The same of plain words, without values; the shortest windows must be a sentence or line of their own."""
+    doc, word, begins = found
     good = whole_windows(doc, length)
+    if length < SHORTEST:
+        good = good & begins[: len(good)] & np.append(begins, True)[length : length + len(good)]
     at = np.flatnonzero(good)
     return doc[at], at - np.searchsorted(doc, doc[at]), ~window_hashes(word, length)[at], np.zeros((len(at), 0), np.uint64)
 
 
 #: By whether windows are of plain words: how to read words and windows, and the shortest and usual length.
-_KINDS = {False: (templates, _template_windows, SHORTEST, WINDOW), True: (plain_words, _plain_windows, PASSAGE, PASSAGE)}
+_KINDS = {False: (templates, _template_windows, SHORTEST, WINDOW), True: (plain_words, _plain_windows, 1, PASSAGE)}
 
 
 def _batch(ids: pa.Array, rows, positions, keys, values, extra: dict) -> pa.RecordBatch:
@@ -153,8 +160,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_coverage: float
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. Returns doc_id, item_id and coverage, the share of
     the item's windows found in the document with consistent placeholders, for each pair that reaches
-    ``least_coverage`` or has ``PASSAGE`` consecutive words in common. Null and empty texts match nothing,
-    nor do items under five words.
+    ``least_coverage`` or has ``PASSAGE`` consecutive words in common, or all words of a shorter item. Items under
+    five words must be a sentence or line of their own. Null and empty texts match nothing.
     """
 
     def texts(table: DataFrame, key: str) -> DataFrame:
