@@ -124,7 +124,8 @@ def fit_toxic_words(texts: list[str], toxic: list[int]) -> ToxicWords | None:
 
     No label says which word is at fault. Each toxic text is first represented by the word most
     typical of toxic texts, then by whichever word the machine finds worst; clean texts add their
-    worst words as counterexamples in every round.
+    worst words as counterexamples in every round. A word that clean texts have too weighs less the
+    more of them have it, so a wrong label or a quotation does not clear an insult.
     """
     bags = [sorted(distinct_words(t)) for t in texts]
     labels = np.array(toxic, bool)
@@ -133,13 +134,16 @@ def fit_toxic_words(texts: list[str], toxic: list[int]) -> ToxicWords | None:
     seen = Counter(w for bag, bad in zip(bags, labels, strict=True) if not bad for w in bag)
     typical = Counter(w for bag, bad in zip(bags, labels, strict=True) if bad for w in bag)
     rate = labels.sum() / (~labels).sum()
-    guilt = {w: n / (1 + n + 20 * rate * seen[w]) * np.log1p(n) for w, n in typical.items()}
+    share = {w: n / (1 + n + 20 * rate * seen[w]) for w, n in typical.items()}
+    guilt = {w: share[w] * np.log1p(n) for w, n in typical.items()}
     guilty = Counter(max(bag, key=lambda w: (guilt[w], w)) for bag, bad in zip(bags, labels, strict=True) if bad and bag)
     clean = sorted(seen, key=lambda w: (crc32(w.encode()), w))
     negatives = clean[:NEGATIVES]
     every = sorted({*typical, *seen})
     for _ in range(ROUNDS):
-        positives = [w for w, _ in guilty.most_common(NEGATIVES) if guilt.get(w, 0) > 0 and w not in seen]
+        positives = [w for w, _ in guilty.most_common(NEGATIVES)]
+        blamed = {w for w in positives if share[w] >= 0.5}
+        negatives = [w for w in negatives if w not in blamed]
         half = LANDMARKS // 2
         landmarks = [*positives[:half], *negatives[: LANDMARKS - min(half, len(positives))]]
         if not positives:
@@ -152,7 +156,7 @@ def fit_toxic_words(texts: list[str], toxic: list[int]) -> ToxicWords | None:
         root = vectors[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
         x = np.hstack([_kernel([*positives, *negatives], keys, table) @ root, np.ones((len(positives) + len(negatives), 1))])
         y = np.repeat([1.0, -1.0], [len(positives), len(negatives)])
-        counts = np.array([np.sqrt(guilty[w]) for w in positives])
+        counts = np.array([np.sqrt(guilty[w]) * share[w] for w in positives])
         w = _svm(x, y, np.concatenate([10 * counts / counts.mean(), np.full(len(negatives), 10.0)]))
         model = ToxicWords(keys, table @ (root @ w[:-1]), float(w[-1]), 1.0, 0.0)
         scored = dict(zip(every, np.concatenate([model.scores(every[i : i + 20_000]) for i in range(0, len(every), 20_000)]), strict=True))

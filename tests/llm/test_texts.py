@@ -36,6 +36,16 @@ def test_toxic_words_are_found_when_altered(spark):
     assert fit_toxic_words(["a"], [0]) is None
 
 
+def test_a_clean_text_does_not_clear_an_insult():
+    rng = random.Random(3)
+    plain = lambda: " ".join("".join(rng.choices("aeioulnrst", k=rng.randrange(3, 9))) for _ in range(30))
+    insults = ["blockhead", "dunderpate", "nincompoop"]
+    texts = [f"{plain()} {insults[i % 3]} {plain()}" if i % 4 == 0 or i in (1, 2, 3) else plain() for i in range(400)]
+    model = fit_toxic_words(texts, [int(i % 4 == 0) for i in range(400)])
+    assert model is not None
+    assert min(model.probability(model.scores(insults))) >= 0.5 > max(model.probability(model.scores(plain().split())))
+
+
 def test_languages(spark, sf001):
     found = jobs.languages(spark, sf001).join(spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang"), "doc_id")
     assert found.where("held_out").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
