@@ -17,6 +17,8 @@ from pyspark.sql import Window
 from facetlake.session import stash
 
 WORDS = r"([^\x20\x09-\x0D]+)"
+#: A word with the blanks after it, the first one also with those before it; together they are the whole text.
+SPACED = r"((?:\A[\x20\x09-\x0D]+)?[^\x20\x09-\x0D]+[\x20\x09-\x0D]*)"
 #: Words in a block, blocks in an output shard, and words, about, in one stretch of a source's stream.
 BLOCK, SHARD, STRETCH = 128, 1024, 1 << 21
 
@@ -96,10 +98,10 @@ def _pieces(block: int) -> Column:
     def piece(words: Column, at: Column) -> Column:
         begin = F.greatest(at * block, F.col("start"))
         n = F.least((at + 1) * block, F.col("start") + F.col("size")) - begin
-        text = F.array_join(F.slice(words, (begin - F.col("start") + 1).cast("int"), n.cast("int")), " ")
+        text = F.array_join(F.slice(words, (begin - F.col("start") + 1).cast("int"), n.cast("int")), "")
         return F.struct(at.alias("block"), begin.alias("begin"), n.alias("words"), text.alias("text"))
 
-    split = F.array(F.regexp_extract_all("text", F.lit(WORDS), 1))
+    split = F.array(F.regexp_extract_all("text", F.lit(SPACED), 1))
     return F.explode(F.flatten(F.transform(split, lambda words: F.transform(F.sequence(first, last), lambda at: piece(words, at)))))
 
 

@@ -134,6 +134,13 @@ def test_chats_are_rebuilt_and_read_back(spark):
     assert [tuple(t) for t in got[1][1]] == [("a\nb%0A", "")]
 
 
+def test_mixture_keeps_blanks(spark):
+    text = "\n def f(x):\n\tif x:\n\t\treturn  1\n\n| a | b |\n" * 3
+    docs = spark.createDataFrame([(1, "a", text)], "doc_id long, source string, text string")
+    rows = mix_sources(docs, (1,), share=1, most=1, block=4)[0].collect()
+    assert len(rows) > 5 and "".join(r["text"] for r in sorted(rows, key=lambda r: r["begin"])) == text
+
+
 def test_mixture_meets_its_targets(spark):
     assert share_out([100, 10, 50], [3, 1, 2], 240, 2) == pytest.approx([132, 20, 88])
     texts = [(i, "abc"[i % 3] if i % 7 else None, f" w{i}" * (i % 300)) for i in range(400)] + [(900, "a", None), (901, "z", "")]
