@@ -17,6 +17,8 @@ from facetlake.llm.repeated_passages import remove_repeated_passages
 from facetlake.llm.simhash import simhash_groups
 from facetlake.llm.token_counts import count_tokens
 from facetlake.llm.toxicity import learn_toxicity, score_toxicity
+from facetlake.llm.web_archive import read_archives, write_archives
+from facetlake.session import scratch_path
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -118,3 +120,16 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("personal", lambda s: s["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
 
     return found.select("doc_id", *map(count, KINDS[:4]), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("personal")).alias("spans"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Archives every page (in ``folder`` or a new one), and says what the archives hold of each when read back."""
+    archives = write_archives(_table(spark, data_dir, "pages"), folder or scratch_path(spark, "web-archives"))
+    stored = F.col("record_type") == "response"
+    return read_archives(archives).select(
+        "page_id",
+        F.when(stored, F.octet_length("payload").cast("long")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
+        F.when(stored, F.sha2("payload", 256)).otherwise(F.col("payload_digest")).alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
