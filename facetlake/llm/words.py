@@ -45,7 +45,7 @@ def _powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
     return _tables[base]
 
 
-def _segment_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
+def segment_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
     """Polynomial hash of values[start:end] for each pair."""
     up, down = _powers(base, len(values))
     sums = np.zeros(len(values) + 1, np.uint64)
@@ -78,7 +78,7 @@ def split_words(texts: pa.Array | pa.ChunkedArray, separators: np.ndarray = WHIT
         base = starts[lo]
         hi = max(lo + 1, int(np.searchsorted(ends, base + CHUNK, "right")))
         part = fold[data[base : ends[hi - 1]]].astype(np.uint64) + np.uint64(1)
-        hashes[lo:hi] = _segment_hashes(part, starts[lo:hi] - base, ends[lo:hi] - base, _BASE)
+        hashes[lo:hi] = segment_hashes(part, starts[lo:hi] - base, ends[lo:hi] - base, _BASE)
         lo = hi
     return Words(data, starts, ends, np.repeat(np.arange(len(texts)), np.diff(offsets)), offsets, hashes)
 
@@ -89,7 +89,7 @@ def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     if n <= 0:
         return np.zeros(0, np.uint64)
     at = np.arange(n)
-    return _segment_hashes(hashes, at, at + length, _WORD_BASE)
+    return segment_hashes(hashes, at, at + length, _WORD_BASE)
 
 
 def whole_windows(doc: np.ndarray, length: int) -> np.ndarray:
