@@ -107,6 +107,62 @@ def parse_date_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.parse_release_dates(P.paged_records(_pages(spark, data_dir)))
 
 
+def page_attempt_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    from facetlake.sources import pages as P
+
+    return P.page_attempt_latency(_pages(spark, data_dir))
+
+
+# ---- bringing the stored catalogue up to date -----------------------------------------------
+
+
+def catalog_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The bronze table with the landed pages merged in, written to ``target`` or a new folder.
+
+    The stored table is left as it is, so a failed job loses nothing; readers switch to the new folder.
+    """
+    from facetlake.operators.refetch import upsert_records
+    from facetlake.session import scratch_path
+    from facetlake.sources.lake import write_counted
+
+    target = target or scratch_path(spark, "bronze-updated")
+    rows = write_counted(upsert_records(_bronze(spark, data_dir), land_pages_to_bronze(spark, data_dir)), target)
+    logging.getLogger(__name__).info("%d records in the updated bronze table at %s", rows, target)
+    return spark.read.parquet(target)
+
+
+def refetch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the landed pages would change in the stored bronze table."""
+    from facetlake.operators.refetch import refetch_changes as changes
+
+    return changes(_bronze(spark, data_dir), land_pages_to_bronze(spark, data_dir))
+
+
+def extend_dimensions(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Writes the three facet dimensions, extended by what landed, into the silver layer and returns them as one table."""
+    from pyspark.sql import functions as F
+
+    from facetlake.operators.refetch import extend_dimensions as extend
+    from facetlake.session import stash
+    from facetlake.sources.lake import layer_write
+    from facetlake.sources.pages import landed_facet_lists
+
+    model = catalog_model(spark, data_dir)
+    lists = landed_facet_lists(_pages(spark, data_dir), tuple(f.source_column for f in model.spec.facets))
+    extended, lake = stash(extend(model, lists), "extended-dimensions"), _lake(spark, base)
+    for f in model.spec.facets:
+        dim = extended.where(F.col("facet") == f.name)
+        dim = dim.select(F.col("value_id").alias(f.key_column), F.col("value_name").alias(f.value_column))
+        layer_write(dim, lake, "silver", f"dim_{f.name}", report_bytes=False)
+    return extended
+
+
+def metric_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    from facetlake.operators.history import metric_history as history
+
+    return history(_bronze(spark, data_dir))
+
+
 # ---- bronze parsing and cleaning steps -----------------------------------------------------
 
 
@@ -458,6 +514,13 @@ def _batch_inputs(spark: SparkSession, data_dir: str, skip: str | None = None):
     return model, sel, _PLANS[key]
 
 
+def selection_dead_ends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Submitted filter states that select no item, and which filter, if dropped, would bring items back."""
+    from facetlake.operators.dead_ends import selection_dead_ends as dead_ends
+
+    return dead_ends(catalog_model(spark, data_dir), _selections(spark, data_dir))
+
+
 def kpis_by_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     from facetlake.operators import selections as S
 

@@ -44,7 +44,7 @@ def key_column(f: str) -> str:
     return f"k_{f}"
 
 
-def _encode(pick: Column) -> Column:
+def encode_pick(pick: Column) -> Column:
     """A non-null join key for a pick: '=' + pick, or '!' for a null pick."""
     return F.coalesce(F.concat(F.lit("="), pick), F.lit(NULL_PICK))
 
@@ -56,7 +56,7 @@ def _decode(key: Column) -> Column:
 def distinct_selections(selections: DataFrame) -> DataFrame:
     """One row per selection id (resent copies are identical) with its encoded picks."""
     sel = selections.dropDuplicates(["selection_id"])
-    return sel.select("selection_id", *[_encode(F.col(PICK_COLUMNS[f])).alias(key_column(f)) for f in FILTERS])
+    return sel.select("selection_id", *[encode_pick(F.col(PICK_COLUMNS[f])).alias(key_column(f)) for f in FILTERS])
 
 
 def _value_index(profile: DataFrame, f: str) -> DataFrame:
@@ -82,7 +82,7 @@ def filter_vocabulary(model: CatalogModel) -> DataFrame:
     return cached
 
 
-def _pick_matches(picks: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def match_picks(picks: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """(filter, key, value, n) for every distinct pick and each vocabulary value it matches."""
     pick = _decode(F.col("key"))
     wild = pick.contains("%") | pick.contains("_")
@@ -112,7 +112,7 @@ def plan_states(model: CatalogModel, selections: DataFrame, filters: tuple[str,
     picks = states.select(
         F.explode(F.array(*[F.struct(F.lit(f).alias("filter"), F.col(key_column(f)).alias("key")) for f in filters]))
     ).select("col.*").distinct()
-    matches = _pick_matches(picks, vocabulary)
+    matches = match_picks(picks, vocabulary)
     matched = stash(
         matches.groupBy("filter", "key").agg(F.collect_set("value").alias("vals"), F.sum("n").alias("n")), "pick-matches"
     )

@@ -26,6 +26,13 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return int(row["n"] or 0)
 
 
+def write_counted(df: DataFrame, target: str) -> int:
+    """Writes ``df`` to ``target``, replacing it, and returns the rows written."""
+    written = Observation("written")
+    df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(target)
+    return int(written.get["rows"])
+
+
 def layer_write(
     df: DataFrame,
     base: str,
