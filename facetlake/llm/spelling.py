@@ -23,7 +23,7 @@ from facetlake.llm.words import mix, segment_hashes
 from facetlake.session import stash
 
 #: Letters of Latin-1, as far as words are made of them; only A-Z are lower-cased.
-LETTERS = r"[a-zÀ-ÿ]+"
+LETTERS = r"[a-zÀ-ÿ]"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Stands after the last letter of a word, so that no word is the start of another.
 END = "."
@@ -32,8 +32,9 @@ _BASE, _BACKWARD = 0x9E3779B97F4A7C15, np.uint64(0xD6E8FEB86659FD93)
 
 def count_words(docs: DataFrame, least_letters: int = 5, least_count: int = 3) -> DataFrame:
     """(word, n): how often each word of enough letters occurs in all texts, if often enough."""
-    words = docs.select(F.explode(F.regexp_extract_all(F.translate("text", UPPER, LOWER), F.lit(LETTERS), 0)).alias("word"))
-    counts = words.where(F.length("word") >= least_letters).groupBy("word").agg(F.count("*").alias("n"))
+    long = F.lit(f"{LETTERS}{{{least_letters},}}")
+    words = docs.select(F.explode(F.regexp_extract_all(F.translate("text", UPPER, LOWER), long, 0)).alias("word"))
+    counts = words.groupBy("word").agg(F.count("*").alias("n"))
     return counts.where(F.col("n") >= least_count)
 
 
@@ -76,7 +77,8 @@ def trie_paths(words: DataFrame) -> DataFrame:
 def trie_edges(paths: DataFrame) -> DataFrame:
     """(node, edges): for each node what follows it, as letters, the next node, or the word that ends there and its count.
 
-    A node has an edge for each letter that can follow it, so the array is no longer than the alphabet.
+    A node has an edge for each letter that can follow it, so the array is no longer than the alphabet. ``onward`` has the
+    letters that can follow the next node, so that a walk that would end there need not go.
     """
     steps = paths.select("word", "n", "text", "path", F.posexplode("path").alias("at", "step"))
     after = F.get("path", F.col("at") + 1)
@@ -89,7 +91,11 @@ def trie_edges(paths: DataFrame) -> DataFrame:
         F.when(last, F.col("word")).alias("near"),
         F.when(last, F.col("n")).alias("near_n"),
     )
-    return edges.distinct().groupBy("node").agg(F.collect_list(F.struct("letters", "to", "near", "near_n")).alias("edges"))
+    edges = stash(edges.distinct(), "edges")
+    onward = edges.groupBy(F.col("node").alias("to")).agg(F.array_join(F.collect_set(F.substring("letters", 1, 1)), "").alias("onward"))
+    inner = edges.where("to is not null").join(onward, "to")
+    known = inner.unionByName(edges.where("to is null").withColumn("onward", F.lit(None).cast("string")))
+    return known.groupBy("node").agg(F.collect_list(F.struct("letters", "to", "near", "near_n", "onward")).alias("edges"))
 
 
 def _advance(states: DataFrame, edges: DataFrame) -> DataFrame:
@@ -101,19 +107,23 @@ def _advance(states: DataFrame, edges: DataFrame) -> DataFrame:
     def tail(text: Column) -> Column:
         return F.substring(text, F.lit(2), F.length(text))
 
+    def goes_on(position: Column) -> Column:
+        """Whether the next node has an edge for the letter at ``position``, or the word and the edge end together."""
+        ends = position == F.length("text")
+        return F.when(F.col("edge.to").isNull(), ends).otherwise(~ends & F.contains("edge.onward", F.substring("text", position + 1, F.lit(1))))
+
     follows = F.startswith(rest, letters)
     edits = F.array(
-        F.when(F.startswith(tail(rest), tail(letters)), at + size),  # another letter
-        F.when(F.startswith(rest, tail(letters)), at + size - 1),  # one letter more
-        F.when(F.startswith(tail(rest), letters), at + size + 1),  # one letter less
+        F.when(F.startswith(tail(rest), tail(letters)) & goes_on(at + size), at + size),  # another letter
+        F.when(F.startswith(rest, tail(letters)) & goes_on(at + size - 1), at + size - 1),  # one letter more
+        F.when(F.startswith(tail(rest), letters) & goes_on(at + size + 1), at + size + 1),  # one letter less
     )
-    reached = F.when(follows, F.array(at + size)).when(~F.col("edited"), F.array_compact(edits))
-    moved = moves.select(
+    alive = F.when(F.col("edited"), goes_on(at + size)).otherwise(F.col("edge.to").isNotNull())
+    reached = F.when(follows, F.when(alive, F.array(at + size))).when(~F.col("edited"), F.array_compact(edits))
+    return moves.select(
         "word", "n", "backward", "text", F.explode(reached).alias("position"), F.col("edge.to").alias("node"),
         (F.col("edited") | ~follows).alias("edited"), F.col("edge.near").alias("near"), F.col("edge.near_n").alias("near_n"),
     )
-    ended = F.col("edited") & (F.col("position") == F.length("text"))
-    return moved.where(F.when(F.col("node").isNull(), ended).otherwise(F.lit(True)))
 
 
 def one_edit_neighbours(words: DataFrame) -> DataFrame:
