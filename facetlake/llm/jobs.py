@@ -80,7 +80,7 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix takes whose sources weigh 3, 1, 2 in turn."""
     mix, docs = mix_sources(_table(spark, data_dir, "documents"), weights=(3, 1, 2), share=1.5, most=2)
     taken = mix.groupBy(F.col("doc_id").alias("id")).agg(F.sum("words").alias("taken"))
-    joined = docs.join(taken, F.col("doc_id") == F.col("id"), "left")
+    joined = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("id")), "left")
     return joined.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
 
 

@@ -13,34 +13,35 @@ from pyspark.sql import functions as F
 
 #: Bytes compressed in one go. Short pieces lean on the dictionary, not on what the text itself has shown.
 PIECE, LEVEL = 1024, 6
-#: Sample for each language: documents, characters of each, bytes of the dictionary made from them.
-SAMPLE_DOCS, SAMPLE_CHARS, DICTIONARY = 400, 500, 1 << 16
+#: Whole documents in each language's dictionary.
+SAMPLE_DOCS = 100
 UNKNOWN = "und"
 
 _other = re.compile(r"[\W\d_]+")
 
 
 def letters(text: str) -> bytes:
-    """Lower-case words with single spaces between them."""
-    return _other.sub(" ", text).lower().strip().encode()
+    """Lower-case words with single spaces between them; nothing if no character is a letter, as in "½ ²"."""
+    words = _other.sub(" ", text).lower().strip()
+    return words.encode() if any(map(str.isalpha, words)) else b""
 
 
 def learn_languages(docs: DataFrame) -> dict[str, bytes]:
     """A dictionary of sample text for each value of ``lang`` among ``docs`` (text, lang, doc_id).
 
-    The sample is bounded: ``SAMPLE_DOCS`` documents a language, the same ones on every run.
+    The sample is bounded: ``SAMPLE_DOCS`` documents a language, each with its whole text, the same ones on every run.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     sample = (
         docs.where("lang is not null and text is not null")
-        .select("lang", "doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+        .select("lang", "doc_id", "text")
         .withColumn("n", F.row_number().over(order))
         .where(F.col("n") <= SAMPLE_DOCS)
     )
     found: dict[str, list[bytes]] = {}
     for row in sorted(sample.collect(), key=lambda r: (r["lang"], r["n"])):
         found.setdefault(row["lang"], []).append(letters(row["text"]))
-    return {lang: b" ".join(texts)[:DICTIONARY] for lang, texts in found.items()}
+    return {lang: b" ".join(texts) for lang, texts in found.items()}
 
 
 def identify_language(docs: DataFrame, languages: dict[str, bytes], min_margin: float = 0.01) -> DataFrame:

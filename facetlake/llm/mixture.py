@@ -125,31 +125,35 @@ def mix_sources(
     sized = docs.select(F.col("doc_id").cast("long"), "source", F.coalesce("text", F.lit("")).alias("text")).withColumn(
         "size", F.regexp_count("text", F.lit(WORDS)).cast("long")
     )
-    spot = F.xxhash64("doc_id")
-    narrow = stash(sized.select("doc_id", "source", "size"), "document-sizes")
+    # Rows are told apart by id and content, so that ids may repeat or be null; equal rows share one text.
+    sized = sized.withColumn("row", F.struct(F.col("doc_id").isNull().alias("none"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("source", "text").alias("content")))
+    spot = F.xxhash64("row")
+    narrow = stash(sized.select("row", "doc_id", "source", "size"), "document-sizes")
     sources = _sources(spark, narrow.groupBy("source").agg(F.sum("size").alias("words")), list(weights), share, most, block)
     sources = stash(sources, "mixed-sources")
     named = narrow.join(F.broadcast(sources.withColumnRenamed("source", "name")), F.col("source").eqNullSafe(F.col("name"))).drop("name")
     # Running totals by stretches of a source, so that a large source is many pieces of work.
     stretch = F.pmod(spot, F.ceil(F.col("source_size") / STRETCH) + 1)
-    parted = named.select("doc_id", "size", "number", stretch.alias("stretch"))
+    parted = named.select("row", "size", "number", stretch.alias("stretch"))
     sums = parted.groupBy("number", "stretch").agg(F.sum("size").alias("words"))
     sums = sums.withColumn("before", F.sum("words").over(Window.partitionBy("number").orderBy("stretch")) - F.col("words")).drop("words")
-    inside = F.sum("size").over(Window.partitionBy("number", "stretch").orderBy("doc_id", "size").rowsBetween(Window.unboundedPreceding, 0))
+    inside = F.sum("size").over(Window.partitionBy("number", "stretch").orderBy("row").rowsBetween(Window.unboundedPreceding, 0))
     started = (
         parted.withColumn("inside", inside - F.col("size"))
         .join(sums, ["number", "stretch"])
-        .select("doc_id", "number", "size", (F.col("before") + F.col("inside")).alias("start"))
+        .select("row", "number", "size", (F.col("before") + F.col("inside")).alias("start"))
         .where("size > 0")
     )
     return _fill(sized, started, sources, spark, block, shard, seed), named.select("doc_id", "source", "size", "source_size", "target")
 
 
 def _fill(sized: DataFrame, started: DataFrame, sources: DataFrame, spark: SparkSession, block: int, shard: int, seed: int) -> DataFrame:
-    pieces = started.join(sized.select("doc_id", "source", "text"), "doc_id").select("doc_id", "source", "number", _pieces(block).alias("piece"))
+    texts = sized.where("size > 0").dropDuplicates(["row"]).select("row", "doc_id", "source", "text")
+    pieces = started.join(texts, "row").select("doc_id", "source", "number", _pieces(block).alias("piece"))
     pieces = pieces.select("doc_id", "source", "number", "piece.*")
     turn = F.get("turns", F.floor(F.col("ordinal") / F.col("blocks")).cast("int"))
-    index = F.pmod(turn["factor"] * F.pmod("ordinal", "blocks") + turn["offset"], F.col("blocks"))
+    wide = "decimal(19,0)"  # the product of two block numbers may exceed a long
+    index = F.pmod(turn["factor"].cast(wide) * F.pmod("ordinal", "blocks").cast(wide) + turn["offset"], F.col("blocks").cast(wide)).cast("long")
     slots = _slots(spark, sources, shard, seed).join(F.broadcast(sources.select("number", "blocks", "turns")), "number")
     slots = slots.select("shard", "number", "ordinal", index.alias("block"))
     return slots.join(pieces, ["number", "block"]).select("shard", "number", "ordinal", "begin", "doc_id", "source", "words", "text")

@@ -19,9 +19,9 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"(?:\G|(?<![0-9]))[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-#: Runs of 12 to 256 letters and digits that have both near their start, with what stands in front of them.
+#: Runs of at least 12 letters and digits that have both, with what stands in front of them.
 FRONT = 24
-SECRET = r"(?<![A-Za-z0-9])(?=[0-9]{0,40}[A-Za-z])(?=[A-Za-z]{0,40}[0-9])[A-Za-z0-9]{12,256}+(?![A-Za-z0-9])"
+SECRET = r"(?<![A-Za-z0-9])(?=[0-9]*+[A-Za-z])(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{12,}+"
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 #: Votes: 1 for personal, 0 against, -1 none.

@@ -124,11 +124,12 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.9, pivots: int = PI
     ``vectors`` has vec_id and embedding (an array of numbers). Returns vec_id, n_links (other vectors linked
     directly), component_id (smallest vec_id reachable through links, itself included) and kept (whether
     that is itself), one row for each input row. Vectors are compared with those of their own length; null, zero
-    and not finite ones link with nothing. Links found are exact; the index may miss some.
+    and not finite ones link with nothing, and neither do rows without an id. Rows that repeat an id count as one vector.
+    Links found are exact; the index may miss some.
     """
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding")
     usable = _usable(rows.where("vec_id is not null"))
-    classes = usable.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
+    classes = usable.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count_distinct("vec_id").alias("copies"))
     classes = stash(classes, "vector-classes")
     sizes = sorted(r["size"] for r in classes.select(F.size("embedding").alias("size")).distinct().collect())
     alone = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
@@ -167,10 +168,11 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.9, pivots: int = PI
             F.coalesce("component", "vec_id").alias("component_id"),
         )
     )
-    linked = usable.join(stash(named, "vector-groups"), "embedding").select("vec_id", "n_links", "component_id")
-    return (
-        rows.select("vec_id")
-        .join(linked.withColumnRenamed("vec_id", "id"), F.col("vec_id") == F.col("id"), "left")
-        .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
-        .withColumn("kept", F.col("component_id") == F.col("vec_id"))
-    )
+    # Each input row looks up its own vector, so rows that repeat an id don't meet each other.
+    found = rows.join(stash(named, "vector-groups"), "embedding", "left")
+    known = F.col("vec_id").isNotNull()
+    return found.select(
+        "vec_id",
+        F.when(known, F.coalesce("n_links", F.lit(0))).otherwise(0).alias("n_links"),
+        F.when(known, F.coalesce("component_id", "vec_id")).alias("component_id"),
+    ).withColumn("kept", F.col("component_id") == F.col("vec_id"))

@@ -26,9 +26,12 @@ from facetlake.llm.words import contains, mix
 
 #: Characters of a subsequence, the widest stretch it may come from, and the weight of each skipped character.
 LENGTH, SPAN, DECAY = 4, 5, 0.6
-#: Bounds of the learning sample: labelled documents of each class, and characters read of each.
-SAMPLE_DOCS, SAMPLE_CHARS = 1000, 20_000
+#: Bound of the learning sample: labelled documents of each class. Their whole texts are read.
+SAMPLE_DOCS = 1000
+#: Words that the machine is trained on, of each class; the clean ones that it finds worst join them in every round.
 LANDMARKS, NEGATIVES, ROUNDS = 256, 4000, 3
+#: Words scored in one go.
+SCORED = 20_000
 
 _spelled = re.compile(r"(?<!\S)(?:\S[ ._-]){3,}\S(?!\S)")
 _signs = re.compile(r"[\W_]+")
@@ -159,7 +162,7 @@ def fit_toxic_words(texts: list[str], toxic: list[int]) -> ToxicWords | None:
         counts = np.array([np.sqrt(guilty[w]) * share[w] for w in positives])
         w = _svm(x, y, np.concatenate([10 * counts / counts.mean(), np.full(len(negatives), 10.0)]))
         model = ToxicWords(keys, table @ (root @ w[:-1]), float(w[-1]), 1.0, 0.0)
-        scored = dict(zip(every, np.concatenate([model.scores(every[i : i + 20_000]) for i in range(0, len(every), 20_000)]), strict=True))
+        scored = dict(zip(every, np.concatenate([model.scores(every[i : i + SCORED]) for i in range(0, len(every), SCORED)]), strict=True))
         guilty = Counter(max(bag, key=lambda w: (scored[w], w)) for bag, bad in zip(bags, labels, strict=True) if bad and bag)
         worst = sorted(seen, key=lambda w: (-scored[w], w))[: NEGATIVES // 8]
         negatives = list(dict.fromkeys([*negatives, *worst]))
@@ -192,7 +195,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicWords | None:
         for label in (0, 1)
     ]
     chosen = F.broadcast(drawn[0].unionByName(drawn[1]))  # two classes of SAMPLE_DOCS rows at most
-    texts = docs.where("text is not null").select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+    texts = docs.where("text is not null").select("doc_id", "text")
 
     def fit(sample: pa.Table) -> pa.Table:
         sample = sample.sort_by([("toxic", "ascending"), ("doc_id", "ascending"), ("text", "ascending")])
@@ -225,7 +228,9 @@ def score_toxicity(docs: DataFrame, model: ToxicWords | None) -> DataFrame:
                 if len(known) > 1 << 20:
                     known.clear()
                 new = list(set().union(*bags).difference(known))
-                known.update(zip(new, model.scores(new).tolist(), strict=True))
+                for at in range(0, len(new), SCORED):
+                    part = new[at : at + SCORED]
+                    known.update(zip(part, model.scores(part).tolist(), strict=True))
                 worst[low : low + 256] = [max(map(known.__getitem__, bag), default=-np.inf) for bag in bags]
             scores = model.probability(worst) if model else np.zeros(batch.num_rows)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.where(np.isinf(worst), 0.0, scores))], [*batch.schema.names, "toxicity"])

@@ -110,6 +110,13 @@ def test_near_vectors_of_several_lengths(spark):
     assert [(r["n_links"], r["component_id"]) for r in got] == [(2, 0)] * 3 + [(2, 3)] * 3 + [(0, 6), (0, 7)]
 
 
+def test_near_vectors_that_repeat_an_id_or_have_none(spark):
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 0.1]), (None, [1.0, 0.0]), (None, None), (3, [0.0, 1.0]), (3, [0.0, 1.0])]
+    got = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
+    expected = [(1, 1, 1, True)] * 2 + [(2, 1, 1, False)] + [(3, 0, 3, True)] * 2 + [(None, 0, None, None)] * 2
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, expected))
+
+
 def test_long_chains_are_one_component(spark):
     edges = spark.range(60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(spark.sql("select 100L, 101L"))
     got = {r["node"]: r["component"] for r in connected_components(edges).collect()}

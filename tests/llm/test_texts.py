@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from facetlake.llm import jobs
 from facetlake.llm.chat import fold_events, format_chats, read_loss, read_turns
 from facetlake.llm.decontaminate import benchmark_leaks
-from facetlake.llm.language import identify_language
+from facetlake.llm.language import identify_language, learn_languages
 from facetlake.llm.mixture import mix_sources, share_out
 from facetlake.llm.personal_data import KINDS, find_personal_data, fit_secrets, redact
 from facetlake.llm.token_counts import count_tokens
@@ -87,6 +87,20 @@ def test_personal_data_follows_the_rules(spark):
     assert found[2]["hidden"] == "🚀 <CARD> é <PHONE>-"
 
 
+def test_long_secrets_are_found(spark):
+    # The secrets are made up for the test.
+    texts = [f"token={'a1b2c3' * 50}", f"password: {'7' * 60}abc{'9' * 300}", f"{'word' * 5000}", *['secret = "24be64439e3e49cf46b2d7c90f3602a3"'] * 5]
+    docs = _docs(spark, texts)
+    found = {r["doc_id"]: [(s["start"], s["end"]) for s in r["personal"] if KINDS[s["kind"]] == "secret"] for r in find_personal_data(docs, fit_secrets(docs)).collect()}
+    assert found[0] == [(6, 306)] and found[2] == []
+
+
+def test_texts_without_letters_have_no_language(spark):
+    learned = learn_languages(spark.createDataFrame([(1, "the cat and the dog", "en"), (2, "le chat et le chien", "fr")], "doc_id long, text string, lang string"))
+    docs = _docs(spark, ["½ ²", "①", "123 _ !", None, "", "le chat et le chien", "the cat and the dog " * 20_000])
+    assert [r["lang_pred"] for r in identify_language(docs, learned).orderBy("doc_id").collect()] == ["und"] * 5 + ["fr", "en"]
+
+
 def test_altered_benchmark_items_are_found(spark):
     item = "Yesterday Tom has 3 apples and gives 3 kg of them to Ann in town each day."
     said = "So then {} has {} apples and gives {} lb of them to Eve in town each day. And more."
@@ -157,3 +171,11 @@ def test_mixture_meets_its_targets(spark):
         assert taken.get(r["doc_id"], 0) <= 2 * r["size"]
         by_source.setdefault(r["source"], [r["target"], 0])[1] += taken.get(r["doc_id"], 0)
     assert len(by_source) == 5 and all(abs(got - target) <= 64 for target, got in by_source.values())
+
+
+def test_mixture_of_repeated_and_missing_ids(spark):
+    rows = [(1, "a", "one two three four five")] * 2 + [(1, "a", "other words here")] + [(None, "a", "no id at all"), (None, "b", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    mix = mix_sources(docs, (1,), share=1, most=1, block=4)[0].collect()
+    words = sorted(w for r in mix for w in r["text"].split())
+    assert words == sorted(w for _, _, text in rows if text for w in text.split())
