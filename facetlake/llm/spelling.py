@@ -100,29 +100,32 @@ def trie_edges(paths: DataFrame) -> DataFrame:
 
 def _advance(states: DataFrame, edges: DataFrame) -> DataFrame:
     """The states one node further on, with ``near`` set where a word ends."""
-    moves = join_unique(states, edges, "node").select("*", F.explode("edges").alias("edge"))
-    letters, size, at = F.col("edge.letters"), F.length("edge.letters"), F.col("position")
-    rest = F.substring("text", at + 1, F.length("text"))
+    kept = ("word", "n", "backward", "text")
 
-    def tail(text: Column) -> Column:
+    def tail(text: str) -> Column:
         return F.substring(text, F.lit(2), F.length(text))
 
+    moves = join_unique(states, edges, "node").select(*kept, "position", "edited", F.explode("edges").alias("edge"))
+    # Parts of the texts are columns of their own, so that each is cut once and not for every test below.
+    moves = moves.select(*kept, "edited", "edge", F.col("position").alias("at"), F.col("edge.letters").alias("letters"), F.substring("text", F.col("position") + 1, F.length("text")).alias("rest"))
+    moves = moves.select("*", F.length("letters").alias("size"), tail("letters").alias("later_letters"), tail("rest").alias("later_rest"), F.startswith("rest", "letters").alias("follows"))
+
     def goes_on(position: Column) -> Column:
         """Whether the next node has an edge for the letter at ``position``, or the word and the edge end together."""
         ends = position == F.length("text")
         return F.when(F.col("edge.to").isNull(), ends).otherwise(~ends & F.contains("edge.onward", F.substring("text", position + 1, F.lit(1))))
 
-    follows = F.startswith(rest, letters)
+    same = F.col("at") + F.col("size")
     edits = F.array(
-        F.when(F.startswith(tail(rest), tail(letters)) & goes_on(at + size), at + size),  # another letter
-        F.when(F.startswith(rest, tail(letters)) & goes_on(at + size - 1), at + size - 1),  # one letter more
-        F.when(F.startswith(tail(rest), letters) & goes_on(at + size + 1), at + size + 1),  # one letter less
+        F.when(F.startswith("later_rest", "later_letters") & goes_on(same), same),  # another letter
+        F.when(F.startswith("rest", "later_letters") & goes_on(same - 1), same - 1),  # one letter more
+        F.when(F.startswith("later_rest", "letters") & goes_on(same + 1), same + 1),  # one letter less
     )
-    alive = F.when(F.col("edited"), goes_on(at + size)).otherwise(F.col("edge.to").isNotNull())
-    reached = F.when(follows, F.when(alive, F.array(at + size))).when(~F.col("edited"), F.array_compact(edits))
+    alive = F.when(F.col("edited"), goes_on(same)).otherwise(F.col("edge.to").isNotNull())
+    reached = F.when(F.col("follows"), F.when(alive, F.array(same))).when(~F.col("edited"), F.array_compact(edits))
+    moves = moves.select(*kept, "edge", (F.col("edited") | ~F.col("follows")).alias("edited"), reached.alias("reached"))
     return moves.select(
-        "word", "n", "backward", "text", F.explode(reached).alias("position"), F.col("edge.to").alias("node"),
-        (F.col("edited") | ~follows).alias("edited"), F.col("edge.near").alias("near"), F.col("edge.near_n").alias("near_n"),
+        *kept, F.explode("reached").alias("position"), F.col("edge.to").alias("node"), "edited", F.col("edge.near").alias("near"), F.col("edge.near_n").alias("near_n")
     )
 
 
