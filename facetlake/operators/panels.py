@@ -255,8 +255,8 @@ def items_per_year(rows: DataFrame, keys: list[str] = (), before: int = TREND_BE
 
 
 def rating_bucket(col: str = "rating") -> Column:
-    """Rating rounded half up to the nearest 0.5, as decimal(3,1), computed in hundredths."""
-    idx = F.floor((hundredths(col) + F.lit(25)) / F.lit(50))
+    """Rating rounded half up to the nearest 0.5, as decimal(3,1). Quarters are exact in binary, so ties are too."""
+    idx = F.floor(F.col(col) * 2 + F.lit(0.5))
     return (idx / F.lit(2.0)).cast("decimal(3,1)")
 
 

@@ -97,3 +97,10 @@ def test_like_patterns(spark, pattern, expected):
 def test_year_text(spark):
     df = spark.createDataFrame([(dt.date(2019, 5, 1),), (None,)], "d date")
     assert [r[0] for r in df.select(year_text("d")).collect()] == ["2019", "%"]
+
+
+def test_ratings_are_rounded_once(spark):
+    from facetlake.operators.panels import rating_bucket
+
+    rows = spark.createDataFrame([(r,) for r in (3.246, 3.25, 3.249999, 0.01, 4.75, 5.0)], "rating double")
+    assert [float(r[0]) for r in rows.select(rating_bucket()).collect()] == [3.0, 3.5, 3.0, 0.0, 5.0, 5.0]
