@@ -3,17 +3,24 @@
 Lists are parsed once into Spark's VARIANT type.  Unlike ``from_json`` with an array schema,
 this keeps the exact meaning of the data: text that is not valid JSON or whose top level is not
 an array yields a null list, ``[]`` yields an empty list, and an element that is not an object
-(or lacks the path) yields a null name instead of discarding the whole list.
+(or lacks the path) yields a null name instead of discarding the whole list.  An object may repeat
+a key; its last value counts, as in most JSON readers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Lets the session parse objects that repeat a key, which Spark otherwise treats as invalid JSON."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def _variant(col: Column | str) -> Column:
     """The one JSON value that the whole text is; in brackets, trailing text no longer parses."""
+    accept_repeated_keys(SparkSession.active())
     c = F.col(col) if isinstance(col, str) else col
     values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), c, F.lit("]"))), "$", "array<variant>")
     return F.when(F.size(values) == 1, F.get(values, 0))
@@ -36,8 +43,8 @@ def json_list_names(col: Column | str, path: tuple[str, ...] | str) -> Column:
 
 def json_field(col: Column | str, path: tuple[str, ...] | str) -> Column:
     """Text of the member at ``path`` of a JSON object; null for invalid JSON or non-objects."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.when(is_json_object(c), F.get_json_object(c, _json_path(path)))
+    members = F.try_variant_get(_variant(col), "$", "map<string,variant>")
+    return F.when(members.isNotNull(), F.try_variant_get(_variant(col), _json_path(path), "string"))
 
 
 def is_json_array(col: Column | str) -> Column:

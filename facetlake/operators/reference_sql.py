@@ -189,12 +189,6 @@ FILTER_BY_GENRE_SQL = _with(
 FILTER_BY_MATURITY_SQL = _with(GOLD_CTE, "SELECT item_id FROM gold_items WHERE maturity LIKE '%'")
 FILTER_BY_YEAR_SQL = _with(GOLD_CTE, "SELECT item_id FROM items WHERE year_text LIKE '%'")
 
-_ALL_FILTERS = """
-  item_id IN (SELECT item_id FROM gold_item_genres WHERE genre_name LIKE '%')
-  AND item_id IN (SELECT item_id FROM gold_item_platforms WHERE platform_name LIKE '%')
-  AND maturity LIKE '%' AND year_text LIKE '%'"""
-
-CROSS_FILTER_SQL = _with(GOLD_CTE, f"SELECT item_id FROM items WHERE {_ALL_FILTERS}")
 TOP_GENRE_LINKS_SQL = _with(
     GOLD_CTE,
     """, top AS (
@@ -216,59 +210,6 @@ MATURITY_OPTIONS_SQL = _with(GOLD_CTE, "SELECT DISTINCT maturity AS esrb_name FR
 # Median of a rating in integer hundredths, rounded half up to 2 decimals.
 _MEDIAN_RATING = "floor(MEDIAN(CASE WHEN g.rating > 0 THEN round(g.rating * 100) END) + 0.5) / 100"
 
-KPIS_UNWEIGHTED_SQL = _with(
-    GOLD_CTE,
-    f""", sel AS (SELECT * FROM items WHERE {_ALL_FILTERS})
-SELECT
-  (SELECT count(*) FROM sel) AS total_games,
-  (SELECT {_MEDIAN_RATING} FROM sel g) AS median_rating,
-  (SELECT ROUND(MEDIAN(CASE WHEN playtime > 0 THEN playtime END), 1) FROM sel) AS median_playtime_hrs,
-  (SELECT COUNT(DISTINCT genre_name) FROM gold_item_genres WHERE item_id IN (SELECT item_id FROM sel)) AS total_genres,
-  (SELECT COUNT(DISTINCT platform_name) FROM gold_item_platforms WHERE item_id IN (SELECT item_id FROM sel))
-    AS total_platforms""",
-).replace(")\n, sel AS", "),\nsel AS")
-
-
-def _top_facet_sql(facet: str, table: str) -> str:
-    return _with(
-        GOLD_CTE,
-        f"""SELECT x.{facet}_name, COUNT(DISTINCT x.item_id) AS game_count
-FROM {table} x JOIN items i USING (item_id)
-WHERE {_ALL_FILTERS.replace('item_id IN', 'i.item_id IN')}
-GROUP BY x.{facet}_name ORDER BY game_count DESC, x.{facet}_name LIMIT 10""",
-    )
-
-
-TOP_GENRES_SQL = _top_facet_sql("genre", "gold_item_genres")
-TOP_PLATFORMS_SQL = _top_facet_sql("platform", "gold_item_platforms")
-TOP_STORES_SQL = _top_facet_sql("store", "gold_item_stores")
-
-
-ITEMS_PER_YEAR_SQL = _with(
-    GOLD_CTE,
-    f"""SELECT CAST(year(released) AS INTEGER) AS release_year, COUNT(DISTINCT item_id) AS game_count
-FROM items WHERE released IS NOT NULL AND year(released) < 2029 AND {_ALL_FILTERS}
-GROUP BY release_year ORDER BY release_year""",
-)
-RATING_HISTOGRAM_SQL = _with(
-    GOLD_CTE,
-    f"""SELECT CAST(floor((round(rating * 100) + 25) / 50) / 2 AS DECIMAL(3,1)) AS rating_bucket,
-  COUNT(DISTINCT item_id) AS game_count
-FROM items WHERE rating > 0 AND {_ALL_FILTERS}
-GROUP BY rating_bucket ORDER BY rating_bucket""",
-)
-METRIC_SCATTER_SQL = _with(
-    GOLD_CTE,
-    f"""SELECT round(rating * 100) / 100 AS rating, playtime AS playtime_hrs, maturity AS esrb
-FROM items WHERE rating > 0 AND playtime > 0 AND {_ALL_FILTERS}""",
-)
-TOP_ITEMS_SQL = _with(
-    GOLD_CTE,
-    f"""SELECT name AS game, CAST(year(released) AS INTEGER) AS year, maturity AS esrb,
-  round(rating * 100) / 100 AS rating, playtime AS playtime_hrs, ratings_count, reviews_count
-FROM items WHERE rating > 0 AND {_ALL_FILTERS}
-ORDER BY rating DESC, ratings_count DESC, item_id LIMIT 100""",
-)
 FACET_VALUE_COUNTS_SQL = _with(
     GOLD_CTE,
     """, counts AS (

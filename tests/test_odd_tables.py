@@ -15,7 +15,6 @@ CASES = [
     ("dim_platform", R.DIM_PLATFORM_SQL),
     ("bridge_genre", R.BRIDGE_GENRE_SQL),
     ("gold_item_stores", R.GOLD_ITEM_STORES_SQL),
-    ("top_items", R.TOP_ITEMS_SQL),
     ("validate_bronze_records", R.VALIDATE_BRONZE_RECORDS_SQL),
     ("dropped_items_audit", R.DROPPED_ITEMS_AUDIT_SQL),
     ("bronze_conflicting_copies", R.BRONZE_CONFLICTING_COPIES_SQL),
@@ -28,4 +27,4 @@ CASES = [
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_odd_tables(spark, odd_dir, name, sql):
     actual = getattr(jobs, name)(spark, odd_dir).collect()
-    assert_same_rows(actual, duck(odd_dir).execute(sql).fetchall(), ordered=name in ("top_items", "facet_matrix"))
+    assert_same_rows(actual, duck(odd_dir).execute(sql).fetchall())

@@ -1,9 +1,10 @@
-"""Weighted figures and facet pairs, worked out item by item in plain Python from the item profile."""
+"""Dashboard panels under several filters, worked out item by item in plain Python from the item profile."""
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
 from itertools import product
+from math import floor
 from statistics import median
 
 import pytest
@@ -61,3 +62,62 @@ def test_text_after_a_json_value_makes_it_invalid(spark):
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(json_list_names("t", "name"), json_field("t", "name")).collect()
     assert [r[0] for r in rows] == [["A"], None, None, [], None, None, None, None, None]
     assert [r[1] for r in rows] == [None] * 6 + ["T", None, None]
+
+
+def _passing(items, state: dict, skip: str | None = None) -> list:
+    """Items that pass every filter but ``skip``; without a pick a filter takes items that have any value."""
+
+    def ok(item, name):
+        values = item[f"{name}s"] if name in ("genre", "platform") else [item["year_text" if name == "year" else name]]
+        return name == skip or any(v is not None and state.get(name, v) == v for v in values)
+
+    return [i for i in items if all(ok(i, name) for name in ("year", "genre", "platform", "maturity"))]
+
+
+def _top(items, facet: str) -> list[tuple]:
+    counts = Counter(value for item in items for value in set(item[facet]))
+    return sorted(counts.items(), key=lambda c: (-c[1], c[0]))[:10]
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd_dir"])
+@pytest.mark.parametrize("picked", [(), ("genre", "maturity"), ("year", "platform")])
+def test_panels_of_a_filter_state(spark, request, folder, picked):
+    data = request.getfixturevalue(folder)
+    items = jobs.item_profile(spark, data).collect()
+    common = {
+        "genre": _top(items, "genres")[0][0],
+        "platform": _top(items, "platforms")[0][0],
+        "maturity": Counter(i["maturity"] for i in items).most_common(1)[0][0],
+        "year": Counter(i["year_text"] for i in items if i["released"]).most_common(1)[0][0],
+    }
+    state = {name: common[name] for name in picked}
+    ask = lambda job: [tuple(r) for r in job(spark, data, **state).collect()]
+    chosen = _passing(items, state)
+    rated = [i for i in chosen if (i["rating"] or 0) > 0]
+    assert chosen and sorted(ask(jobs.cross_filter)) == sorted((i["item_id"],) for i in chosen)
+    assert ask(jobs.top_genres) == _top(_passing(items, state, "genre"), "genres")
+    assert ask(jobs.top_platforms) == _top(_passing(items, state, "platform"), "platforms")
+    assert ask(jobs.top_stores) == _top(chosen, "stores")
+    years = Counter(i["released"].year for i in _passing(items, state, "year") if i["released"])
+    assert ask(jobs.items_per_year) == sorted((y, n) for y, n in years.items() if y < 2029)
+    buckets = Counter(floor(2 * i["rating"] + 0.5) / 2 for i in rated)
+    assert [(float(b), n) for b, n in ask(jobs.rating_histogram)] == sorted(buckets.items())
+    points = Counter((round(i["rating"], 2), i["playtime"], i["maturity"]) for i in rated if (i["playtime"] or 0) > 0)
+    assert Counter(ask(jobs.metric_scatter)) == points
+    best = sorted(rated, key=lambda i: (-i["rating"], i["ratings_count"] is None, -(i["ratings_count"] or 0), i["item_id"]))
+    assert [(r[0], r[3], r[5]) for r in ask(jobs.top_items)] == [(i["name"], round(i["rating"], 2), i["ratings_count"]) for i in best[:100]]
+    figures = jobs.kpis_unweighted(spark, data, **state).first()
+    assert figures["total_games"] == len(chosen) and figures["total_genres"] == len({g for i in chosen for g in i["genres"]})
+    assert figures["median_rating"] == pytest.approx(_rounded([i["rating"] for i in rated]))
+
+
+def test_repeated_keys_count_once_with_their_last_value(spark):
+    from facetlake.functions import is_json_array, json_field, json_list_names
+    from facetlake.sources.pages import infer_record_table
+
+    # Values with repeated keys, made up for the test.
+    rows = spark.createDataFrame([('[{"name": "A", "name": "B"}]', '{"name": "T", "name": "M"}')], "l string, o string")
+    got = rows.select(json_list_names("l", "name"), is_json_array("l"), json_field("o", "name")).first()
+    assert list(got) == [["B"], True, "M"]
+    records = spark.createDataFrame([('{"id": "x", "id": 1}',), ('{"id": 2}',)], "record string")
+    assert [tuple(r) for r in infer_record_table(records).collect()] == [("id", "bigint")]

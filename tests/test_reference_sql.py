@@ -21,7 +21,6 @@ CASES = [
     ("gold_item_genres", R.GOLD_ITEM_GENRES_SQL, False),
     ("gold_item_platforms", R.GOLD_ITEM_PLATFORMS_SQL, False),
     ("gold_item_stores", R.GOLD_ITEM_STORES_SQL, False),
-    ("cross_filter", R.CROSS_FILTER_SQL, False),
     ("filter_by_year", R.FILTER_BY_YEAR_SQL, False),
     ("filter_by_attribute", R.FILTER_BY_MATURITY_SQL, False),
     ("filter_by_facet", R.FILTER_BY_GENRE_SQL, False),
@@ -30,14 +29,6 @@ CASES = [
     ("genre_options", R.GENRE_OPTIONS_SQL, True),
     ("platform_options", R.PLATFORM_OPTIONS_SQL, True),
     ("maturity_options", R.MATURITY_OPTIONS_SQL, True),
-    ("kpis_unweighted", R.KPIS_UNWEIGHTED_SQL, False),
-    ("top_genres", R.TOP_GENRES_SQL, True),
-    ("top_platforms", R.TOP_PLATFORMS_SQL, True),
-    ("top_stores", R.TOP_STORES_SQL, True),
-    ("items_per_year", R.ITEMS_PER_YEAR_SQL, True),
-    ("rating_histogram", R.RATING_HISTOGRAM_SQL, True),
-    ("metric_scatter", R.METRIC_SCATTER_SQL, False),
-    ("top_items", R.TOP_ITEMS_SQL, True),
     ("facet_value_counts", R.FACET_VALUE_COUNTS_SQL, False),
     ("item_profile", R.ITEM_PROFILE_SQL, False),
 ]
