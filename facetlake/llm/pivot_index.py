@@ -2,14 +2,16 @@
 
 Reference vectors (pivots) are drawn once, far from each other, so that a crowded group does not own many of them
 and its members agree on their nearest. Each vector is described by its nearest pivots in order of
-distance, and stands in the inverted list of each of them. Vectors that share a pivot
-are compared exactly. Lists are cut into tiles, and every pair of tiles is one piece of
+distance, and stands in the inverted lists of the first few of them. Of vectors that meet in a list, those whose
+descriptions have enough pivots in common are candidates, and only these are compared exactly: of random pairs
+that is about one in 500. Lists are cut into tiles, and every pair of tiles is one piece of
 work, so a crowded list is spread over many tasks; a pair of tiles returns link counts and a
 spanning forest, never all pairs.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,8 +23,12 @@ from pyspark.sql import functions as F
 from facetlake.llm.components import Forest, connected_components
 from facetlake.session import stash
 
-#: Most pivots, nearest ones kept of each vector, and vectors in a tile.
-PIVOTS, NEAREST, TILE = 512, 12, 1024
+#: Fewest and most pivots; between them there are twice as many as the square root of the vectors.
+PIVOTS, MOST_PIVOTS = 512, 4096
+#: Nearest pivots that describe a vector, the first of them whose lists it stands in, and how many candidates share.
+NEAREST, LISTED, SHARED = 12, 6, 3
+#: Vectors in a tile.
+TILE = 1024
 #: Vectors looked at for each pivot, and the highest cosine between two pivots.
 LOOKED_AT, APART = 8, 0.6
 
@@ -77,20 +83,34 @@ def _describe(pivots: dict[int, np.ndarray], nearest: int):
     return run
 
 
-def share_earlier(a: np.ndarray, b: np.ndarray, pivot: int) -> np.ndarray:
-    """Whether each row of ``a`` has a pivot before ``pivot`` in common with each of ``b``."""
-    common = np.intersect1d(a[a < pivot], b[b < pivot])
+def shared_pivots(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many pivots each row of ``a`` has in common with each of ``b``."""
+    common = np.intersect1d(a, b)
     one_hot = [np.zeros((len(x), len(common)), np.float32) for x in (a, b)]
     for hot, x in zip(one_hot, (a, b), strict=True):
         row, column = np.nonzero(np.isin(x, common))
         hot[row, np.searchsorted(common, x[row, column])] = 1
-    return one_hot[0] @ one_hot[1].T > 0
+    return one_hot[0] @ one_hot[1].T
+
+
+def candidates(a: np.ndarray, b: np.ndarray, pivot: int) -> np.ndarray:
+    """Which descriptions in ``a`` and ``b`` share enough pivots, and meet in no list before that of ``pivot``."""
+    earlier = [np.where(x[:, :LISTED] < pivot, x[:, :LISTED], gone) for x, gone in ((a, -1), (b, -2))]
+    return (shared_pivots(a, b) >= min(SHARED, a.shape[1])) & (shared_pivots(*earlier) == 0)
+
+
+def linked_pairs(rows: list[np.ndarray], near: list[np.ndarray], pivot: int, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Candidates with a cosine of ``least`` or more, as row numbers of both sides."""
+    close = candidates(*near, pivot)
+    a, b = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
+    found = np.nonzero((rows[0][a] @ rows[1][b].T >= least) & close[np.ix_(a, b)])
+    return a[found[0]], b[found[1]]
 
 
 def _link(least: float):
     """Exact links in a pair of tiles of one pivot's list.
 
-    A pair of vectors meets in the list of every pivot it shares, and is counted in the first.
+    A pair of vectors may meet in several lists, and is counted in the first.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +121,7 @@ def _link(least: float):
                 rows = [unit_rows(s.field("embedding")) for s in sides]
                 near = [s.field("pivots").flatten().to_numpy().reshape(len(s), -1) for s in sides]
                 same = batch["same"][row].as_py()
-                a, b = np.nonzero((rows[0] @ rows[1].T >= least) & ~share_earlier(*near, batch["pivot"][row].as_py()))
+                a, b = linked_pairs(rows, near, batch["pivot"][row].as_py(), least)
                 if same:
                     a, b = a[a < b], b[a < b]
                 n = len(ids[0])
@@ -118,7 +138,7 @@ def _link(least: float):
     return run
 
 
-def near_vectors(vectors: DataFrame, least_cosine: float = 0.9, pivots: int = PIVOTS) -> DataFrame:
+def near_vectors(vectors: DataFrame, least_cosine: float = 0.9) -> DataFrame:
     """Links and groups of vectors with a cosine of ``least_cosine`` or more.
 
     ``vectors`` has vec_id and embedding (an array of numbers). Returns vec_id, n_links (other vectors linked
@@ -131,12 +151,13 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.9, pivots: int = PI
     usable = _usable(rows.where("vec_id is not null"))
     classes = usable.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count_distinct("vec_id").alias("copies"))
     classes = stash(classes, "vector-classes")
-    sizes = sorted(r["size"] for r in classes.select(F.size("embedding").alias("size")).distinct().collect())
+    sizes = dict(sorted(map(tuple, classes.groupBy(F.size("embedding")).count().collect())))
     alone = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     if not sizes:
         return alone
     chosen = {}
-    for size in sizes:
+    for size, count in sizes.items():
+        pivots = min(max(PIVOTS, 2 * math.isqrt(count)), MOST_PIVOTS)
         alike = classes.where(F.size("embedding") == size).orderBy(F.xxhash64("vec_id"), "vec_id")
         sample = alike.select("embedding").limit(LOOKED_AT * pivots).toArrow()
         chosen[size] = spread_pivots(unit_rows(sample["embedding"].combine_chunks()), pivots)
@@ -145,17 +166,19 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.9, pivots: int = PI
         _describe(chosen, NEAREST), f"embedding {kind}, vec_id long, copies long, pivots array<int>"
     )
     described = stash(described, "described-vectors")
-    listed = described.select(F.explode("pivots").alias("pivot"), F.struct("vec_id", "copies", "embedding", "pivots").alias("entry"))
-    parts = described.select(F.explode("pivots").alias("pivot")).groupBy("pivot").agg(F.ceil(F.count("*") / TILE).alias("parts"))
+    lists = F.explode(F.slice("pivots", 1, LISTED)).alias("pivot")
+    listed = described.select(lists, F.struct("vec_id", "copies", "embedding", "pivots").alias("entry"))
+    parts = described.select(lists).groupBy("pivot").agg(F.ceil(F.count("*") / TILE).alias("parts"))
     tiles = (
         listed.join(F.broadcast(parts), "pivot")  # one row for each pivot
         .withColumn("part", F.pmod(F.xxhash64("entry.vec_id"), "parts"))
-        .groupBy("pivot", "part")
+        .groupBy("pivot", "parts", "part")
         .agg(F.collect_list("entry").alias("entries"))
     )
     tiles = stash(tiles, "pivot-lists")
-    left = tiles.select("pivot", F.col("part").alias("from_part"), F.col("entries").alias("left"))
-    pairs = left.join(tiles.withColumnRenamed("entries", "right"), "pivot").where("from_part <= part")
+    # Each tile goes to all from its own number on, so the pairs of a crowded list have keys of their own.
+    left = tiles.select("pivot", F.col("part").alias("from_part"), F.col("entries").alias("left"), F.explode(F.sequence("part", F.col("parts") - 1)).alias("part"))
+    pairs = left.join(tiles.select("pivot", "part", F.col("entries").alias("right")), ["pivot", "part"])
     pairs = pairs.select("pivot", (F.col("from_part") == F.col("part")).alias("same"), "left", "right")
     found = stash(pairs.mapInArrow(_link(least_cosine), "vec_id long, links long, near long"), "vector-links")
     groups = connected_components(found.select(F.col("vec_id").alias("a"), F.col("near").alias("b")))

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from facetlake.llm.components import connected_components
-from facetlake.llm.pivot_index import near_vectors
+from facetlake.llm.pivot_index import candidates, near_vectors, nearest_pivots, spread_pivots
 from facetlake.llm.repeated_passages import level_lengths, remove_repeated_passages
 from facetlake.llm.simhash import simhash_groups
 
@@ -104,6 +104,20 @@ def test_near_vectors_in_a_crowded_group(spark):
     assert found.sum() >= 0.99 * links.sum()
 
 
+def test_few_unrelated_vectors_are_compared():
+    rng = np.random.default_rng(6)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    rows = unit(rng.normal(size=(2000, 64)))
+    aside = rng.normal(size=rows.shape)
+    aside = unit(aside - (aside * rows).sum(axis=1, keepdims=True) * rows)
+    near = 0.901 * rows + np.sqrt(1 - 0.901**2) * aside
+    pivots = np.array(spread_pivots(unit(rng.normal(size=(4096, 64))), 512))
+    ours, theirs = (nearest_pivots(x, pivots, 12) for x in (rows, near))
+    met = sum(candidates(ours, theirs, p) & np.logical_and.outer((ours[:, :6] == p).any(axis=1), (theirs[:, :6] == p).any(axis=1)) for p in range(512))
+    assert met.max() == 1  # no pair is compared twice
+    assert np.diag(met).mean() > 0.98 and met.mean() < 0.01
+
+
 def test_near_vectors_of_several_lengths(spark):
     rows = [[1.0, 2.0, 3.0]] * 3 + [[1.0, 2.0]] * 2 + [[2.0, 4.1], [3.0, -1.0], [5.0]]
     got = near_vectors(spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")).orderBy("vec_id").collect()
