@@ -34,13 +34,13 @@ def fold_events(events: DataFrame) -> DataFrame:
 
     ``message`` begins a message, ``delta`` adds to its end, ``edit`` replaces what it says so far and
     ``regenerate`` starts it afresh; events count in order of seq, equal ones in order of kind and text. Returns conv_id,
-    seq (of the message's first event), role and text. Null texts count as empty.
+    seq (of the message's first event), role and text. Null texts count as empty, and an event delivered again counts once.
     """
     resets = F.when(F.col("kind") != "delta", F.struct("seq", "kind", "text"))
     event = F.struct("seq", "kind", "text")
     folded = events.withColumn("text", F.coalesce("text", F.lit(""))).groupBy("conv_id", "message_id").agg(
         F.min("seq").alias("seq"), F.min_by("role", F.struct("seq", "kind", "text")).alias("role"),
-        F.max(resets).alias("reset"), F.sort_array(F.collect_list(event)).alias("events"),
+        F.max(resets).alias("reset"), F.sort_array(F.collect_set(event)).alias("events"),
     )
     last = F.filter("events", lambda e: F.col("reset").isNull() | (e >= F.col("reset")))
     return folded.select("conv_id", "seq", "role", F.array_join(F.transform(last, lambda e: e["text"]), "").alias("text"))

@@ -155,13 +155,23 @@ def _look_up(keys: dict[tuple[bool, int], np.ndarray]):
     return run
 
 
+def _mark_own_windows(items: DataFrame) -> DataFrame:
+    """Adds ``telling``: whether a window has a placeholder, or no other of the item is shared by fewer items."""
+    sharers = items.groupBy("key").agg(F.count_distinct("id").alias("sharers"))
+    counted = items.join(sharers, "key")
+    fewest = counted.groupBy("id", "plain").agg(F.min("sharers").alias("fewest"))
+    return counted.join(fewest, ["id", "plain"]).withColumn("telling", F.expr("sharers = fewest or exists(slots, x -> x != 0)")).drop("sharers", "fewest")
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_coverage: float = 0.3) -> DataFrame:
     """Documents that contain a benchmark item or a re-parameterised copy of one.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. Returns doc_id, item_id and coverage, the share of
     the item's windows found in the document with consistent placeholders, for each pair that reaches
     ``least_coverage`` or has ``PASSAGE`` consecutive words in common, or all words of a shorter item. Items under
-    five words must be a sentence or line of their own. Null and empty texts match nothing.
+    five words must be a sentence or line of their own. Null and empty texts match nothing. Wording that an item
+    shares with others ("which of the following is true") is no leak alone: a window with a placeholder, or one
+    that the fewest items share, must be found too.
     """
 
     def texts(table: DataFrame, key: str) -> DataFrame:
@@ -169,6 +179,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_coverage: float
 
     schema = "id long, position long, key long, slots array<long>"
     items = stash(texts(benchmark, "item_id").distinct().mapInArrow(_item_windows, f"{schema}, plain boolean, length int, windows long"), "item-windows")
+    items = stash(_mark_own_windows(items), "item-windows")
     found = None
     passes = -(-items.count() // PASS)
     for n in range(passes):
@@ -179,7 +190,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_coverage: float
         found = part if found is None else found.unionByName(part)
     if found is None:
         return docs.sparkSession.createDataFrame([], "doc_id long, item_id long, coverage double")
-    item = items.select(F.col("id").alias("item_id"), F.col("position").alias("start"), "key", F.col("slots").alias("own"), "windows", "plain")
+    item = items.select(F.col("id").alias("item_id"), F.col("position").alias("start"), "key", F.col("slots").alias("own"), "windows", "plain", "telling")
     pairs = F.filter(F.arrays_zip("own", "slots"), lambda x: x["own"] != 0)
     consistent = F.size("values") == F.size(F.array_distinct(F.transform("values", lambda x: x["own"])))
     placed = (
@@ -187,6 +198,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_coverage: float
         .groupBy(F.col("id").alias("doc_id"), "item_id", "plain", "windows", (F.col("position") - F.col("start")).alias("place"))
         .agg(
             F.collect_set("start").alias("starts"),
+            F.bool_or("telling").alias("telling"),
             F.array_distinct(F.flatten(F.collect_set(pairs))).alias("values"),  # as many as the item has placeholders
         )
         .where(consistent)
@@ -194,9 +206,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_coverage: float
     # An inserted or dropped word moves the rest of a copy to another place; places that agree count together.
     pair = placed.groupBy("doc_id", "item_id", "plain", "windows").agg(
         F.max(F.size("starts")).alias("most"),
+        F.bool_or("telling").alias("telling"),
         F.size(F.array_distinct(F.flatten(F.collect_set("starts")))).alias("all"),
         F.array_distinct(F.flatten(F.collect_set("values"))).alias("values"),
     )
     share = F.when(consistent, F.col("all")).otherwise(F.col("most")) / F.col("windows")
-    leaks = pair.withColumn("coverage", share).where(F.col("plain") | (F.col("coverage") >= least_coverage))
+    leaks = pair.withColumn("coverage", share).where("plain or telling").where(F.col("plain") | (F.col("coverage") >= least_coverage))
     return leaks.groupBy("doc_id", "item_id").agg(F.max("coverage").alias("coverage"))

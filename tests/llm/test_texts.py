@@ -122,6 +122,13 @@ def test_passages_of_long_benchmark_items_are_found(spark):
     assert _leaks(spark, texts, [" ".join(words)]) == {(0, 0), (2, 0)}
 
 
+def test_wording_that_items_share_is_no_leak(spark):
+    stem = "Which of the following statements about the topic is true?"
+    items = [f"{stem} Copper melts sooner", f"{stem} Rivers never freeze", "Anna has 3 red apples and buys 4 green apples", "Boris has 5 red apples and buys 7 green apples"]
+    texts = [f"Quiz. {stem} Nobody knows.", f"Quiz. {items[0]}.", "Then Clara has 8 red apples and buys 9 green apples today"]
+    assert _leaks(spark, texts, items) == {(1, 0), (2, 2), (2, 3)}
+
+
 def test_benchmark_items_of_every_kind_are_found(spark):
     items = [
         "Compute 12 + 45 - 3 * 7 + 8",
@@ -140,7 +147,7 @@ def test_chats_are_rebuilt_and_read_back(spark):
     log = [(1, 1, 1, "message", "user", hostile), (1, 2, 2, "message", "assistant", "I "), (1, 3, 2, "delta", "assistant", "think"),
            (1, 4, 2, "regenerate", "assistant", ""), (1, 5, 2, "delta", "assistant", hostile), (1, 6, 1, "edit", "user", "hi"), (1, 7, 3, "message", None, None),
            (2, 1, 1, "message", "a\nb%0A", "")]
-    events = spark.createDataFrame(log[::-1], "conv_id long, seq long, message_id long, kind string, role string, text string")
+    events = spark.createDataFrame(log[::-1] + log[2:5], "conv_id long, seq long, message_id long, kind string, role string, text string")
     chats = format_chats(fold_events(events))
     got = chats.select("conv_id", read_turns(F.col("formatted")), read_loss(F.col("formatted"), F.col("loss_spans")), "formatted").orderBy("conv_id").collect()
     assert [tuple(t) for t in got[0][1]] == [("user", "hi"), ("assistant", hostile), ("", "")]
