@@ -32,15 +32,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """
     groups = simhash_groups(docs, shingle_words=3, max_bits=3)
     first = groups.where("component_id is null or component_id = doc_id").select(F.col("doc_id").alias("kept_id"))
-    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-    rows = Window.partitionBy(F.coalesce("doc_id", F.xxhash64("text"))).orderBy(F.xxhash64("text"))
-    return kept.withColumn("row", F.row_number().over(rows)).where("row = 1").select(docs.columns)
+    kept = docs.select(F.struct("*").alias("doc")).join(first, F.col("doc.doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    text = F.xxhash64("doc.text")
+    rows = Window.partitionBy(F.coalesce("doc.doc_id", text)).orderBy(text)
+    return kept.withColumn("copy", F.row_number().over(rows)).where("copy = 1").select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item, neither as it is nor with other numbers, names or units."""
-    leaks = benchmark_leaks(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Documents that hold no benchmark item, neither as it is nor with other numbers, names or units.
+
+    Rows without an id are told apart by their text.
+    """
+    key = F.coalesce("doc_id", F.xxhash64("text"))
+    leaks = benchmark_leaks(docs.select(key.alias("doc_id"), "text"), read_table(spark, data_dir, "benchmark"))
+    leaked = leaks.select(F.col("doc_id").alias("key")).distinct()
+    return docs.select(F.struct("*").alias("doc"), key.alias("key")).join(leaked, "key", "left_anti").select("doc.*")
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
