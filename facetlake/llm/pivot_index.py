@@ -24,7 +24,7 @@ from facetlake.llm.components import Forest, connected_components
 from facetlake.session import stash
 
 #: Fewest and most pivots; between them there are twice as many as the square root of the vectors.
-PIVOTS, MOST_PIVOTS = 512, 4096
+PIVOTS, MOST_PIVOTS = 512, 2048
 #: Nearest pivots that describe a vector, the first of them whose lists it stands in, and how many candidates share.
 NEAREST, LISTED, SHARED = 12, 6, 3
 #: Vectors in a tile.
