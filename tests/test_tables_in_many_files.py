@@ -14,6 +14,7 @@ N = 40
 # The rows each job returns for them:
 CASES = [
     ("approx_kpis", 1),
+    ("approx_median_by_facet_pair", 2),
 ]
 
 
