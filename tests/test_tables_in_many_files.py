@@ -15,6 +15,7 @@ N = 40
 CASES = [
     ("approx_kpis", 1),
     ("approx_median_by_facet_pair", 2),
+    ("bridge_store", N),
 ]
 
 
