@@ -16,6 +16,7 @@ CASES = [
     ("approx_kpis", 1),
     ("approx_median_by_facet_pair", 2),
     ("bridge_store", N),
+    ("bridge_platform", N),
 ]
 
 
