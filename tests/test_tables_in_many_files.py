@@ -17,6 +17,7 @@ CASES = [
     ("approx_median_by_facet_pair", 2),
     ("bridge_store", N),
     ("bridge_platform", N),
+    ("dim_genre", 2),
 ]
 
 
