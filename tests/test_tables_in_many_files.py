@@ -18,6 +18,7 @@ CASES = [
     ("bridge_store", N),
     ("bridge_platform", N),
     ("dim_genre", 2),
+    ("bridge_genre", N),
 ]
 
 
