@@ -19,6 +19,7 @@ CASES = [
     ("bridge_platform", N),
     ("dim_genre", 2),
     ("bridge_genre", N),
+    ("dashboard_refresh", 96),
 ]
 
 
