@@ -20,6 +20,7 @@ CASES = [
     ("dim_genre", 2),
     ("bridge_genre", N),
     ("dashboard_refresh", 96),
+    ("cross_filter", N),
 ]
 
 
