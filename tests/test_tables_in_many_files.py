@@ -21,6 +21,7 @@ CASES = [
     ("bridge_genre", N),
     ("dashboard_refresh", 96),
     ("cross_filter", N),
+    ("dim_platform", 1),
 ]
 
 
