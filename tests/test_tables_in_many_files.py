@@ -22,6 +22,7 @@ CASES = [
     ("dashboard_refresh", 96),
     ("cross_filter", N),
     ("dim_platform", 1),
+    ("dim_items", N),
 ]
 
 
