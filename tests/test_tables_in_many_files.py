@@ -23,6 +23,7 @@ CASES = [
     ("cross_filter", N),
     ("dim_platform", 1),
     ("dim_items", N),
+    ("export_gold_tables", 4),
 ]
 
 
