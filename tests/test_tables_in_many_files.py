@@ -24,6 +24,7 @@ CASES = [
     ("dim_platform", 1),
     ("dim_items", N),
     ("export_gold_tables", 4),
+    ("extend_dimensions", 5),
 ]
 
 
