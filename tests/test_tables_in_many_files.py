@@ -25,6 +25,7 @@ CASES = [
     ("dim_items", N),
     ("export_gold_tables", 4),
     ("extend_dimensions", 5),
+    ("dim_store", 1),
 ]
 
 
