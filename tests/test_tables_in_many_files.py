@@ -26,6 +26,7 @@ CASES = [
     ("export_gold_tables", 4),
     ("extend_dimensions", 5),
     ("dim_store", 1),
+    ("facet_matrix", 2),
 ]
 
 
