@@ -27,6 +27,7 @@ CASES = [
     ("extend_dimensions", 5),
     ("dim_store", 1),
     ("facet_matrix", 2),
+    ("facet_value_counts", 4),
 ]
 
 
