@@ -28,6 +28,7 @@ CASES = [
     ("dim_store", 1),
     ("facet_matrix", 2),
     ("facet_value_counts", 4),
+    ("facet_matrix_by_selection", 2),
 ]
 
 
