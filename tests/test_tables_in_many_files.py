@@ -29,6 +29,7 @@ CASES = [
     ("facet_matrix", 2),
     ("facet_value_counts", 4),
     ("facet_matrix_by_selection", 2),
+    ("fact_metrics", N),
 ]
 
 
