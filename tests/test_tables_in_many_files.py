@@ -30,6 +30,7 @@ CASES = [
     ("facet_value_counts", 4),
     ("facet_matrix_by_selection", 2),
     ("fact_metrics", N),
+    ("filter_by_attribute", N),
 ]
 
 
