@@ -31,6 +31,7 @@ CASES = [
     ("facet_matrix_by_selection", 2),
     ("fact_metrics", N),
     ("filter_by_attribute", N),
+    ("filter_by_facet", N),
 ]
 
 
