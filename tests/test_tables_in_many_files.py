@@ -32,6 +32,7 @@ CASES = [
     ("fact_metrics", N),
     ("filter_by_attribute", N),
     ("filter_by_facet", N),
+    ("filter_by_year", N),
 ]
 
 
