@@ -33,6 +33,7 @@ CASES = [
     ("filter_by_attribute", N),
     ("filter_by_facet", N),
     ("filter_by_year", N),
+    ("genre_options", 2),
 ]
 
 
