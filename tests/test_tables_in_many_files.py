@@ -34,6 +34,7 @@ CASES = [
     ("filter_by_facet", N),
     ("filter_by_year", N),
     ("genre_options", 2),
+    ("gold_item_genres", N),
 ]
 
 
