@@ -35,6 +35,7 @@ CASES = [
     ("filter_by_year", N),
     ("genre_options", 2),
     ("gold_item_genres", N),
+    ("gold_item_stores", N),
 ]
 
 
