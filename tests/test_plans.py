@@ -8,7 +8,8 @@ import io
 import pytest
 
 from facetlake import jobs
-from facetlake.operators.model import build_facts
+from facetlake.operators.clean import dedup_audit
+from facetlake.operators.model import CatalogModel, build_facts
 from facetlake.sources.tables import catalog_records
 
 
@@ -34,6 +35,17 @@ def test_model_explodes_once(spark, sf0001):
     assert plan.count("Generate ") == 1
 
 
+def test_links_are_hashed_without_the_items_text(spark, sf0001):
+    plan = _plan(build_facts(catalog_records(spark, sf0001)).where("kind > 0"))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_audit_reads_the_parsed_records_of_the_model(spark, sf0001):
+    model = CatalogModel(catalog_records(spark, sf0001)).materialize(profile=False)
+    assert "parse_json" not in _plan(dedup_audit(model.bronze))
+    assert dedup_audit(model.bronze).collect() == dedup_audit(catalog_records(spark, sf0001)).collect()
+
+
 def test_equality_picks_reach_the_scan(spark, sf0001):
     plan = _plan(jobs.top_items(spark, sf0001, year="2019", maturity="Teen"))
     assert "EqualTo(year_text,2019)" in plan and "EqualTo(maturity,Teen)" in plan
