@@ -73,6 +73,15 @@ def test_json_lists_and_fields(spark):
     assert [r[0] for r in objs.select(json_field("e", ("name",))).collect()] == ["Teen", None, None, None]
 
 
+def test_json_members_of_other_kinds(spark):
+    # Made-up lists whose elements or members are not what the path expects.
+    rows = ['[{"p": {"name": 1.50}}, {"p": {"name": ["a", 1]}}, {"p": [{"name": "A"}]}, {"p": "A"}, null, {"p": {"name": true}}]',
+            '[[{"p": {"name": "A"}}]]', '[{"p": {"name": "A"}}], []', '[{"p": {"name": "A", "NAME": "B"}}]']
+    df = spark.createDataFrame([(r,) for r in rows], "g string")
+    got = [r[0] for r in df.select(json_list_names("g", ("p", "name"))).collect()]
+    assert got == [["1.5", '["a",1]', None, None, None, "true"], [None], None, ["A"]]
+
+
 @pytest.mark.parametrize(
     "pattern,expected",
     [

@@ -46,6 +46,10 @@ def test_audit_reads_the_parsed_records_of_the_model(spark, sf0001):
     assert dedup_audit(model.bronze).collect() == dedup_audit(catalog_records(spark, sf0001)).collect()
 
 
+def test_maturity_is_parsed_once_a_record(spark, sf0001):
+    assert _plan(jobs.fill_default(spark, sf0001)).count("parseJson") == 1
+
+
 def test_equality_picks_reach_the_scan(spark, sf0001):
     plan = _plan(jobs.top_items(spark, sf0001, year="2019", maturity="Teen"))
     assert "EqualTo(year_text,2019)" in plan and "EqualTo(maturity,Teen)" in plan
